@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pingwise.operators import dashboards, rollups, shops as shop_reports, timeseries, users
+from pingwise.operators import dashboards, rollups, shops as shop_reports, telemetry, timeseries, users
+from pingwise.sources import logs
 from pingwise.sources.tables import read_table
 
 DEFAULT_AS_OF = "2027-01-01 00:00:00"
@@ -188,3 +189,61 @@ def route_distance(spark, data_dir, start=None, end=None) -> DataFrame:
 
 def user_routes(spark, data_dir, as_of=DEFAULT_AS_OF, hours=24) -> DataFrame:
     return users.user_routes(_events(spark, data_dir), as_of, hours)
+
+
+# Telemetry and logs --------------------------------------------------------------------------
+
+def _samples(spark, data_dir):
+    return read_table(spark, data_dir, "metric_samples")
+
+
+def kafka_message_rates(spark, data_dir) -> DataFrame:
+    return telemetry.kafka_message_rates(_samples(spark, data_dir))
+
+
+def query_type_rates(spark, data_dir) -> DataFrame:
+    return telemetry.query_type_rates(_samples(spark, data_dir))
+
+
+def request_error_ratio(spark, data_dir) -> DataFrame:
+    return telemetry.request_error_ratio(_samples(spark, data_dir))
+
+
+def request_latency_avg(spark, data_dir) -> DataFrame:
+    return telemetry.request_latency_avg(_samples(spark, data_dir))
+
+
+def cache_hit_ratio(spark, data_dir) -> DataFrame:
+    return telemetry.cache_hit_ratio(_samples(spark, data_dir))
+
+
+def slow_query_time(spark, data_dir) -> DataFrame:
+    return telemetry.slow_query_time(_samples(spark, data_dir))
+
+
+def cpu_utilization(spark, data_dir) -> DataFrame:
+    return telemetry.cpu_utilization(_samples(spark, data_dir))
+
+
+def memory_utilization(spark, data_dir) -> DataFrame:
+    return telemetry.memory_utilization(_samples(spark, data_dir))
+
+
+def disk_utilization(spark, data_dir) -> DataFrame:
+    return telemetry.disk_utilization(_samples(spark, data_dir))
+
+
+def consumer_lag(spark, data_dir) -> DataFrame:
+    return telemetry.consumer_lag(_samples(spark, data_dir))
+
+
+def sustained_alerts(spark, data_dir) -> DataFrame:
+    return telemetry.sustained_alerts(_samples(spark, data_dir))
+
+
+def structure_app_logs(spark, data_dir) -> DataFrame:
+    return logs.structure_app_logs(read_table(spark, data_dir, "app_log_lines"))
+
+
+def structure_container_logs(spark, data_dir) -> DataFrame:
+    return logs.structure_container_logs(read_table(spark, data_dir, "container_log_lines"))
