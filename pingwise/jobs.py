@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pingwise.operators import dashboards, rollups, shops as shop_reports, telemetry, timeseries, users
 from pingwise.sources import logs
+from pingwise.operators import catalog
+from pingwise.plans import catalog_etl
+from pyspark.sql import functions as F
 from pingwise.sources.tables import read_table
 
 DEFAULT_AS_OF = "2027-01-01 00:00:00"
@@ -247,3 +250,46 @@ def structure_app_logs(spark, data_dir) -> DataFrame:
 
 def structure_container_logs(spark, data_dir) -> DataFrame:
     return logs.structure_container_logs(read_table(spark, data_dir, "container_log_lines"))
+
+
+# Shop catalogue ------------------------------------------------------------------------------
+
+def normalize_osm_shops(spark, data_dir) -> DataFrame:
+    return catalog.normalize_osm_shops(read_table(spark, data_dir, "osm_elements"))
+
+
+def match_shops(spark, data_dir, fetched_at=None) -> DataFrame:
+    """Feed rows of one fetch (default: the latest) matched to the stored catalogue."""
+    feed = catalog.normalize_osm_shops(read_table(spark, data_dir, "osm_elements"))
+    if fetched_at is None:
+        latest = feed.agg(F.max("fetched_at").alias("fetched_at"))
+        feed = feed.join(F.broadcast(latest), "fetched_at", "left_semi")
+    else:
+        feed = feed.filter(F.col("fetched_at") == F.lit(fetched_at).cast("timestamp"))
+    return catalog.match_shops(feed, read_table(spark, data_dir, "shops")).select(
+        "type", "osm_id", "shop_id", "distance_m")
+
+
+def _catalog_run(spark, data_dir):
+    return catalog_etl.run_catalog_etl(spark, read_table(spark, data_dir, "osm_elements"),
+                                       read_table(spark, data_dir, "shops"))
+
+
+def shop_catalog_etl(spark, data_dir) -> DataFrame:
+    return _catalog_run(spark, data_dir)["catalogue"]
+
+
+def merge_outcome_counts(spark, data_dir) -> DataFrame:
+    return _catalog_run(spark, data_dir)["outcomes"]
+
+
+def catalog_change_entries(spark, data_dir) -> DataFrame:
+    return _catalog_run(spark, data_dir)["changes"]
+
+
+def daily_shop_changes(spark, data_dir) -> DataFrame:
+    return catalog.daily_shop_changes(read_table(spark, data_dir, "shops_change_log"))
+
+
+def change_anomalies(spark, data_dir, today="2027-01-01", sigmas=2.0) -> DataFrame:
+    return catalog.change_anomalies(read_table(spark, data_dir, "shops_change_log"), today, sigmas)
