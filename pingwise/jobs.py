@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pingwise.operators import dashboards, rollups, shops as shop_reports, telemetry, timeseries, users
 from pingwise.sources import logs
-from pingwise.operators import catalog
+from pingwise.operators import catalog, messages
 from pingwise.plans import catalog_etl
 from pyspark.sql import functions as F
 from pingwise.sources.tables import read_table
@@ -293,3 +293,47 @@ def daily_shop_changes(spark, data_dir) -> DataFrame:
 
 def change_anomalies(spark, data_dir, today="2027-01-01", sigmas=2.0) -> DataFrame:
     return catalog.change_anomalies(read_table(spark, data_dir, "shops_change_log"), today, sigmas)
+
+
+# Messages ------------------------------------------------------------------------------------
+
+def _requests(spark, data_dir):
+    return read_table(spark, data_dir, "message_requests")
+
+
+def message_segments(spark, data_dir) -> DataFrame:
+    return messages.message_segments(_requests(spark, data_dir))
+
+
+def template_messages(spark, data_dir) -> DataFrame:
+    return messages.template_messages(_requests(spark, data_dir))
+
+
+def build_prompts(spark, data_dir) -> DataFrame:
+    return messages.build_prompts(_requests(spark, data_dir))
+
+
+def sticky_messages(spark, data_dir) -> DataFrame:
+    return messages.sticky_messages(_requests(spark, data_dir))
+
+
+def message_reuse(spark, data_dir) -> DataFrame:
+    return messages.message_reuse(_requests(spark, data_dir))
+
+
+def message_reuse_stats(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return messages.message_reuse_stats(messages.message_reuse(_requests(spark, data_dir), with_ttl=True), as_of)
+
+
+def message_service(spark, data_dir, generator=None) -> DataFrame:
+    return messages.message_service(_requests(spark, data_dir), generator, store=lambda df: df.checkpoint())
+
+
+def generate_messages(spark, data_dir, generator=None) -> DataFrame:
+    """Messages for every generation of the reuse plan (templates when no generator is given)."""
+    requests = _requests(spark, data_dir)
+    gens = messages.message_reuse(requests).filter("status = 'generated'").select("request_id")
+    prompts = (messages.build_prompts(requests.join(gens, "request_id", "left_semi"))
+               .join(messages.template_messages(requests).select("request_id", F.col("message").alias("fallback")),
+                     "request_id"))
+    return messages.generate_messages(prompts, generator)
