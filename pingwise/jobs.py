@@ -8,13 +8,16 @@ rerun of a report gives the same answer.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from pingwise.operators import dashboards, rollups, shops as shop_reports, telemetry, timeseries, users
-from pingwise.sources import logs
-from pingwise.operators import catalog, messages
-from pingwise.plans import catalog_etl
 from pyspark.sql import functions as F
-from pingwise.sources.tables import read_table
+
+from pingwise.functions import calendar
+from pingwise.operators import catalog, dashboards, messages, nearest, rollups, shops as shop_reports, telemetry
+from pingwise.operators import timeseries, users
+from pingwise.plans import catalog_etl, enrichment, summaries
+from pingwise.session import scratch_path
+from pingwise.sources import logs, pings, sinks
+from pingwise.sources.tables import read_table, table_path
+from pingwise.streaming import jobs as streams
 
 DEFAULT_AS_OF = "2027-01-01 00:00:00"
 SERIES_START = "2026-09-01 00:00:00"
@@ -337,3 +340,137 @@ def generate_messages(spark, data_dir, generator=None) -> DataFrame:
                .join(messages.template_messages(requests).select("request_id", F.col("message").alias("fallback")),
                      "request_id"))
     return messages.generate_messages(prompts, generator)
+
+
+# Calendar and the catalogue job's run decision -----------------------------------------------
+
+def tag_retail_calendar(spark, data_dir) -> DataFrame:
+    days = _events(spark, data_dir, ["event_time"]).select(F.to_date("event_time").alias("day")).distinct()
+    return calendar.tag_retail_calendar(days, read_table(spark, data_dir, "holidays"))
+
+
+def etl_run_decision(spark, data_dir, today="2027-01-01", last_success="2026-12-28 05:00:00") -> DataFrame:
+    return catalog_etl.etl_run_decision(read_table(spark, data_dir, "shops_change_log"),
+                                        read_table(spark, data_dir, "holidays"), today, last_success)
+
+
+def upsert_shops(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Upsert the latest map-data fetch, keyed by its element id, into the stored catalogue."""
+    feed = catalog.normalize_osm_shops(read_table(spark, data_dir, "osm_elements"))
+    latest = feed.agg(F.max("fetched_at").alias("fetched_at"))
+    incoming = (feed.join(F.broadcast(latest), "fetched_at", "left_semi")
+                .select(F.col("osm_id").alias("shop_id"), F.col("name").alias("shop_name"), "address", "category",
+                        "lat", "lon"))
+    return sinks.upsert_shops(read_table(spark, data_dir, "shops"), incoming, as_of)
+
+
+# Pings, enrichment, replay -------------------------------------------------------------------
+
+def _feed(spark, data_dir):
+    return read_table(spark, data_dir, "ping_feed")
+
+
+def parse_pings(spark, data_dir) -> DataFrame:
+    return pings.parse_pings(_feed(spark, data_dir))
+
+
+def ping_rejects(spark, data_dir) -> DataFrame:
+    return pings.ping_rejects(_feed(spark, data_dir))
+
+
+def replay_pings(spark, data_dir, start="2027-01-03 00:00:00", end="2027-01-05 12:00:00", user_ids=None) -> DataFrame:
+    return pings.replay_pings(_feed(spark, data_dir), start, end, user_ids)
+
+
+def nearest_shop(spark, data_dir) -> DataFrame:
+    valid = pings.parse_pings(_feed(spark, data_dir))
+    return nearest.nearest_shop(valid, read_table(spark, data_dir, "shops")).select(
+        "kafka_partition", "kafka_offset", "user_id", "event_time", "shop_id", "shop_name", "category", "distance_m")
+
+
+def _dims(spark, data_dir):
+    return read_table(spark, data_dir, "shops"), read_table(spark, data_dir, "app_users", ["user_id"])
+
+
+def backfill_events(spark, data_dir, start="2027-01-03 00:00:00", end="2027-01-05 12:00:00", user_ids=None,
+                    events_path=None) -> DataFrame:
+    """Enrich a replayed range and replace its events (by event id) in the events table."""
+    shops, users_ = _dims(spark, data_dir)
+    events = enrichment.enrich_pings(pings.replay_pings(_feed(spark, data_dir), start, end, user_ids), shops, users_)
+    events = events.checkpoint()
+    sinks.write_events(spark, events, events_path or scratch_path(spark, "user_events"))
+    return events
+
+
+def rebuild_user_state(spark, data_dir, user_ids=None, as_of="2027-01-08 00:00:00", days=30,
+                       events_path=None) -> DataFrame:
+    """Replay the last ``days`` days of pings for chosen users (default: every known user)."""
+    shops, users_ = _dims(spark, data_dir)
+    valid = pings.parse_pings(_feed(spark, data_dir)).filter(
+        (F.col("event_time") >= F.lit(as_of).cast("timestamp") - F.make_dt_interval(days=F.lit(days)))
+        & (F.col("event_time") <= F.lit(as_of).cast("timestamp")))
+    wanted = users_.select("user_id").distinct() if user_ids is None else spark.createDataFrame(
+        [(int(u),) for u in user_ids], "user_id bigint")
+    valid = valid.join(wanted, "user_id", "left_semi")
+    events = enrichment.enrich_pings(valid, shops, users_).checkpoint()
+    sinks.write_events(spark, events, events_path or scratch_path(spark, "user_events"))
+    return events.groupBy("user_id").agg(F.countDistinct("event_id").alias("events_reprocessed"))
+
+
+def refresh_periodic_summaries(spark, data_dir, as_of=DEFAULT_AS_OF, out_dir=None) -> DataFrame:
+    return summaries.refresh_periodic_summaries(spark, _events(spark, data_dir), as_of,
+                                                out_dir or scratch_path(spark, "summaries"))
+
+
+# Streams -------------------------------------------------------------------------------------
+
+def _stream_source(data_dir: str, name: str):
+    return data_dir, f"{name}.parquet"
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def enrich_ping_stream(spark, data_dir, out_dir=None) -> DataFrame:
+    out_dir = out_dir or scratch_path(spark, "stream")
+    _run(streams.enrich_ping_stream(spark, _stream_source(data_dir, "ping_feed"),
+                                    lambda: read_table(spark, data_dir, "shops"),
+                                    lambda: read_table(spark, data_dir, "app_users", ["user_id"]), out_dir))
+    return sinks.read_events(spark, f"{out_dir}/user_events")
+
+
+def _stream_rollup(spark, data_dir, name, out_dir=None) -> DataFrame:
+    out_dir = out_dir or scratch_path(spark, "stream")
+    _run(streams.stream_rollup(spark, name, _stream_source(data_dir, "user_events"), out_dir))
+    return streams.read_rollup(spark, name, out_dir)
+
+
+def stream_shop_visits_hourly(spark, data_dir) -> DataFrame:
+    return _stream_rollup(spark, data_dir, "shop_visits_hourly")
+
+
+def stream_user_activity_daily(spark, data_dir) -> DataFrame:
+    return _stream_rollup(spark, data_dir, "user_activity_daily")
+
+
+def stream_location_heatmap_hourly(spark, data_dir) -> DataFrame:
+    return _stream_rollup(spark, data_dir, "location_heatmap_hourly")
+
+
+def stream_latest_positions(spark, data_dir) -> DataFrame:
+    return _stream_rollup(spark, data_dir, "latest_positions")
+
+
+def new_notifications(spark, data_dir, out_dir=None) -> DataFrame:
+    out_dir = out_dir or scratch_path(spark, "stream")
+    _run(streams.new_notifications(spark, _stream_source(data_dir, "user_events"), out_dir))
+    return spark.read.parquet(f"{out_dir}/new_notifications")
+
+
+def stream_message_reuse(spark, data_dir, out_dir=None) -> DataFrame:
+    out_dir = out_dir or scratch_path(spark, "stream")
+    _run(streams.stream_message_reuse(spark, _stream_source(data_dir, "message_requests"), out_dir))
+    return spark.read.parquet(f"{out_dir}/message_reuse").select("request_id", "segment_key", "status", "generated_at")

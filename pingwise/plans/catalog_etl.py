@@ -62,3 +62,28 @@ def run_catalog_etl(spark: SparkSession, elements: DataFrame, catalogue: DataFra
         "outcomes": None if empty else read(outcomes_path),
         "classified": None if empty else read(classified_path),
     }
+
+
+def etl_run_decision(change_log: DataFrame, holidays: DataFrame, today, last_success=None) -> DataFrame:
+    """Whether the catalogue job runs today and why: first run, calendar period, weekly, anomaly.
+
+    The first rule that holds wins; with none, ``run`` is false and ``reason`` NULL.
+    """
+    from pingwise.functions.calendar import tag_retail_calendar
+    spark = change_log.sparkSession
+    day = spark.range(1).select(F.to_date(F.lit(today)).alias("day"))
+    period = tag_retail_calendar(day, holidays).select("period")
+    anomaly = catalog.change_anomalies(change_log, today).select("anomaly")
+    midnight = F.to_date(F.lit(today)).cast("timestamp")
+    if last_success is None:
+        weekly = F.lit(False)
+        first = F.lit(True)
+    else:
+        elapsed_days = F.floor((F.unix_seconds(midnight) - F.unix_seconds(F.lit(last_success).cast("timestamp"))) / 86400)
+        weekly = elapsed_days >= 7
+        first = F.lit(False)
+    one = F.lit(1)
+    joined = period.withColumn("_one", one).join(anomaly.withColumn("_one", one), "_one")
+    reason = (F.when(first, "first_run").when(F.col("period").isNotNull(), "calendar").when(weekly, "weekly")
+              .when(F.coalesce(F.col("anomaly"), F.lit(False)), "anomaly"))
+    return joined.select(reason.isNotNull().alias("run"), reason.alias("reason"))
