@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pingwise.functions.geo import (SHORT_LINE_LIMIT_M, WGS84_A, WGS84_E2, WGS84_MIN_RADIUS, chord_for_metres,
-                                   ellipsoid_distance_m, lambert_m, short_line_m, unit_vector)
+                                   ellipsoid_distance_m, short_line_m, unit_vector)
 from pingwise.session import shared_dir
 
 TIE_M = 0.001
@@ -30,7 +30,7 @@ _MAX_RADIUS = WGS84_A / math.sqrt(1 - WGS84_E2)
 # Neighbour offsets of a 3x3x3 block.
 _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
 # Candidate fine-cell sides in metres; the smallest one holding enough shops per occupied cell wins.
-_CELL_SIDES_M = [50 * 2 ** k for k in range(14)]
+_CELL_SIDES_M = [100 * 2 ** k for k in range(9)]
 _TARGET_OCCUPANCY = 1.5
 # Cell growth from one level to the next, and the number of intermediate levels.
 _GROWTH = 3.0
@@ -100,8 +100,10 @@ def _array_level(points: DataFrame, shops: DataFrame, size: float, n_shops: int,
 
     Each index row carries the array of its block's shops, so a point meets its
     candidates through one equi-join and they are ranked inside the row: first
-    by the cheap chord length, then the ellipsoid distance only for candidates
-    whose chord leaves them a chance to be nearest.
+    by the cheap chord length, then by the short-line ellipsoid distance only for
+    candidates whose chord leaves them a chance to be nearest. A best candidate
+    beyond the short-line range is never accepted here; the global level, which
+    uses the long-line formula, settles such points.
     """
     index = (_explode_block(shops, size)
              .groupBy("_cx", "_cy", "_cz")
@@ -110,36 +112,27 @@ def _array_level(points: DataFrame, shops: DataFrame, size: float, n_shops: int,
     if n_shops * len(_OFFSETS) <= BROADCAST_INDEX_ENTRIES:
         index = F.broadcast(index)
     px, py, pz = F.col("p_x"), F.col("p_y"), F.col("p_z")
-    chord2 = F.transform("_cands", lambda s: F.pow(s["s_x"] - px, 2) + F.pow(s["s_y"] - py, 2)
-                         + F.pow(s["s_z"] - pz, 2))
-    theta_min = 2 * F.asin(F.least(F.sqrt(F.array_min("_c2")) / 2, F.lit(1.0)))
-    bound = (theta_min * _MAX_RADIUS + 4 * TIE_M) / WGS84_MIN_RADIUS
-    near = F.filter(F.arrays_zip(F.col("_c2").alias("c2"), F.col("_cands").alias("s")),
-                    lambda z: z["c2"] <= F.col("_bound2"))
     plat, plon = F.col(lat), F.col(lon)
-    # Short-line distance for every survivor; Lambert's formula only where the line is long.
-    short = F.transform("_near", lambda z: F.struct(
-        short_line_m(plat, plon, z["s"]["s_lat"], z["s"]["s_lon"]).alias("d"), z["s"].alias("s")))
-    scored = F.transform("_short", lambda z: F.struct(
-        F.when(z["d"] <= SHORT_LINE_LIMIT_M, z["d"])
-        .otherwise(lambert_m(plat, plon, z["s"]["s_lat"], z["s"]["s_lon"])).alias("d"),
-        z["s"]["shop_id"].alias("shop_id"), z["s"]["shop_name"].alias("shop_name"),
-        z["s"]["category"].alias("category")))
+    chord2 = F.transform("_cands", lambda s: F.struct(
+        (F.pow(s["s_x"] - px, 2) + F.pow(s["s_y"] - py, 2) + F.pow(s["s_z"] - pz, 2)).alias("c2"), s.alias("s")))
+    theta_min = 2 * F.asin(F.least(F.sqrt(F.array_min(F.transform("_c2", lambda z: z["c2"]))) / 2, F.lit(1.0)))
+    bound2 = F.pow((theta_min * _MAX_RADIUS + 4 * TIE_M) / WGS84_MIN_RADIUS, 2)
+    scored = F.transform(F.filter("_c2", lambda z: z["c2"] <= F.col("_bound2")), lambda z: F.struct(
+        short_line_m(plat, plon, z["s"]["s_lat"], z["s"]["s_lon"]).alias("d"), z["s"]["shop_id"].alias("shop_id"),
+        z["s"]["shop_name"].alias("shop_name"), z["s"]["category"].alias("category")))
     best = F.array_min(F.transform(
         F.filter("_scored", lambda c: c["d"] <= F.col("_dmin") + TIE_M),
         lambda c: F.struct(c["shop_id"].alias("shop_id"), F.col("_dmin").alias("d"),
                            c["shop_name"].alias("shop_name"), c["category"].alias("category"))))
+    ok = _accepted(F.col("_best.d"), _margin("p_", size)) & (F.col("_best.d") <= SHORT_LINE_LIMIT_M)
     return (points.select("*", *_cells("p_", size))
             .join(index, ["_cx", "_cy", "_cz"], "left")
-            .withColumn("_c2", chord2)
-            .withColumn("_bound2", F.pow(bound, 2))
-            .withColumn("_near", near)
-            .withColumn("_short", short)
-            .withColumn("_scored", scored)
-            .withColumn("_dmin", F.array_min(F.transform("_scored", lambda c: c["d"])))
-            .withColumn("_best", best)
-            .withColumn("_ok", _accepted(F.col("_best.d"), _margin("p_", size)))
-            .drop("_cx", "_cy", "_cz", "_cands", "_c2", "_bound2", "_near", "_short", "_scored", "_dmin"))
+            .withColumns({"_c2": chord2})
+            .withColumns({"_bound2": bound2})
+            .withColumns({"_scored": scored})
+            .withColumns({"_dmin": F.array_min(F.transform("_scored", lambda c: c["d"]))})
+            .withColumns({"_best": best})
+            .select(*points.columns, "_best", ok.alias("_ok")))
 
 
 def _global_level(points: DataFrame, shops: DataFrame, keys: list[str], lat: str, lon: str) -> DataFrame:
