@@ -15,13 +15,14 @@ pairs, each round a join and an aggregate.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pingwise.functions.geo import WGS84_MIN_RADIUS, ellipsoid_distance_m, unit_vector, wkt_point
+from pingwise.functions.geo import WGS84_MIN_RADIUS, short_line_m, unit_vector, wkt_point
 from pingwise.functions.time import ts
 
-MATCH_RADIUS_M = 100.0
+MATCH_RADIUS_M = 100.0  # short-line distances are exact to well below a millimetre at this range
 TIE_M = 0.001
 PLACEHOLDER = "Non specificato"
 TYPE_ORDER = {"node": 0, "way": 1, "relation": 2}
@@ -107,7 +108,7 @@ def match_shops(feed: DataFrame, catalogue: DataFrame, radius_m: float = MATCH_R
                                 "s_lat", "s_lon"))
     probe = _cells(feed.select("fetched_at", "type", "osm_id", "name", "lat", "lon"), "lat", "lon")
     cand = (probe.join(stored, ["name", "_cx", "_cy", "_cz"])
-            .withColumn("distance_m", ellipsoid_distance_m("lat", "lon", "s_lat", "s_lon"))
+            .withColumn("distance_m", short_line_m("lat", "lon", "s_lat", "s_lon"))
             .filter(F.col("distance_m") <= radius_m))
     best = _nearest_within(cand, ["fetched_at", "type", "osm_id"], ["shop_id"])
     return feed.join(best, ["fetched_at", "type", "osm_id"], "left")
@@ -120,7 +121,7 @@ def _earlier_pairs(rows: DataFrame, radius_m: float) -> DataFrame:
                                     F.col("lat").alias("e_lat"), F.col("lon").alias("e_lon"), "_cx", "_cy", "_cz"))
     return (base.join(other, ["name", "_cx", "_cy", "_cz"])
             .filter(F.col("_eord") < F.col("_ord"))
-            .withColumn("distance_m", ellipsoid_distance_m("lat", "lon", "e_lat", "e_lon"))
+            .withColumn("distance_m", short_line_m("lat", "lon", "e_lat", "e_lon"))
             .filter(F.col("distance_m") <= radius_m)
             .select("_rid", "_eid", "_eord", "distance_m"))
 
@@ -130,35 +131,37 @@ def _resolve_new_rows(unmatched: DataFrame, radius_m: float) -> DataFrame:
 
     A row is decided once every earlier row within the radius is decided; it is
     new when none of those is new, else it hits the nearest new one (earliest on
-    ties). Each round decides at least the earliest undecided row, and in
-    practice all rows in a few rounds.
+    ties). Rows with no earlier neighbour are decided at once; each further round
+    (a join and an aggregate over the candidate pairs) decides the rows whose
+    earlier neighbours are all decided. Chains of same-name rows within 100 m of
+    each other are short, so few rounds run; the lineage is cut every few rounds.
     """
-    pairs = _earlier_pairs(unmatched, radius_m).checkpoint()
-    decided = None
-    pending = unmatched.select("_rid")
+    pairs = _earlier_pairs(unmatched, radius_m).persist(StorageLevel.MEMORY_AND_DISK)
+    blockers = pairs.select("_rid").distinct()
+    decided = (unmatched.select("_rid").join(blockers, "_rid", "left_anti")
+               .select("_rid", F.lit(None).cast("long").alias("_target")))
+    pending = pairs.select("_rid").distinct()
+    rounds = 0
     while True:
-        if decided is None:
-            blockers = pairs.select("_rid").distinct()
-            newly = pending.join(blockers, "_rid", "left_anti").select("_rid", F.lit(None).cast("long").alias("_target"))
-        else:
-            status = decided.select(F.col("_rid").alias("_eid"), F.col("_target").isNull().alias("_is_new"))
-            p = pairs.join(pending, "_rid", "left_semi").join(status, "_eid", "left")
-            summary = (p.groupBy("_rid")
-                       .agg(F.count_if(F.col("_is_new").isNull()).alias("_open"),
-                            F.min(F.when(F.col("_is_new"), F.struct("distance_m", "_eord", "_eid"))).alias("_near")))
-            ready = summary.filter(F.col("_open") == 0)
-            newly = ready.select("_rid", F.col("_near._eid").alias("_target"))
-            # Ties within 1 mm go to the earliest row.
-            near = (p.join(ready.select("_rid", F.col("_near.distance_m").alias("_dmin")), "_rid")
-                    .filter(F.col("_is_new") & (F.col("distance_m") <= F.col("_dmin") + TIE_M))
-                    .groupBy("_rid").agg(F.min(F.struct("_eord", "_eid")).alias("_e")))
-            newly = (newly.join(near, "_rid", "left")
-                     .select("_rid", F.coalesce(F.col("_e._eid"), F.col("_target")).alias("_target")))
-        newly = newly.checkpoint()
-        decided = newly if decided is None else decided.unionByName(newly).checkpoint()
-        pending = pending.join(newly.select("_rid"), "_rid", "left_anti").checkpoint()
+        decided = decided.persist(StorageLevel.MEMORY_AND_DISK)
+        pending = pending.join(decided.select("_rid"), "_rid", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         if pending.isEmpty():
             return decided
+        rounds += 1
+        status = decided.select(F.col("_rid").alias("_eid"), F.col("_target").isNull().alias("_is_new"))
+        p = pairs.join(pending, "_rid", "left_semi").join(status, "_eid", "left")
+        summary = (p.groupBy("_rid")
+                   .agg(F.count_if(F.col("_is_new").isNull()).alias("_open"),
+                        F.min(F.when(F.col("_is_new"), F.col("distance_m"))).alias("_dmin")))
+        ready = summary.filter(F.col("_open") == 0).select("_rid", "_dmin")
+        # Nearest earlier new row; distances within 1 mm count as equal and the earliest row wins.
+        near = (p.join(ready, "_rid")
+                .filter(F.col("_is_new") & (F.col("distance_m") <= F.col("_dmin") + TIE_M))
+                .groupBy("_rid").agg(F.min(F.struct("_eord", "_eid")).alias("_e")))
+        newly = ready.join(near, "_rid", "left").select("_rid", F.col("_e._eid").alias("_target"))
+        decided = decided.unionByName(newly)
+        if rounds % 5 == 0:
+            decided = decided.checkpoint()
 
 
 def classify_fetch(feed: DataFrame, catalogue: DataFrame, radius_m: float = MATCH_RADIUS_M) -> DataFrame:
@@ -223,6 +226,20 @@ def change_entries(classified: DataFrame, new_ids: DataFrame) -> DataFrame:
                  wkt_point("lat", "lon").alias("geom")).alias("new_values"))
 
 
+def change_entries_with_ids(classified: DataFrame) -> DataFrame:
+    """Change-log entries from classified rows that carry ``_new_id`` (own) and ``_owner_id`` (hit row's)."""
+    c = classified.filter(F.col("outcome").isin("new", "updated"))
+    return c.select(
+        F.coalesce(F.col("_target_shop"), F.col("_owner_id"), F.col("_new_id")).alias("shop_id"),
+        F.when(F.col("outcome") == "new", "CREATE").otherwise("UPDATE").alias("change_type"),
+        F.col("fetched_at").alias("change_time"),
+        F.when(F.col("outcome") == "updated",
+               F.struct(F.col("old_name").alias("name"), F.col("old_address").alias("address"),
+                        F.col("old_category").alias("category"))).alias("old_values"),
+        F.struct(F.col("name").alias("name"), F.col("address").alias("address"), F.col("category").alias("category"),
+                 wkt_point("lat", "lon").alias("geom")).alias("new_values"))
+
+
 def apply_fetch(catalogue: DataFrame, classified: DataFrame, new_ids: DataFrame, as_of) -> DataFrame:
     """The catalogue after one fetch: updated shops take the feed values, new shops are added.
 

@@ -31,36 +31,41 @@ def run_catalog_etl(spark: SparkSession, elements: DataFrame, catalogue: DataFra
     """Merge every fetch of ``elements`` into ``catalogue``.
 
     Returns ``catalogue`` (the final snapshot), ``changes`` (change-log entries of
-    all fetches), ``outcomes`` (rows per fetch and outcome) and ``classified``.
-    Snapshots and logs are written under ``out_dir`` (default: a new folder in
-    the shared checkpoint folder).
+    all fetches), ``outcomes`` (rows per fetch and outcome) and ``classified``
+    (every feed row with its outcome). Per fetch, the classified rows and the new
+    snapshot are written under ``out_dir`` (default: a new folder in the shared
+    checkpoint folder); change entries and counts are derived from the written
+    classified rows.
     """
     out_dir = out_dir or os.path.join(shared_dir(spark), "catalog", uuid.uuid4().hex[:12])
     normalized = catalog.normalize_osm_shops(elements)
     times = fetch_times(elements) if times is None else times
     current = catalogue.select(*CATALOGUE_COLUMNS)
-    changes_path = os.path.join(out_dir, "shops_change_log")
-    outcomes_path = os.path.join(out_dir, "merge_outcomes")
     classified_path = os.path.join(out_dir, "classified")
     for i, fetched_at in enumerate(times):
         feed = normalized.filter(F.col("fetched_at") == ts(F.lit(fetched_at)))
         classified = catalog.classify_fetch(feed, current).checkpoint()
-        new_ids = catalog.assign_new_ids(classified, current).checkpoint()
-        catalog.change_entries(classified, new_ids).write.mode("append").parquet(changes_path)
-        catalog.outcome_counts(classified).write.mode("append").parquet(outcomes_path)
-        (classified.select("fetched_at", "type", "osm_id", "name", "address", "category", "lat", "lon", "outcome",
-                           F.col("_target_shop").alias("shop_id"))
-         .write.mode("append").parquet(classified_path))
+        new_ids = catalog.assign_new_ids(classified, current)
+        with_ids = (classified.join(new_ids, "_rid", "left")
+                    .join(new_ids.select(F.col("_rid").alias("_target_row"), F.col("_new_id").alias("_owner_id")),
+                          "_target_row", "left"))
+        fetch_path = os.path.join(classified_path, f"fetch={i + 1:04d}")
+        with_ids.write.parquet(fetch_path)
+        stored = spark.read.parquet(fetch_path)
         snapshot = os.path.join(out_dir, f"shops_v{i + 1:04d}")
-        catalog.apply_fetch(current, classified, new_ids, fetched_at).write.parquet(snapshot)
+        ids = stored.filter(F.col("_new_id").isNotNull()).select("_rid", "_new_id")
+        catalog.apply_fetch(current, stored.drop("_new_id", "_owner_id"), ids, fetched_at).write.parquet(snapshot)
         current = spark.read.parquet(snapshot)
-    read = spark.read.parquet
-    empty = not times
+    if not times:
+        return {"catalogue": current, "changes": None, "outcomes": None, "classified": None}
+    everything = spark.read.parquet(classified_path)
+    changes = catalog.change_entries_with_ids(everything)
     return {
         "catalogue": current,
-        "changes": None if empty else read(changes_path),
-        "outcomes": None if empty else read(outcomes_path),
-        "classified": None if empty else read(classified_path),
+        "changes": changes,
+        "outcomes": catalog.outcome_counts(everything),
+        "classified": everything.select("fetched_at", "type", "osm_id", "name", "address", "category", "lat", "lon",
+                                        "outcome", F.col("_target_shop").alias("shop_id")),
     }
 
 
