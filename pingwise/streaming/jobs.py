@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +16,8 @@ from pingwise.operators import messages, rollups
 from pingwise.plans.enrichment import enrich_pings
 from pingwise.schemas import MESSAGE_REQUESTS, PING_FEED, USER_EVENTS
 from pingwise.sources.pings import parse_ping_values, PARSED_COLUMNS
-from pingwise.sources.sinks import overwrite_partitions, replace_by_key, table_exists, write_events
+from pingwise.sources.sinks import replace_by_key, write_events
+from pingwise.sources.tables import spread_small
 
 RUN_ONCE = {"availableNow": True}
 
@@ -55,7 +55,7 @@ def enrich_ping_stream(spark: SparkSession, feed_source, load_shops, load_users,
     rejects_path = os.path.join(out_dir, "ping_rejects")
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        parsed = parse_ping_values(batch).persist()
+        parsed = parse_ping_values(spread_small(batch)).persist()
         (parsed.filter(F.col("reason").isNotNull())
          .select("kafka_partition", "kafka_offset", "broker_time", "value", "reason", F.lit(epoch).alias("batch_id"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
