@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from pingwise.schemas import TABLES
 
@@ -30,13 +29,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
 
 
 def spread_small(df: DataFrame) -> DataFrame:
-    """Hash-spread a DataFrame over all cores when it arrives in fewer partitions than cores.
+    """Spread a DataFrame over all cores when it arrives in fewer partitions than cores.
 
-    Hashing the row's plain columns is deterministic, so a retried task sends
-    every row to the same partition again (unlike an unsorted round-robin).
+    Round-robin references no column, so later projections still prune the
+    scan; Spark sorts rows before a round-robin split, so a retried task sends
+    every row to the same partition again.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    plain = [f.name for f in df.schema.fields if not isinstance(f.dataType, (T.MapType, T.ArrayType, T.StructType))]
-    return df.repartition(cores, *plain) if plain else df.repartition(cores)
+    return df.repartition(cores)
