@@ -86,7 +86,7 @@ def _nearest_within(cand: DataFrame, keys: list[str], order: list[str]) -> DataF
     """Per key: the candidate with the smallest distance (1 mm ties), then the smallest ``order``."""
     dmin = cand.groupBy(*keys).agg(F.min("distance_m").alias("_dmin"))
     return (cand.join(dmin, keys).filter(F.col("distance_m") <= F.col("_dmin") + TIE_M)
-            .groupBy(*keys).agg(F.min(F.struct(*order, F.col("_dmin").alias("_d"))).alias("_m"))
+            .groupBy(*keys).agg(F.min(F.struct(*order, F.col("distance_m").alias("_d"))).alias("_m"))
             .select(*keys, *[F.col(f"_m.{o}").alias(o) for o in order], F.col("_m._d").alias("distance_m")))
 
 

@@ -122,7 +122,7 @@ def _array_level(points: DataFrame, shops: DataFrame, size: float, n_shops: int,
         z["s"]["shop_name"].alias("shop_name"), z["s"]["category"].alias("category")))
     best = F.array_min(F.transform(
         F.filter("_scored", lambda c: c["d"] <= F.col("_dmin") + TIE_M),
-        lambda c: F.struct(c["shop_id"].alias("shop_id"), F.col("_dmin").alias("d"),
+        lambda c: F.struct(c["shop_id"].alias("shop_id"), c["d"].alias("d"),
                            c["shop_name"].alias("shop_name"), c["category"].alias("category"))))
     ok = _accepted(F.col("_best.d"), _margin("p_", size)) & (F.col("_best.d") <= SHORT_LINE_LIMIT_M)
     return (points.select("*", *_cells("p_", size))
@@ -144,7 +144,7 @@ def _global_level(points: DataFrame, shops: DataFrame, keys: list[str], lat: str
     return (cand.join(dmin, keys)
             .filter(F.col("d") <= F.col("_dmin") + TIE_M)
             .groupBy(*keys)
-            .agg(F.min(F.struct("shop_id", F.col("_dmin").alias("d"), "shop_name", "category")).alias("_best")))
+            .agg(F.min(F.struct("shop_id", "d", "shop_name", "category")).alias("_best")))
 
 
 def nearest_shop(points: DataFrame, shops: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
