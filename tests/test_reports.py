@@ -84,3 +84,27 @@ def test_counter_rate_with_reset(spark):
     rates = {r.t: r.rate for r in telemetry.kafka_message_rates(s).collect()}
     assert abs(rates[base + dt.timedelta(seconds=60)] - 35 / 60) < 1e-12
     assert base not in rates
+
+
+def test_sustained_alert_runs_break_on_missing_minutes(spark):
+    base = dt.datetime(2027, 1, 2, 0, 0, 0)
+    rows = []
+    # Made-up memory gauges: above 90% for minutes 0-6, a gap, then minutes 12-14 at the end of the data.
+    for minute in list(range(0, 7)) + list(range(12, 15)):
+        ts = base + dt.timedelta(minutes=minute)
+        rows.append((ts, "node_memory_MemTotal_bytes", {"instance": "h1"}, 100.0))
+        rows.append((ts, "node_memory_MemAvailable_bytes", {"instance": "h1"}, 5.0))
+    # A target down for two instants, and one exempt job that never alerts.
+    for minute in (3, 4):
+        ts = base + dt.timedelta(minutes=minute)
+        rows.append((ts, "up", {"job": "node", "instance": "h2"}, 0.0))
+        rows.append((ts, "up", {"job": "redis", "instance": "h3"}, 0.0))
+    s = spark.createDataFrame(rows, METRIC_SAMPLES)
+    got = {(r.alert, r.subject, r.started, r.ended) for r in telemetry.sustained_alerts(s).collect()}
+    def minute(m):
+        return base + dt.timedelta(minutes=m)
+    # Samples stay visible for five minutes, so the first run ends at minute 10; minute 11 has no value.
+    assert ("high_memory", "h1", minute(0), minute(10)) in got
+    assert ("instance_down", "h2", minute(3), minute(8)) in got
+    assert not any(a[1] == "h3" for a in got)
+    assert not any(a[0] == "high_memory" and a[2] == minute(12) for a in got)
