@@ -210,22 +210,6 @@ def assign_new_ids(classified: DataFrame, catalogue: DataFrame) -> DataFrame:
             .select("_rid", (F.col("_top") + F.row_number().over(w)).alias("_new_id")))
 
 
-def change_entries(classified: DataFrame, new_ids: DataFrame) -> DataFrame:
-    """Change-log entries: CREATE per new row, UPDATE per updated row, with before and after images."""
-    c = classified.filter(F.col("outcome").isin("new", "updated"))
-    c = c.join(new_ids.withColumnRenamed("_rid", "_owner"),
-               F.coalesce(c["_target_row"], c["_rid"]) == F.col("_owner"), "left")
-    return c.select(
-        F.coalesce(F.col("_target_shop"), F.col("_new_id")).alias("shop_id"),
-        F.when(F.col("outcome") == "new", "CREATE").otherwise("UPDATE").alias("change_type"),
-        F.col("fetched_at").alias("change_time"),
-        F.when(F.col("outcome") == "updated",
-               F.struct(F.col("old_name").alias("name"), F.col("old_address").alias("address"),
-                        F.col("old_category").alias("category"))).alias("old_values"),
-        F.struct(F.col("name").alias("name"), F.col("address").alias("address"), F.col("category").alias("category"),
-                 wkt_point("lat", "lon").alias("geom")).alias("new_values"))
-
-
 def change_entries_with_ids(classified: DataFrame) -> DataFrame:
     """Change-log entries from classified rows that carry ``_new_id`` (own) and ``_owner_id`` (hit row's)."""
     c = classified.filter(F.col("outcome").isin("new", "updated"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pingwise.functions.text import age_band, normalized_interests, strip
+from pingwise.functions.text import age_band, normalized_interests
 from pingwise.functions.time import ts
 
 # Categories with their own template; their messages also live longer.
