@@ -56,12 +56,14 @@ def message_segments(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", segment_key().alias("segment_key"))
 
 
-def template_name() -> F.Column:
-    category = F.lower(F.col("poi.category"))
+def template_name(category_col="poi.category") -> F.Column:
+    """The template for a shop category: the lower-cased category when it has one, else 'generic'."""
+    category = F.lower(F.col(category_col) if isinstance(category_col, str) else category_col)
     return F.when(category.isin(TEMPLATE_CATEGORIES), category).otherwise(F.lit("generic"))
 
 
 def template_text(template: F.Column, name: F.Column) -> F.Column:
+    """The template's wording with the shop name in place of {name} (NULL names count as '')."""
     wording = F.create_map(*[x for k, v in TEMPLATES.items() for x in (F.lit(k), F.lit(v))])[template]
     return F.replace(wording, F.lit("{name}"), F.coalesce(name, F.lit("")))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingwise.operators.messages import TEMPLATE_CATEGORIES, TEMPLATES
+from pingwise.operators.messages import template_name, template_text
 from pingwise.operators.nearest import nearest_shop
 
 MESSAGE_RADIUS_M = 200.0
@@ -22,10 +22,7 @@ def event_id() -> F.Column:
 
 def proximity_message(category: F.Column, name: F.Column) -> F.Column:
     """The message for an in-range ping: its shop category's template naming the shop."""
-    cat = F.lower(category)
-    template = F.when(cat.isin(TEMPLATE_CATEGORIES), cat).otherwise(F.lit("generic"))
-    wording = F.create_map(*[x for k, v in TEMPLATES.items() for x in (F.lit(k), F.lit(v))])[template]
-    return F.replace(wording, F.lit("{name}"), F.coalesce(name, F.lit("")))
+    return template_text(template_name(category), name)
 
 
 def enrich_pings(pings: DataFrame, shops: DataFrame, users: DataFrame,

@@ -91,7 +91,7 @@ def _visits_state(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("visits"), F.size(F.collect_set("user_id")).alias("unique_visitors"),
                  F.sum("poi_range").alias("_dist"))
             .select("shop_id", "hour", "visits", F.col("unique_visitors").cast("long"),
-                    (F.col("_dist") / F.col("visits")).alias("avg_distance"), F.to_date("hour").alias("day_part")))
+                    (F.col("_dist") / F.col("visits")).alias("avg_distance"), F.to_date("hour").alias("store_part")))
 
 
 def _daily_state(events: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def _daily_state(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("total_events"), F.size(F.collect_set("poi_name")).alias("unique_shops"),
                  F.sum("poi_range").alias("total_distance"))
             .select("user_id", "day", "total_events", F.col("unique_shops").cast("long"), "total_distance",
-                    F.col("day").alias("day_part")))
+                    F.col("day").alias("store_part")))
 
 
 def _heat_state(events: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def _heat_state(events: DataFrame) -> DataFrame:
                            rollups.heat_bucket("latitude").alias("lat_bucket"),
                            rollups.heat_bucket("longitude").alias("lon_bucket"))
             .agg(F.count(F.lit(1)).alias("activity_count"))
-            .withColumn("day_part", F.to_date("hour")))
+            .withColumn("store_part", F.to_date("hour")))
 
 
 def _positions_state(events: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def _positions_state(events: DataFrame) -> DataFrame:
             .agg(F.max(F.struct("event_time", "event_id", "latitude", "longitude", "poi_info")).alias("_l"))
             .select("user_id", F.col("_l.latitude").alias("latitude"), F.col("_l.longitude").alias("longitude"),
                     F.nullif(F.col("_l.poi_info"), F.lit("")).alias("message"),
-                    F.col("_l.event_time").alias("last_time"), F.pmod(F.xxhash64("user_id"), F.lit(16)).alias("day_part")))
+                    F.col("_l.event_time").alias("last_time"), F.pmod(F.xxhash64("user_id"), F.lit(16)).alias("store_part")))
 
 
 STREAM_ROLLUPS = {
@@ -135,11 +135,11 @@ def stream_rollup(spark: SparkSession, name: str, events_source, out_dir: str,
     per key in state.
     """
     build, keys = STREAM_ROLLUPS[name]
-    return _stream_agg(spark, events_source, out_dir, name, build, keys, "day_part", trigger)
+    return _stream_agg(spark, events_source, out_dir, name, build, keys, "store_part", trigger)
 
 
 def read_rollup(spark: SparkSession, name: str, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, name)).drop("day_part")
+    return spark.read.parquet(os.path.join(out_dir, name)).drop("store_part")
 
 
 # Notifications -------------------------------------------------------------------------------
