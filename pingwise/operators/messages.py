@@ -166,14 +166,19 @@ def message_reuse_stats(marked: DataFrame, as_of) -> DataFrame:
                     "active_keys", "expired_keys"))
 
 
-def generate_messages(prompts: DataFrame, generator: Callable[[str], str] | None = None) -> DataFrame:
+def generate_messages(prompts: DataFrame, generator: Callable[[str], str] | None = None,
+                      stored: DataFrame | None = None) -> DataFrame:
     """Call ``generator(prompt)`` once per row; strip the text, fall back to the row's template.
 
-    ``prompts`` has ``request_id``, ``prompt`` and ``fallback``. Rows run in Arrow
-    batches on the executors; a failing or empty generation takes the fallback.
-    The caller should store the result before joining it back, because Spark may
-    run a task again and a generator need not be deterministic.
+    ``prompts`` has ``request_id``, ``prompt`` and ``fallback``. Rows whose
+    ``request_id`` already has a message in ``stored`` are skipped, so a rerun
+    calls the generator only for generations without a stored text. Rows run in
+    Arrow batches on the executors; a failing or empty generation takes the
+    fallback. The caller should store the result before joining it back, because
+    Spark may run a task again and a generator need not be deterministic.
     """
+    if stored is not None:
+        prompts = prompts.join(stored.select("request_id"), "request_id", "left_anti")
     schema = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("message", T.StringType()),
                            T.StructField("source", T.StringType())])
 
@@ -201,11 +206,14 @@ def generate_messages(prompts: DataFrame, generator: Callable[[str], str] | None
 
 
 def message_service(requests: DataFrame, generator: Callable[[str], str] | None = None,
-                    store: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                    store: Callable[[DataFrame], DataFrame] | None = None,
+                    stored: DataFrame | None = None) -> DataFrame:
     """Give every request a message: sticky, else reused for its segment, else newly generated.
 
     ``store`` materialises the generated texts (for example a checkpoint or a
     written table) before they are joined back, so each generation is called once.
+    ``stored`` holds texts of earlier runs (``request_id``, ``message``, ``source``)
+    that are reused instead of calling the generator again.
     """
     sticky = sticky_messages(requests)
     fresh = requests.join(sticky.filter(~F.col("sticky")).select("request_id"), "request_id", "left_semi")
@@ -213,7 +221,10 @@ def message_service(requests: DataFrame, generator: Callable[[str], str] | None
     gens = marked.filter(F.col("status") == "generated").select("request_id")
     prompts = (build_prompts(requests.join(gens, "request_id", "left_semi"))
                .join(template_messages(requests).select("request_id", F.col("message").alias("fallback")), "request_id"))
-    generated = generate_messages(prompts, generator)
+    generated = generate_messages(prompts, generator, stored)
+    if stored is not None:
+        generated = generated.unionByName(
+            stored.select("request_id", "message", "source").join(gens, "request_id", "left_semi"))
     if store is not None:
         generated = store(generated)
     gen_by_time = (marked.filter(F.col("status") == "generated").join(generated, "request_id")

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from pingwise.operators import messages
 from pingwise.schemas import MESSAGE_REQUESTS
@@ -106,3 +107,20 @@ def test_reuse_stats(spark):
     s = messages.message_reuse_stats(marked, T0 + dt.timedelta(hours=30)).first()
     assert (s.hits, s.misses, s.total, s.active_keys, s.expired_keys) == (1, 2, 3, 1, 1)
     assert abs(s.hit_rate - 1 / 3) < 1e-12
+
+
+def test_stored_texts_are_not_generated_again(spark):
+    rows = [(i + 1, h, 1, i + 1, 30, "x", "a", "Shop", "bar") for i, h in enumerate([0, 60])]
+    req = _requests(spark, rows)
+    calls = spark.sparkContext.accumulator(0)
+
+    def generator(prompt):
+        calls.add(1)
+        return "nuovo testo"
+
+    first = messages.message_service(req, generator, store=lambda df: df.checkpoint())
+    kept = first.filter("request_id = 1").select("request_id", "message", F.lit("model").alias("source"))
+    again = {r.request_id: r.message for r in
+             messages.message_service(req, generator, store=lambda df: df.checkpoint(), stored=kept).collect()}
+    assert again == {1: "nuovo testo", 2: "nuovo testo"}
+    assert calls.value == 3

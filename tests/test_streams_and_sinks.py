@@ -17,12 +17,9 @@ from tests.compare import assert_same_rows
 
 def _split_source(df, column, folder):
     """Land a table as two files: rows at or after the median first, the older rows second."""
-    cut = df.approxQuantile(column, [0.5], 0.0)[0] if column != "event_time" else None
-    if column == "event_time":
-        cut = df.select(F.percentile_approx(F.unix_micros("event_time"), 0.5)).first()[0]
-        late = F.unix_micros("event_time") >= cut
-    else:
-        late = F.col(column) >= cut
+    value = F.unix_micros(column) if column == "event_time" else F.col(column)
+    cut = df.select(F.percentile_approx(value, 0.5)).first()[0]
+    late = value >= cut
     first, second = os.path.join(folder, "part-1"), os.path.join(folder, "part-2")
     df.filter(late).coalesce(1).write.parquet(first)
     df.filter(~late).coalesce(1).write.parquet(second)
