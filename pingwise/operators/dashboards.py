@@ -19,12 +19,31 @@ def trailing(events: DataFrame, as_of, amount: int = 24, unit: str = "hours") ->
 def ranked(df: DataFrame, order: list, k: int | None = None, name: str = "rank") -> DataFrame:
     """Keep the first ``k`` rows in ``order`` (all when None) and number them from 1.
 
-    With ``k`` the sort is a top-k (each task keeps only its best k rows); the
-    numbering then runs over at most k rows.
+    With ``k`` the sort is a top-k (each task keeps only its best k rows) and the
+    numbering runs over at most k rows; without it see :func:`global_row_number`.
+    ``order`` must be a total order (end with a unique key).
     """
-    if k is not None:
-        df = df.orderBy(*order).limit(k)
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    if k is None:
+        return global_row_number(df, order, name)
+    return df.orderBy(*order).limit(k).withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+def global_row_number(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
+    """Number all rows from 1 in ``order`` without gathering them into one task.
+
+    The rows are range-partitioned and sorted; each partition's size gives the
+    offset of its first row (a table with one row per partition), and a row's
+    number is that offset plus its position inside the partition. ``order`` must
+    be a total order so that a recomputed sort gives the same numbers.
+    """
+    sorted_rows = (df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+                   .withColumn("_mid", F.monotonically_increasing_id()))
+    sizes = sorted_rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", "_m0", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (sorted_rows.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_m0") + 1).cast("long"))
+            .drop("_pid", "_mid", "_m0", "_off"))
 
 
 def with_total(df: DataFrame, name: str) -> DataFrame:
@@ -82,8 +101,12 @@ def facet_values(users: DataFrame, shops: DataFrame) -> DataFrame:
              .select(F.lit("shop_name").alias("facet"), F.col("shop_name").alias("value"),
                      F.lit(None).cast("long").alias("_num")))
     allv = ages.unionByName(professions).unionByName(categories).unionByName(names)
-    w = Window.partitionBy("facet").orderBy("_num", "value")
-    return allv.select("facet", F.row_number().over(w).cast("int").alias("position"), "value")
+    # Shop names repeat, so rows are made unique for a total order before numbering.
+    allv = allv.withColumn("_dup", F.row_number().over(Window.partitionBy("facet", "value").orderBy("value")))
+    numbered = global_row_number(allv, ["facet", "_num", "value", "_dup"], "_g")
+    first = numbered.groupBy("facet").agg(F.min("_g").alias("_g0"))
+    return (numbered.join(F.broadcast(first), "facet")
+            .select("facet", (F.col("_g") - F.col("_g0") + 1).cast("int").alias("position"), "value"))
 
 
 def shop_popularity(events: DataFrame) -> DataFrame:
