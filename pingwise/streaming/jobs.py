@@ -16,7 +16,7 @@ from pingwise.operators import messages, rollups
 from pingwise.plans.enrichment import enrich_pings
 from pingwise.schemas import MESSAGE_REQUESTS, PING_FEED, USER_EVENTS
 from pingwise.sources.pings import parse_ping_values, PARSED_COLUMNS
-from pingwise.sources.sinks import replace_by_key, write_events
+from pingwise.sources.sinks import replace_by_key, table_exists, write_events
 from pingwise.sources.tables import spread_small
 
 RUN_ONCE = {"availableNow": True}
@@ -165,9 +165,12 @@ def stream_message_reuse(spark: SparkSession, requests_source, out_dir: str,
     """Mark requests generated or reused as they arrive, restating segments that got earlier rows.
 
     Each micro-batch adds its requests to a stored request log bucketed by
-    segment, then refolds only the segments it touched and replaces their
-    statuses, so out-of-order arrivals get the statuses of time order and a
-    replayed micro-batch writes the same rows again.
+    segment. For every segment it touches, the stored statuses give the
+    generation in force just before the batch's earliest request of that
+    segment; only the segment's requests from that generation on are folded
+    again and their statuses replaced. Out-of-order arrivals thus get the
+    statuses of time order, earlier history is left alone, and a replayed
+    micro-batch writes the same rows again.
     """
     log_path = os.path.join(out_dir, "message_request_log")
     status_path = os.path.join(out_dir, "message_reuse")
@@ -175,12 +178,27 @@ def stream_message_reuse(spark: SparkSession, requests_source, out_dir: str,
     def per_batch(batch: DataFrame, epoch: int) -> None:
         keyed = batch.withColumn("bucket", F.pmod(F.xxhash64(messages.segment_key()), F.lit(REUSE_BUCKETS)))
         replace_by_key(spark, keyed, log_path, "request_id", "bucket")
-        touched = keyed.select(messages.segment_key().alias("segment_key")).distinct()
-        log = spark.read.parquet(log_path)
-        affected = log.withColumn("segment_key", messages.segment_key()).join(touched, "segment_key", "left_semi")
-        marked = (messages.message_reuse(affected.drop("segment_key"))
+        earliest = (keyed.groupBy(messages.segment_key().alias("segment_key"))
+                    .agg(F.min(F.struct("request_time", "request_id")).alias("_first_new")))
+        if table_exists(spark, status_path):
+            in_force = (spark.read.parquet(status_path).join(earliest, "segment_key")
+                        .filter((F.col("status") == "generated")
+                                & (F.struct("generated_at", "request_id") < F.col("_first_new")))
+                        .groupBy("segment_key")
+                        .agg(F.max(F.struct(F.col("generated_at").alias("t"), F.col("request_id").alias("i")))
+                             .alias("_restart")))
+            starts = earliest.join(in_force, "segment_key", "left").select("segment_key", "_restart")
+        else:
+            starts = earliest.select("segment_key", F.lit(None).cast("struct<t:timestamp,i:bigint>").alias("_restart"))
+        log = spark.read.parquet(log_path).withColumn("segment_key", messages.segment_key())
+        affected = (log.join(starts, "segment_key")
+                    .filter(F.col("_restart").isNull()
+                            | (F.struct(F.col("request_time").alias("t"), F.col("request_id").alias("i"))
+                               >= F.col("_restart")))
+                    .drop("segment_key", "_restart"))
+        marked = (messages.message_reuse(affected)
                   .withColumn("bucket", F.pmod(F.xxhash64("segment_key"), F.lit(REUSE_BUCKETS))))
-        replace_by_key(spark, marked, status_path, "segment_key", "bucket", whole_groups=True)
+        replace_by_key(spark, marked, status_path, "request_id", "bucket")
 
     stream = _read_stream(spark, MESSAGE_REQUESTS, requests_source)
     return _start(stream.writeStream.foreachBatch(per_batch), os.path.join(out_dir, "_checkpoint_reuse"), trigger)
