@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pingwise.operators.messages import template_name, template_text
 from pingwise.operators.nearest import nearest_shop
+from pingwise.operators.users import user_profiles
 
 MESSAGE_RADIUS_M = 200.0
 
@@ -25,6 +26,23 @@ def proximity_message(category: F.Column, name: F.Column) -> F.Column:
     return template_text(template_name(category), name)
 
 
+def flag_proximity(matched: DataFrame, radius_m: float = MESSAGE_RADIUS_M) -> DataFrame:
+    """Add ``in_range``: the nearest shop is within ``radius_m`` (inclusive). Rows are kept either way."""
+    return matched.withColumn("in_range", F.coalesce(F.col("distance_m") <= radius_m, F.lit(False)))
+
+
+def attach_profile(flagged: DataFrame, users: DataFrame) -> DataFrame:
+    """Left-join each row to its user's profile (one per user); unknown users keep the row with NULLs.
+
+    ``known_user`` tells whether the user exists. Profile fields carried inside a
+    ping are not used.
+    """
+    profiles = user_profiles(users) if "registration_time" in users.columns else (
+        users.select("user_id").distinct())
+    return (flagged.join(profiles.withColumn("known_user", F.lit(True)), "user_id", "left")
+            .withColumn("known_user", F.coalesce(F.col("known_user"), F.lit(False))))
+
+
 def enrich_pings(pings: DataFrame, shops: DataFrame, users: DataFrame,
                  radius_m: float = MESSAGE_RADIUS_M) -> DataFrame:
     """Event rows for parsed pings: one per distinct event id.
@@ -36,13 +54,11 @@ def enrich_pings(pings: DataFrame, shops: DataFrame, users: DataFrame,
     """
     distinct_pings = (pings.withColumn("event_id", event_id()).dropDuplicates(["event_id"])
                       .select("event_id", "event_time", "user_id", "latitude", "longitude"))
-    matched = nearest_shop(distinct_pings, shops)
-    known = users.select("user_id").distinct().withColumn("_known", F.lit(True))
-    in_range = F.col("distance_m") <= radius_m
-    return (matched.join(known, "user_id", "left")
-            .select("event_id", "event_time", "user_id", "latitude", "longitude",
-                    F.col("distance_m").alias("poi_range"),
-                    F.coalesce(F.col("shop_name"), F.lit("")).alias("poi_name"),
-                    F.when(in_range & F.col("_known").isNotNull(),
-                           proximity_message(F.col("category"), F.col("shop_name"))).otherwise(F.lit(""))
-                    .alias("poi_info")))
+    enriched = attach_profile(flag_proximity(nearest_shop(distinct_pings, shops), radius_m),
+                              users.select("user_id"))
+    return enriched.select(
+        "event_id", "event_time", "user_id", "latitude", "longitude",
+        F.col("distance_m").alias("poi_range"),
+        F.coalesce(F.col("shop_name"), F.lit("")).alias("poi_name"),
+        F.when(F.col("in_range") & F.col("known_user"),
+               proximity_message(F.col("category"), F.col("shop_name"))).otherwise(F.lit("")).alias("poi_info"))

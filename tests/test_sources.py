@@ -40,3 +40,19 @@ def test_upsert_overwrites_by_id_and_inserts_new(spark):
     assert (out[3].created_at, out[3].updated_at) == (t1, t1)
     again = {r.shop_id: r for r in upsert_shops(upsert_shops(current, incoming, t1), incoming, t1).collect()}
     assert again == out
+
+
+def test_ping_stream_from_landed_files(spark, sf0001):
+    from pingwise.sources.pings import read_pings
+    stream = read_pings(spark, os.path.join(sf0001, "ping_feed.parquet").rsplit("/", 1)[0], "parquet",
+                        {"pathGlobFilter": "ping_feed.parquet"})
+    assert stream.isStreaming
+    assert stream.columns == ["kafka_partition", "kafka_offset", "broker_time", "value"]
+
+
+def test_proximity_boundary_and_unknown_users(spark):
+    from pingwise.plans.enrichment import attach_profile, flag_proximity
+    rows = spark.createDataFrame([(1, 200.0), (2, 200.0001), (3, 10.0), (4, None)], "user_id long, distance_m double")
+    users = spark.createDataFrame([(1,), (2,), (4,)], "user_id long")
+    got = {r.user_id: (r.in_range, r.known_user) for r in attach_profile(flag_proximity(rows), users).collect()}
+    assert got == {1: (True, True), 2: (False, True), 3: (True, False), 4: (False, True)}
