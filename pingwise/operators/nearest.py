@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -169,7 +170,9 @@ def nearest_shop(points: DataFrame, shops: DataFrame, lat: str = "latitude", lon
     shared_dir(spark)
 
     pts = _with_xyz(points.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull()), lat, lon, "p_")
-    fine = _array_level(pts, shop_pts, size, n_shops, lat, lon).checkpoint()
+    # Persisted rather than checkpointed: this is as large as the input, its lineage is a single
+    # join, and a lost block is recomputed deterministically.
+    fine = _array_level(pts, shop_pts, size, n_shops, lat, lon).persist(StorageLevel.MEMORY_AND_DISK)
     done = fine.filter("_ok").select(*out_cols, "_best")
     rest = fine.filter(~F.col("_ok")).select(*out_cols)
     if rest.isEmpty():
