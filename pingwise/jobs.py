@@ -7,6 +7,7 @@ rerun of a report gives the same answer.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -397,7 +398,8 @@ def backfill_events(spark, data_dir, start="2027-01-03 00:00:00", end="2027-01-0
     """Enrich a replayed range and replace its events (by event id) in the events table."""
     shops, users_ = _dims(spark, data_dir)
     events = enrichment.enrich_pings(pings.replay_pings(_feed(spark, data_dir), start, end, user_ids), shops, users_)
-    events = events.checkpoint()
+    # Persisted so the write and the returned rows share one enrichment run.
+    events = events.persist(StorageLevel.MEMORY_AND_DISK)
     sinks.write_events(spark, events, events_path or scratch_path(spark, "user_events"))
     return events
 
@@ -412,7 +414,7 @@ def rebuild_user_state(spark, data_dir, user_ids=None, as_of="2027-01-08 00:00:0
     wanted = users_.select("user_id").distinct() if user_ids is None else spark.createDataFrame(
         [(int(u),) for u in user_ids], "user_id bigint")
     valid = valid.join(wanted, "user_id", "left_semi")
-    events = enrichment.enrich_pings(valid, shops, users_).checkpoint()
+    events = enrichment.enrich_pings(valid, shops, users_).persist(StorageLevel.MEMORY_AND_DISK)
     sinks.write_events(spark, events, events_path or scratch_path(spark, "user_events"))
     return events.groupBy("user_id").agg(F.countDistinct("event_id").alias("events_reprocessed"))
 
