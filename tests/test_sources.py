@@ -3,15 +3,16 @@
 import datetime as dt
 import json
 import os
-import tempfile
 
+from pingwise.session import scratch_path
 from pingwise.operators import catalog
 from pingwise.schemas import SHOPS
 from pingwise.sources.sinks import upsert_shops
 
 
 def test_map_data_response_files(spark):
-    folder = tempfile.mkdtemp(prefix="osm-test-")
+    folder = scratch_path(spark, "osm-test")
+    os.makedirs(folder)
     # A made-up response in the map-data service's layout: a node, a way with a centre, a relation without one.
     response = {"elements": [
         {"type": "node", "id": 1, "lat": 45.1, "lon": 9.1, "tags": {"shop": "bar", "name": "Bar Uno"}},

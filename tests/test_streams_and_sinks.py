@@ -1,10 +1,10 @@
 """Streams equal their batch queries, also across a restart; sinks and refreshes are idempotent."""
 
 import os
-import tempfile
 
 from pyspark.sql import functions as F
 
+from pingwise.session import scratch_path
 from pingwise.operators import messages, rollups, users
 from pingwise.plans.enrichment import enrich_pings
 from pingwise.plans.summaries import refresh_periodic_summaries
@@ -40,7 +40,7 @@ def _run(q):
 
 def test_stream_rollups_equal_batch_after_restart(spark, sf001):
     events = read_table(spark, sf001, "user_events")
-    work = tempfile.mkdtemp(prefix="stream-test-")
+    work = scratch_path(spark, "stream-test")
     first, second = _split_source(events, "event_time", os.path.join(work, "landing"))
     source = os.path.join(work, "source")
     os.makedirs(source)
@@ -66,7 +66,7 @@ def test_stream_rollups_equal_batch_after_restart(spark, sf001):
 
 def test_stream_message_reuse_restates_out_of_order_rows(spark, sf001):
     req = read_table(spark, sf001, "message_requests")
-    work = tempfile.mkdtemp(prefix="reuse-test-")
+    work = scratch_path(spark, "reuse-test")
     first, second = _split_source(req, "request_id", os.path.join(work, "landing"))
     source = os.path.join(work, "source")
     os.makedirs(source)
@@ -85,7 +85,7 @@ def test_enrichment_stream_equals_batch_and_backfill_is_idempotent(spark, sf0001
     shops = read_table(spark, sf0001, "shops")
     app_users = read_table(spark, sf0001, "app_users", ["user_id"])
     batch = enrich_pings(parse_pings(feed), shops, app_users)
-    work = tempfile.mkdtemp(prefix="enrich-test-")
+    work = scratch_path(spark, "enrich-test")
     _run(streams.enrich_ping_stream(spark, (sf0001, "ping_feed.parquet"), lambda: shops, lambda: app_users, work))
     stored = sinks.read_events(spark, os.path.join(work, "user_events"))
     assert_same_rows(stored.collect(), batch.collect(), rel=1e-9)
@@ -100,7 +100,7 @@ def test_enrichment_stream_equals_batch_and_backfill_is_idempotent(spark, sf0001
 
 def test_refresh_twice_keeps_counts(spark, sf001):
     events = read_table(spark, sf001, "user_events")
-    out = tempfile.mkdtemp(prefix="summaries-test-")
+    out = scratch_path(spark, "summaries-test")
     first = {r.summary: r.row_count for r in refresh_periodic_summaries(spark, events, "2027-01-01", out).collect()}
     second = {r.summary: r.row_count for r in refresh_periodic_summaries(spark, events, "2027-01-01", out).collect()}
     assert first == second
