@@ -14,7 +14,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,44 +104,93 @@ def ttl_hours() -> F.Column:
 REUSE_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("segment_key", T.StringType()),
     T.StructField("status", T.StringType()), T.StructField("generated_at", T.TimestampType()),
-    T.StructField("ttl_hours", T.IntegerType())])
+    T.StructField("ttl_hours", T.IntegerType()), T.StructField("_chunk", T.LongType())])
+# Width of the time chunks a segment's requests are cut into, so one busy segment is folded in parallel.
+CHUNK_DAYS = 7
 
 
 def _fold_generations(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Walk requests sorted by (segment, time, id), carrying the live generation across batches."""
+    """Walk requests sorted by (segment, chunk, time, id), carrying the live generation across batches.
+
+    Each chunk starts from its ``_g_in``: the generation in force when it begins
+    (NULL for a fresh start).
+    """
     key, gen, ttl = None, None, None
     for pdf in batches:
         if pdf.empty:
             continue
         status, generated = [], []
-        for k, t, h in zip(pdf["segment_key"], pdf["request_time"], pdf["ttl_hours"]):
-            if k != key or t > gen + pd.Timedelta(hours=int(ttl)):
-                key, gen, ttl = k, t, h
+        for k, c, g_in, t, h in zip(pdf["segment_key"], pdf["_chunk"], pdf["_g_in"], pdf["request_time"],
+                                     pdf["ttl_hours"]):
+            if (k, c) != key:
+                key, gen = (k, c), (None if pd.isna(g_in) else g_in)
+            if gen is None or t > gen + pd.Timedelta(hours=int(h)):
+                gen = t
                 status.append("generated")
             else:
                 status.append("reused")
             generated.append(gen)
         yield pd.DataFrame({"request_id": pdf["request_id"], "segment_key": pdf["segment_key"],
-                            "status": status, "generated_at": generated, "ttl_hours": pdf["ttl_hours"]})
+                            "status": status, "generated_at": generated, "ttl_hours": pdf["ttl_hours"],
+                            "_chunk": pdf["_chunk"]})
+
+
+def _fold(rows: DataFrame, parts: int) -> DataFrame:
+    return (rows.repartition(parts, "segment_key", "_chunk")
+            .sortWithinPartitions("segment_key", "_chunk", "request_time", "request_id")
+            .mapInPandas(_fold_generations, REUSE_SCHEMA))
 
 
-def message_reuse(requests: DataFrame, with_ttl: bool = False) -> DataFrame:
+def message_reuse(requests: DataFrame, with_ttl: bool = False, chunk_days: int = CHUNK_DAYS) -> DataFrame:
     """Mark each request 'generated' or 'reused' within its segment, with the generation in force.
 
     A message generated at g lives until g + ttl; a later request at t reuses it
     when t <= g + ttl, and reuse never extends it. Each generation depends on the
-    previous one, so no window or session function expresses it: requests are
-    hash-partitioned by segment, sorted, and folded as a stream of Arrow batches
-    that carries only the current generation, so memory stays bounded however
-    many requests a segment has.
+    previous one, so no window or session function expresses it. Each segment's
+    requests are cut into time chunks that are folded in parallel (sorted Arrow
+    batches carrying only the current generation, so memory stays bounded) as if
+    each chunk started fresh. A small per-chunk table then gives every chunk the
+    generation in force at its start (the last generation of the chunk before);
+    chunks where that generation is still live at their first request are folded
+    again from it, and the check repeats until no chunk changes. A busy segment
+    therefore spreads over as many tasks as it has chunks.
     """
-    keyed = requests.select("request_id", "request_time", segment_key().alias("segment_key"),
-                            ttl_hours().cast("int").alias("ttl_hours"))
-    parts = requests.sparkSession.sparkContext.defaultParallelism
-    folded = (keyed.repartition(max(parts, 1), "segment_key")
-              .sortWithinPartitions("segment_key", "request_time", "request_id")
-              .mapInPandas(_fold_generations, REUSE_SCHEMA))
-    return folded if with_ttl else folded.drop("ttl_hours")
+    spark = requests.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, 1)
+    keyed = (requests.select("request_id", "request_time", segment_key().alias("segment_key"),
+                             ttl_hours().cast("int").alias("ttl_hours"))
+             .withColumn("_chunk", F.floor(F.unix_seconds("request_time") / (chunk_days * 86400)).cast("long"))
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    firsts = keyed.groupBy("segment_key", "_chunk").agg(F.min("request_time").alias("_first"),
+                                                        F.first("ttl_hours").alias("_ttl"))
+    marked = _fold(keyed.withColumn("_g_in", F.lit(None).cast("timestamp")), parts).persist(StorageLevel.MEMORY_AND_DISK)
+    used = firsts.select("segment_key", "_chunk", F.lit(None).cast("timestamp").alias("_used"))
+    firsts = firsts.persist(StorageLevel.MEMORY_AND_DISK)
+    rounds = 0
+    while True:
+        outs = marked.groupBy("segment_key", "_chunk").agg(F.max("generated_at").alias("_out"))
+        by_chunk = Window.partitionBy("segment_key").orderBy("_chunk")
+        state = (firsts.join(outs, ["segment_key", "_chunk"]).join(used, ["segment_key", "_chunk"])
+                 .withColumn("_prev", F.lag("_out").over(by_chunk)))
+        # The incoming generation matters only while it is still live at the chunk's first request.
+        live = F.col("_prev") + F.make_dt_interval(hours=F.col("_ttl")) >= F.col("_first")
+        state = state.withColumn("_need", F.when(live, F.col("_prev")))
+        dirty = (state.filter(~F.col("_need").eqNullSafe(F.col("_used")))
+                 .select("segment_key", "_chunk", F.col("_need").alias("_g_in"))
+                 .persist(StorageLevel.MEMORY_AND_DISK))
+        if dirty.isEmpty():
+            break
+        rounds += 1
+        refold = _fold(keyed.join(dirty, ["segment_key", "_chunk"]), parts)
+        marked = (marked.join(dirty.select("segment_key", "_chunk"), ["segment_key", "_chunk"], "left_anti")
+                  .unionByName(refold))
+        used = (used.join(dirty.select("segment_key", "_chunk"), ["segment_key", "_chunk"], "left_anti")
+                .unionByName(dirty.withColumnRenamed("_g_in", "_used")))
+        # Each round's tables refer to the previous round's; checkpoints keep the plans flat.
+        marked = marked.checkpoint()
+        used = used.checkpoint()
+    cols = ["request_id", "segment_key", "status", "generated_at"] + (["ttl_hours"] if with_ttl else [])
+    return marked.select(*cols)
 
 
 def message_reuse_stats(marked: DataFrame, as_of) -> DataFrame:

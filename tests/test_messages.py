@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from pingwise.operators import messages
@@ -52,15 +53,26 @@ def _fold(pdf):
     return out
 
 
-def test_reuse_matches_a_sequential_fold(spark, sf001):
+@pytest.mark.parametrize("chunk_days", [7, 1])
+def test_reuse_matches_a_sequential_fold(spark, sf001, chunk_days):
+    # One-day chunks put many chunk borders inside live messages, so the carry correction is exercised.
     req = read_table(spark, sf001, "message_requests")
     pdf = req.select("request_id", "request_time", messages.segment_key().alias("segment_key"),
                      messages.ttl_hours().alias("ttl")).toPandas()
     want = _fold(pdf)
-    got = {r.request_id: (r.status, pd.Timestamp(r.generated_at)) for r in messages.message_reuse(req).collect()}
+    marked = messages.message_reuse(req, chunk_days=chunk_days)
+    got = {r.request_id: (r.status, pd.Timestamp(r.generated_at)) for r in marked.collect()}
     assert got == want
 
 
+def test_reuse_carries_a_live_message_across_chunks(spark):
+    # Requests every 20 hours: with one-day chunks each chunk would start fresh without the carry.
+    rows = [(i + 1, 20 * i, 1, 1, 30, "x", "a", "Shop", "elettronica") for i in range(8)]
+    got = messages.message_reuse(_requests(spark, rows), chunk_days=1).orderBy("request_id").collect()
+    assert [r.status for r in got] == ["generated", "reused", "generated", "reused", "generated", "reused",
+                                       "generated", "reused"]
+
+
 def test_sticky_first_request_and_null_shop(spark):
     rows = [(1, 0, 1, 5, 30, "x", "a", "S", "bar"), (2, 1, 1, 5, 30, "x", "a", "S", "bar"),
             (3, 2, 1, None, 30, "x", "a", "S", "bar"), (4, 3, 1, None, 30, "x", "a", "S", "bar"),
