@@ -53,7 +53,7 @@ def sequential_outcomes(feed, shops):
     return out, current
 
 
-def test_merge_matches_sequential_reference(spark, sf001):
+def test_merge_matches_sequential_merge(spark, sf001):
     elements = read_table(spark, sf001, "osm_elements")
     shops = read_table(spark, sf001, "shops")
     result = run_catalog_etl(spark, elements, shops)
