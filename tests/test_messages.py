@@ -136,3 +136,16 @@ def test_stored_texts_are_not_generated_again(spark):
              messages.message_service(req, generator, store=lambda df: df.checkpoint(), stored=kept).collect()}
     assert again == {1: "nuovo testo", 2: "nuovo testo"}
     assert calls.value == 3
+
+
+def test_prompts_carry_every_field_verbatim(spark, sf001):
+    prompts = messages.build_prompts(read_table(spark, sf001, "message_requests")).collect()
+    seen = {}
+    for p in prompts:
+        for value in (p.profession, p.interests, p.poi_name, p.category, p.description):
+            assert (value or "") in p.prompt
+        if p.age is not None:
+            assert str(p.age) in p.prompt
+        assert "30" in p.prompt and "italiano" in p.prompt
+        key = (p.age, p.profession, p.interests, p.poi_name, p.category, p.description)
+        assert seen.setdefault(key, p.prompt) == p.prompt
