@@ -27,7 +27,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Replace exactly the partitions present in ``df``; other partitions stay."""
+    """Replace exactly the partitions present in ``df``; other partitions and files stay."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
@@ -44,7 +44,7 @@ def replace_by_key(spark: SparkSession, rows: DataFrame, path: str, key, partiti
     if not whole_groups:
         rows = rows.dropDuplicates(keys)
     if not table_exists(spark, path):
-        rows.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        rows.write.mode("append").partitionBy(partition_col).parquet(path)
         return
     touched = rows.select(partition_col).distinct()
     existing = spark.read.parquet(path).join(F.broadcast(touched), partition_col, "left_semi")
