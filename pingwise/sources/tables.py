@@ -22,12 +22,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
     one file) is spread round-robin so that all cores work; large tables are
     left as scanned.
     """
+    ensure_utc(spark)
     df = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
     if columns:
         df = df.select(*columns)
     return spread_small(df) if spread else df
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Evaluate times in UTC: stored times are UTC, and hour, day and month buckets depend on the session zone."""
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def spread_small(df: DataFrame) -> DataFrame:
     """Spread a DataFrame over all cores when it arrives in fewer partitions than cores.
 
