@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from pingwise.functions.geo import WGS84_MIN_RADIUS, short_line_m, unit_vector, wkt_point
 from pingwise.functions.time import ts
+from pingwise.operators.dashboards import global_row_number
 
 MATCH_RADIUS_M = 100.0  # short-line distances are exact to well below a millimetre at this range
 TIE_M = 0.001
@@ -203,11 +204,9 @@ def outcome_counts(classified: DataFrame) -> DataFrame:
 
 def assign_new_ids(classified: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Ids for the shops created by 'new' rows: above every id in the catalogue, in feed order."""
-    top = catalogue.agg(F.coalesce(F.max("shop_id"), F.lit(0)).alias("_top")).withColumn("_one", F.lit(1))
+    top = catalogue.agg(F.coalesce(F.max("shop_id"), F.lit(0))).scalar()
     news = classified.filter(F.col("outcome") == "new").select("_rid", "_ord")
-    w = Window.orderBy("_ord")
-    return (news.withColumn("_one", F.lit(1)).join(F.broadcast(top), "_one")
-            .select("_rid", (F.col("_top") + F.row_number().over(w)).alias("_new_id")))
+    return global_row_number(news, ["_ord"], "_n").select("_rid", (top + F.col("_n")).alias("_new_id"))
 
 
 def change_entries_with_ids(classified: DataFrame) -> DataFrame:

@@ -47,9 +47,8 @@ def global_row_number(df: DataFrame, order: list, name: str = "rank") -> DataFra
 
 
 def with_total(df: DataFrame, name: str) -> DataFrame:
-    """Add the row count of ``df`` to every row, via a one-row aggregate broadcast back."""
-    total = df.agg(F.count(F.lit(1)).alias(name)).withColumn("_one", F.lit(1))
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
+    """Add the row count of ``df`` to every row (a scalar subquery evaluated once)."""
+    return df.withColumn(name, df.agg(F.count(F.lit(1))).scalar())
 
 
 def aggregate_by_dimensions(events: DataFrame, as_of, dimensions=("poi_name",), metric: str = "count",

@@ -203,17 +203,15 @@ def message_reuse_stats(marked: DataFrame, as_of) -> DataFrame:
               .groupBy("segment_key")
               .agg(F.max(F.struct("generated_at", "ttl_hours")).alias("_g"))
               .select((F.col("_g.generated_at") + F.make_dt_interval(hours=F.col("_g.ttl_hours"))).alias("_expiry")))
-    counts = marked.agg(F.count_if(F.col("status") == "reused").alias("hits"),
-                        F.count_if(F.col("status") == "generated").alias("misses"),
-                        F.count(F.lit(1)).alias("total"))
-    keys = latest.agg(F.count_if(F.col("_expiry") >= at).alias("active_keys"),
-                      F.count_if(F.col("_expiry") < at).alias("expired_keys"))
-    one = F.lit(1)
-    return (counts.withColumn("_one", one).join(keys.withColumn("_one", one), "_one")
-            .select("hits", "misses", "total",
-                    F.coalesce(F.try_divide(F.col("hits"), F.nullif(F.col("total"), F.lit(0))), F.lit(0.0))
-                    .cast("double").alias("hit_rate"),
-                    "active_keys", "expired_keys"))
+    keys = latest.agg(F.count_if(F.col("_expiry") >= at), F.count_if(F.col("_expiry") < at))
+    return marked.agg(F.count_if(F.col("status") == "reused").alias("hits"),
+                      F.count_if(F.col("status") == "generated").alias("misses"),
+                      F.count(F.lit(1)).alias("total")).select(
+        "hits", "misses", "total",
+        F.coalesce(F.try_divide(F.col("hits"), F.nullif(F.col("total"), F.lit(0))), F.lit(0.0))
+        .cast("double").alias("hit_rate"),
+        keys.select(keys.columns[0]).scalar().alias("active_keys"),
+        keys.select(keys.columns[1]).scalar().alias("expired_keys"))
 
 
 def generate_messages(prompts: DataFrame, generator: Callable[[str], str] | None = None,

@@ -87,8 +87,7 @@ def etl_run_decision(change_log: DataFrame, holidays: DataFrame, today, last_suc
         elapsed_days = F.floor((F.unix_seconds(midnight) - F.unix_seconds(F.lit(last_success).cast("timestamp"))) / 86400)
         weekly = elapsed_days >= 7
         first = F.lit(False)
-    one = F.lit(1)
-    joined = period.withColumn("_one", one).join(anomaly.withColumn("_one", one), "_one")
+    joined = period.select("period", anomaly.scalar().alias("anomaly"))
     reason = (F.when(first, "first_run").when(F.col("period").isNotNull(), "calendar").when(weekly, "weekly")
               .when(F.coalesce(F.col("anomaly"), F.lit(False)), "anomaly"))
     return joined.select(reason.isNotNull().alias("run"), reason.alias("reason"))
