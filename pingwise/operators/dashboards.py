@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingwise.functions.time import minus, ts
+from pingwise.operators.sequences import with_running_totals
 
 DIMENSIONS = ("user_id", "poi_name")
 AGG_METRICS = ("count", "unique_users", "avg_distance")
@@ -31,19 +32,11 @@ def ranked(df: DataFrame, order: list, k: int | None = None, name: str = "rank")
 def global_row_number(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
     """Number all rows from 1 in ``order`` without gathering them into one task.
 
-    The rows are range-partitioned and sorted; each partition's size gives the
-    offset of its first row (a table with one row per partition), and a row's
-    number is that offset plus its position inside the partition. ``order`` must
-    be a total order so that a recomputed sort gives the same numbers.
+    See :func:`pingwise.operators.sequences.with_running_totals`: a row's number is one
+    more than the count of rows before it. ``order`` must be a total order.
     """
-    sorted_rows = (df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
-                   .withColumn("_mid", F.monotonically_increasing_id()))
-    sizes = sorted_rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pid", "_m0", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return (sorted_rows.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_m0") + 1).cast("long"))
-            .drop("_pid", "_mid", "_m0", "_off"))
+    counted = with_running_totals(df, order, {"_before": F.lit(1)})
+    return counted.withColumn(name, (F.col("_before") + 1).cast("long")).drop("_before")
 
 
 def with_total(df: DataFrame, name: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -50,8 +50,6 @@ def shared_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if path:
-        if path.startswith("file:"):
-            path = path[len("file:"):]
         spark.sparkContext.setCheckpointDir(path)
         return path.rstrip("/")
     master = spark.sparkContext.master
@@ -66,3 +64,14 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one intermediate table."""
     return os.path.join(shared_dir(spark), "work", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def store_rows(df: DataFrame, name: str) -> DataFrame:
+    """Write a step's rows to the shared folder and read them back.
+
+    Later steps all see the same rows, and a lost executor costs no recomputation
+    of the steps before.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
