@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingwise.llm import byte_bpe, language_id, packing, sharding, vector_search
+from pingwise.llm import byte_bpe, language_id, packing, quality, sharding, vector_search
 from pingwise.sources.tables import table_path
 
 
@@ -51,3 +51,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best inner products, over all vectors, of each vector whose id is divisible by 100."""
     vectors = vector_search.quantize(spark.read.parquet(table_path(data_dir, "embeddings")), "vec_id", "embedding")
     return vector_search.exact_top_k(vectors.filter(F.col("id") % 100 == 0), vectors)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document and decide whether its quality is normal for its language and source."""
+    docs = _documents(spark, data_dir, "doc_id", "text", "lang", "source")
+    return quality.judge(quality.measure(docs)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "n_letters", "n_capitals", "n_marks")
