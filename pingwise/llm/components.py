@@ -1,0 +1,31 @@
+"""Connected components of a large graph, by joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pingwise.session import store_rows
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, root`` for every node of ``links`` (columns ``a`` and ``b``) but the roots; a root is its component's smallest node.
+
+    Each round hangs the larger neighbours of every node on its smallest neighbour, then
+    every node's smaller neighbours on the smallest of them, until only stars are left. The number of
+    rounds grows with the logarithm of a component's size. Rounds are stored tables, and no node's
+    neighbours are ever gathered in one row.
+    """
+    edges = links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    before = None
+    while True:
+        both = edges.union(edges.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        hung = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = hung.groupBy("a").agg(F.min("b").alias("m"))
+        lower = hung.join(least, "a").filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = store_rows(lower.union(least).distinct(), "stars")
+        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        before = now

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingwise.llm import byte_bpe, language_id, packing, quality, sharding, vector_search
+from pingwise.llm import byte_bpe, language_id, packing, quality, sharding, simhash_dedup, vector_search
 from pingwise.sources.tables import table_path
 
 
@@ -59,3 +59,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge(quality.measure(docs)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "n_letters", "n_capitals", "n_marks")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose 4-word SimHash fingerprints differ in at most 4 bits, directly or in a chain."""
+    found = simhash_dedup.near_duplicates(_documents(spark, data_dir, "doc_id", "text"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
