@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingwise.llm import byte_bpe, language_id, packing, quality, sharding, simhash_dedup, vector_search
+from pingwise.llm import byte_bpe, language_id, packing, quality, secrets, sharding, simhash_dedup, vector_search
 from pingwise.sources.tables import table_path
 
 
@@ -65,3 +65,19 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose 4-word SimHash fingerprints differ in at most 4 bits, directly or in a chain."""
     found = simhash_dedup.near_duplicates(_documents(spark, data_dir, "doc_id", "text"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find credentials in every whole text: by fixed patterns, and by formats inferred from what those find."""
+    docs = _documents(spark, data_dir, "doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.label_examples(docs))
+    names = F.array(*map(F.lit, secrets.KINDS))
+
+    def joined(spans: str):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+    def counted(kind: int):
+        return F.size(F.filter("pattern_spans", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = {f"n_{name}": counted(k) for k, name in enumerate(secrets.KINDS)}
+    return found.select("doc_id", *(c.alias(n) for n, c in counts.items()), F.sha2(joined("pattern_spans"), 256).alias("base_sha256"), joined("spans").alias("spans"))
