@@ -200,9 +200,10 @@ class WordwiseEncoder:
             words = [blank_separated(t) for t in block]
             firsts = self.encode_words([w[0] for w in words])
             rest = [w[1:] for w in words]
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            new = sorted(set().union(*rest).difference(self.known))
+            met = set().union(*rest)
+            if len(self.known) >= REMEMBERED:  # common words are in this block too, and stay
+                self.known = {w: self.known[w] for w in met & self.known.keys()}
+            new = sorted(met.difference(self.known))
             made = dict(zip(new, self.encode_words([" " + w for w in new])))
             if sum(map(len, new)) <= BLOCK_CHARS:
                 self.known.update(made)
@@ -224,7 +225,7 @@ class Codec:
         table, ranks, out = PrefixTable(self.vocabulary), self.vocabulary.ranks, []
         for word in words:
             ids: list[int] = []
-            for piece in split_pattern().findall(word):
+            for piece in [word] if word[1:].isalpha() and word[0] == " " else split_pattern().findall(word):
                 data = piece.encode("utf-8", "replace")
                 token = ranks.get(data)
                 if token is None:
@@ -258,12 +259,16 @@ def read_ranks(folder: str | None = None) -> str:
         return f.read()
 
 
-def encode_texts(docs: DataFrame, ranks: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """Add a binary column of each text's token ids, little-endian unsigned 32-bit; a null text has none."""
+def encode_texts(docs: DataFrame, ranks: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
+    """Add a binary column of each text's token ids, little-endian unsigned 32-bit; a null text has none.
+
+    With ``decoded``, a column of that name holds the bytes that the ids decode to.
+    """
     def make(texts):
         codec = _codec(ranks)
-        return [codec.encode(texts)]
-    return add_columns(docs, text, f"`{ids}` binary", make)
+        coded = codec.encode(texts)
+        return [coded, [codec.decode(i) for i in coded]] if decoded else [coded]
+    return add_columns(docs, text, f"`{ids}` binary" + f", `{decoded}` binary" * bool(decoded), make)
 
 
 def decode_ids(docs: DataFrame, ranks: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:

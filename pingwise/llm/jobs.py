@@ -26,7 +26,7 @@ def byte_balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 16)
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every text to token ids and decode them again; both sides as counts and digests."""
     ranks = byte_bpe.read_ranks(tokenizer_dir)
-    coded = byte_bpe.decode_ids(byte_bpe.encode_texts(_documents(spark, data_dir, "doc_id", "text"), ranks), ranks)
+    coded = byte_bpe.encode_texts(_documents(spark, data_dir, "doc_id", "text"), ranks, decoded="decoded")
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -34,11 +34,11 @@ def test_appends_and_edits_equal_a_fresh_table():
 
 
 def test_tables_with_odd_rows_survive_the_round_trip(odd_docs, no_docs):
-    coded = byte_bpe.decode_ids(byte_bpe.encode_texts(odd_docs, RANKS), RANKS)
+    coded = byte_bpe.decode_ids(byte_bpe.encode_texts(odd_docs, RANKS, decoded="at_once"), RANKS)
     assert coded.columns.count("ids") == 1
     rows = coded.collect()
     assert len(rows) == odd_docs.count()
     for r in rows:
-        assert bytes(r["decoded"]).decode() == (r["text"] or "")
+        assert bytes(r["decoded"]).decode() == bytes(r["at_once"]).decode() == (r["text"] or "")
         assert np.frombuffer(r["ids"], "<u4").tolist() == LIBRARY.encode_ordinary(r["text"] or "")
     assert byte_bpe.encode_texts(no_docs, RANKS).count() == 0
