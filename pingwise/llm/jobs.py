@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingwise.llm import byte_bpe, language_id, packing, quality, secrets, sharding, simhash_dedup, vector_search
+from pingwise.llm import byte_bpe, language_id, packing, quality, secrets, sharding, simhash_dedup, suffix_dedup, vector_search
 from pingwise.sources.tables import table_path
 
 
@@ -81,3 +81,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     counts = {f"n_{name}": counted(k) for k, name in enumerate(secrets.KINDS)}
     return found.select("doc_id", *(c.alias(n) for n, c in counts.items()), F.sha2(joined("pattern_spans"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every byte that a passage of 400 bytes covers which also starts elsewhere; sizes and a digest of the rest."""
+    docs = _documents(spark, data_dir, "doc_id", "text")
+    rest = suffix_dedup.remove_repeats(docs).select("key", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return docs.select("doc_id", suffix_dedup.text_key().alias("key")).join(rest, "key").drop("key")
