@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingwise.llm import byte_bpe, language_id, packing, quality, secrets, sharding, simhash_dedup, suffix_dedup, vector_search
+from pingwise.llm import (
+    byte_bpe, language_id, lm_scoring, packing, quality, secrets, sharding, simhash_dedup, suffix_dedup, vector_search,
+)
 from pingwise.sources.tables import table_path
 
 
@@ -88,3 +90,10 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir, "doc_id", "text")
     rest = suffix_dedup.remove_repeats(docs).select("key", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
     return docs.select("doc_id", suffix_dedup.text_key().alias("key")).join(rest, "key").drop("key")
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by how well a network trained on the corpus predicts each word from its neighbours."""
+    docs = _documents(spark, data_dir, "doc_id", "text")
+    words = lm_scoring.count_words(docs)
+    return lm_scoring.score_documents(docs, words, lm_scoring.train_network(docs, words)).drop("text")
