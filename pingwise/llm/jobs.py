@@ -88,8 +88,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every byte that a passage of 400 bytes covers which also starts elsewhere; sizes and a digest of the rest."""
     docs = _documents(spark, data_dir, "doc_id", "text")
-    rest = suffix_dedup.remove_repeats(docs).select("key", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
-    return docs.select("doc_id", suffix_dedup.text_key().alias("key")).join(rest, "key").drop("key")
+    return suffix_dedup.remove_repeats(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pingwise.llm.batches import without
 from pingwise.session import store_rows
 
 #: Bytes of one suffix array, unless a single hash has more.
@@ -136,30 +137,30 @@ class _Pieces:
     """Pieces by content: equal ones are held once, with every place where they begin."""
 
     def __init__(self):
-        self.places: dict[tuple[int, bytes], list] = {}
+        self.places: dict[tuple[int, bytes], dict] = {}
         self.again: set = set()
 
     def add(self, hash_: int, piece: bytes, key, start: int, again: bool) -> None:
-        places = self.places.setdefault((hash_, piece), [])
-        places.append((key, start))
-        if again or len(places) > 1:
+        places = self.places.setdefault((hash_, piece), {})
+        if again or places:  # also where a copy of the same text comes again
             self.again.add((hash_, piece))
+        places[key, start] = None
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """``key, spans``: the byte ranges of each text that repeated windows of ``length`` bytes cover, unmerged.
 
-    ``texts`` has the columns ``key`` (a value per text), ``text`` and ``copies``.
+    ``texts`` has the columns ``key`` (a value per text) and ``text``, a row per document.
     """
     def mark(batches):
         for batch in batches:
             keys, hashes, counts = [], [], []
-            for key, text, copies in zip(*(c.to_pylist() for c in batch.columns)):
+            for key, text in zip(*(c.to_pylist() for c in batch.columns)):
                 h, _, _, places = runs_of_windows(np.frombuffer(text.encode(), np.uint8), length)
                 h, places = h[places > 0].view(np.int64), places[places > 0]
                 keys += [key] * len(h)
                 hashes.append(h)
-                counts.append(places * copies)
+                counts.append(places)
             yield pa.RecordBatch.from_pydict({"key": pa.array(keys, pa.binary()), "hash": np.concatenate([np.empty(0, np.int64), *hashes]),
                                               "n": np.concatenate([np.empty(0, np.int64), *counts])})
 
@@ -180,12 +181,12 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                      ("again", pa.bool_())])).to_batches(max_chunksize=10_000)
 
         for batch in batches:
-            for key, text, copies, wanted in zip(*(c.to_pylist() for c in batch.columns)):
+            for key, text, wanted in zip(*(c.to_pylist() for c in batch.columns)):
                 data = text.encode()
                 h, start, stop, _ = runs_of_windows(np.frombuffer(data, np.uint8), length)
                 h = h.view(np.int64)
                 for i in np.flatnonzero(np.isin(h, wanted)).tolist():
-                    held.add(int(h[i]), data[start[i]:stop[i] + length - 1], key, int(start[i]), copies > 1)
+                    held.add(int(h[i]), data[start[i]:stop[i] + length - 1], key, int(start[i]), False)
                     size += int(stop[i] - start[i]) + length
             if size > 64 * BLOCK_BYTES:
                 yield from out()
@@ -223,27 +224,29 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         yield from out()
 
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    marks = store_rows(texts.select("key", "text", "copies").mapInArrow(mark, "key binary, hash long, n long"), "marks")
+    marks = store_rows(texts.select("key", "text").mapInArrow(mark, "key binary, hash long, n long"), "marks")
     often = marks.groupBy("hash").agg(F.sum("n").alias("n")).filter("n > 1").select("hash")
-    wanted = marks.join(often, "hash").groupBy("key").agg(F.collect_list("hash").alias("wanted"))  # at most a text's own runs
-    cuts = store_rows(texts.join(wanted, "key").select("key", "text", "copies", "wanted").mapInArrow(
+    wanted = marks.join(often, "hash").groupBy("key").agg(F.collect_set("hash").alias("wanted"))  # at most a text's own runs
+    cuts = store_rows(texts.join(wanted, "key").select("key", "text", "wanted").mapInArrow(
         cut, "hash long, piece binary, key binary, start long, windows long, again boolean"), "pieces")
     known = cuts.filter("piece is null").select("key", F.col("start").alias("first"), (F.col("start") + F.col("windows") - 1 + length).alias("last"))
     found = (cuts.filter("piece is not null").select("hash", "piece", "key", "start", "again").repartition(parts, "hash")
              .mapInArrow(compare, "key binary, first long, last long"))
-    return known.union(found).groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    return known.union(found).groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))  # at most a text's own
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400) -> DataFrame:
-    """``key, kept, n_bytes, n_removed, n_spans``: one row per distinct text, with the bytes that remain.
+    """The other columns of ``docs`` with ``kept`` (the bytes that remain), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     A byte goes if any string of ``length`` bytes over it also starts elsewhere in the corpus, in the same text or another;
-    no copy is spared. A null text counts as empty. :func:`text_key` gives the key of a document.
-    A cut can fall inside a character.
+    no copy is spared. A null text counts as empty. A cut can fall inside a character. Existing columns of the
+    new names are replaced.
     """
-    t = F.coalesce(F.col(text), F.lit(""))
-    texts = store_rows(docs.select(text_key(text).alias("key"), t.alias("text")).groupBy("key")
-                       .agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies")), "texts")
+    new = "kept binary, n_bytes long, n_removed long, n_spans long"
+    others = without(docs, [text, "kept", "n_bytes", "n_removed", "n_spans"]).columns
+    texts = docs.select(text_key(text).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"),
+                        F.struct(*(docs[f"`{c}`"] for c in others)).alias("others"))
+    schema = T.StructType([texts.schema["others"], *T.StructType.fromDDL(new).fields])
 
     def clean(batches):
         for batch in batches:
@@ -261,10 +264,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 400) -> Da
                 out.append((kept, len(data), len(data) - len(kept), runs))
             columns = [pa.array(c, k) for c, k in zip(zip(*out), (pa.binary(), pa.int64(), pa.int64(), pa.int64()))]
             if out:
-                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["key", "kept", "n_bytes", "n_removed", "n_spans"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=schema.names)
 
-    spanned = texts.join(repeated_spans(texts, length), "key", "left").select("key", "text", "spans")
-    return spanned.mapInArrow(clean, T.StructType.fromDDL("key binary, kept binary, n_bytes long, n_removed long, n_spans long"))
+    spanned = texts.join(repeated_spans(texts, length), "key", "left").select("others", "text", "spans")
+    return spanned.mapInArrow(clean, schema).select("others.*", *schema.names[1:])
 
 
 def text_key(text: str = "text"):

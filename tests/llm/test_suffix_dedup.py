@@ -42,8 +42,7 @@ def test_equals_brute_force(spark):
     texts = [text(draw.randint(0, 90)) + draw.choice(shared)[draw.randint(0, 20):] + text(draw.randint(0, 90)) for _ in range(150)]
     texts += [None, "", "x" * 700, "xyz" * 90, "pq" * 20, texts[0], texts[0], shared[4], shared[4][:-1] + "!"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    rest = s.remove_repeats(docs, length=40)
-    got = docs.select("doc_id", s.text_key().alias("key")).join(rest, "key").orderBy("doc_id").select(
+    got = s.remove_repeats(docs, length=40).orderBy("doc_id").select(
         "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256)).collect()
     assert [tuple(r) for r in got] == brute(texts, 40)
 
@@ -52,5 +51,5 @@ def test_stored_and_odd_documents(spark, sf0001, odd_docs, no_docs):
     docs = jobs._documents(spark, sf0001, "doc_id", "text").orderBy("doc_id").collect()
     got = jobs.without_repeated_passages(spark, sf0001).orderBy("doc_id").collect()
     assert [tuple(r)[1:] for r in got] == brute([d["text"] for d in docs], 400)
-    assert s.remove_repeats(odd_docs).count() == odd_docs.select(F.coalesce("text", F.lit(""))).distinct().count()
+    assert s.remove_repeats(odd_docs).count() == odd_docs.count()
     assert s.remove_repeats(no_docs).count() == 0
