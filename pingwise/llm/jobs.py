@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pingwise.llm import (
     byte_bpe, language_id, lm_scoring, packing, quality, secrets, sharding, simhash_dedup, suffix_dedup, vector_search,
 )
+from pingwise.session import store_rows
 from pingwise.sources.tables import table_path
 
 
@@ -95,5 +96,5 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by how well a network trained on the corpus predicts each word from its neighbours."""
     docs = _documents(spark, data_dir, "doc_id", "text")
-    words = lm_scoring.count_words(docs)
-    return lm_scoring.score_documents(docs, words, lm_scoring.train_network(docs, words)).drop("text")
+    classed = store_rows(lm_scoring.classify_words(docs, lm_scoring.count_words(docs)), "word_classes")
+    return lm_scoring.score_documents(classed, lm_scoring.train_network(classed))

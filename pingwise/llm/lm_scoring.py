@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingwise.llm.batches import add_columns
+from pingwise.llm.batches import add_columns, without
 
 #: Most frequent words with a class of their own; other words share classes by their ending.
 WORDS, ENDINGS = 448, 64
@@ -30,7 +30,11 @@ _SHAPES = {"embed": (CLASSES + 1, _INNER), "inner": (2 * SIDE * _INNER, _HIDDEN)
 TRAIN_STEP = 16
 ROUNDS = 2
 _BATCH, _RATE = 512, 0.05
-_SCORED = 8192
+#: Words scored at a time, so that their probabilities stay in the processor's cache.
+_SCORED = 1024
+#: Unknown words whose class a task remembers.
+_REMEMBERED = 200_000
+_NEAR = [k for k in range(-SIDE, SIDE + 1) if k]
 _word = re.compile(r"\w+|[^\w\s]+")
 
 
@@ -61,17 +65,29 @@ class Classes(dict):
         super().__init__((w, i) for i, w in enumerate(words))
 
     def __missing__(self, word: str) -> int:
-        return WORDS + zlib.crc32(word[-2:].encode("utf-8", "replace")) % ENDINGS
+        found = WORDS + zlib.crc32(word[-2:].encode("utf-8", "replace")) % ENDINGS
+        if len(self) < _REMEMBERED:
+            self[word] = found
+        return found
 
-    def rows(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' classes in one array with gaps between texts, and each text's first position."""
-        gap = [CLASSES] * SIDE
-        ids, starts = list(gap), []
-        for t in texts:
-            starts.append(len(ids))
-            ids += map(self.__getitem__, _word.findall((t or "").lower()))
-            ids += gap
-        return np.array(ids, np.int32), np.array(starts, np.int64)
+
+def classify_words(docs: DataFrame, words: list[str], text: str = "text") -> DataFrame:
+    """``docs`` with ``word_classes``, 16 bits for each word, in place of the text. A null text has no words."""
+    classes = Classes(words)
+
+    def make(texts):
+        return [[np.fromiter(map(classes.__getitem__, _word.findall((t or "").lower())), np.uint16).tobytes() for t in texts]]
+
+    if text != "word_classes":
+        docs = without(docs, ["word_classes"]).withColumnRenamed(text, "word_classes")
+    return add_columns(docs, "word_classes", "word_classes binary", make)
+
+
+def _line_up(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All texts' classes in one array with gaps between texts; each text's first position and size."""
+    gap = np.full(SIDE, CLASSES, np.uint16).tobytes()
+    sizes = np.array([len(t) // 2 for t in texts], np.int64)
+    return np.frombuffer(gap + gap.join(texts) + gap, np.uint16), SIDE + np.cumsum(sizes + SIDE) - sizes - SIDE, sizes
 
 
 class WindowNetwork:
@@ -88,26 +104,28 @@ class WindowNetwork:
             at += int(np.prod(shape))
         self.squares = np.full(len(self.weights), 1e-6, np.float32)
 
-    def _forward(self, ids: np.ndarray, at: np.ndarray):
-        p, near = self.parts, [k for k in range(-SIDE, SIDE + 1) if k]
-        around = ids[at[:, None] + near]
-        x = p["embed"][around].reshape(len(at), -1)
-        h = np.tanh(x @ p["inner"] + p["inner_bias"])
-        z = h @ p["outer"] + p["outer_bias"]
-        z -= z.max(axis=1, keepdims=True)
-        return around, x, h, z
-
     def log_probabilities(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Of the word at each position, given its neighbours."""
-        z = self._forward(ids, at)[3]
-        own = z[np.arange(len(at)), ids[at]]
-        return own - np.log(np.exp(z, out=z).sum(axis=1))
+        p, logs = self.parts, np.empty(len(at), np.float32)
+        adds = [p["embed"] @ part for part in np.split(p["inner"], 2 * SIDE)]  # what a class adds to the inner layer from each place
+        for k in range(0, len(at), _SCORED):
+            here = at[k:k + _SCORED]
+            h = np.tanh(sum((add[ids[here + step]] for add, step in zip(adds, _NEAR)), p["inner_bias"]))
+            z = h @ p["outer"]
+            z += p["outer_bias"]
+            z -= z.max(axis=1, keepdims=True)
+            own = z[np.arange(len(here)), ids[here]]
+            logs[k:k + _SCORED] = own - np.log(np.exp(z, out=z).sum(axis=1))
+        return logs
 
     def train(self, ids: np.ndarray, at: np.ndarray) -> None:
         """One step downhill, each weight by its own pace."""
         p = self.parts
-        around, x, h, z = self._forward(ids, at)
-        z = np.exp(z)
+        around = ids[at[:, None] + _NEAR]
+        x = p["embed"][around].reshape(len(at), -1)
+        h = np.tanh(x @ p["inner"] + p["inner_bias"])
+        z = h @ p["outer"] + p["outer_bias"]
+        z = np.exp(z - z.max(axis=1, keepdims=True))
         z /= z.sum(axis=1, keepdims=True)
         z[np.arange(len(at)), ids[at]] -= 1
         z /= len(at)
@@ -119,14 +137,14 @@ class WindowNetwork:
         self.weights -= _RATE * slope / np.sqrt(self.squares)
 
 
-def train_network(docs: DataFrame, words: list[str], text: str = "text") -> np.ndarray:
-    """Weights trained on every document. The driver sees only the average, whose size is fixed."""
+def train_network(classed: DataFrame) -> np.ndarray:
+    """Weights trained on every document of ``classify_words``. The driver sees only the average, whose size is fixed."""
     weights = WindowNetwork().weights
     for round_ in range(ROUNDS):
         def run(batches, start=weights, shift=round_):
-            network, classes, seen = WindowNetwork(start), Classes(words), 0
+            network, seen = WindowNetwork(start), 0
             for batch in batches:
-                ids, _ = classes.rows(batch.column(0).to_pylist())
+                ids, _, _ = _line_up(batch.column(0).to_pylist())
                 at = np.flatnonzero(ids != CLASSES)[shift::TRAIN_STEP]
                 at = np.random.default_rng(2).permutation(at)
                 for k in range(0, len(at), _BATCH):
@@ -135,22 +153,22 @@ def train_network(docs: DataFrame, words: list[str], text: str = "text") -> np.n
             if seen:
                 yield pa.RecordBatch.from_pydict({"i": np.arange(len(start)), "w": network.weights * np.float64(seen), "n": np.full(len(start), seen)})
 
-        sums = docs.select(text).mapInArrow(run, "i long, w double, n long").groupBy("i").agg((F.sum("w") / F.sum("n")).alias("w"))
+        sums = classed.select("word_classes").mapInArrow(run, "i long, w double, n long").groupBy("i").agg((F.sum("w") / F.sum("n")).alias("w"))
         rows = sums.toPandas()
         if len(rows):
             weights = rows.sort_values("i")["w"].to_numpy(np.float32)
     return weights
 
 
-def score_documents(docs: DataFrame, words: list[str], weights: np.ndarray, text: str = "text") -> DataFrame:
-    """Add ``n_tokens``, ``log_likelihood`` (summed over all words) and ``per_token``; without words they are 0, 0 and null."""
+def score_documents(classed: DataFrame, weights: np.ndarray) -> DataFrame:
+    """The other columns of ``classify_words`` with ``n_tokens``, ``log_likelihood`` (summed over all words) and ``per_token``.
+
+    Without words these are 0, 0 and null.
+    """
     def make(texts):
-        ids, starts = Classes(words).rows(texts)
-        network, logs = WindowNetwork(weights), np.zeros(len(ids) + 1)
-        at = np.flatnonzero(ids != CLASSES)
-        for k in range(0, len(at), _SCORED):
-            logs[at[k:k + _SCORED]] = network.log_probabilities(ids, at[k:k + _SCORED])
-        sizes = np.diff(np.append(starts, len(ids))) - SIDE
+        ids, starts, sizes = _line_up(texts)
+        at, logs = np.flatnonzero(ids != CLASSES), np.zeros(len(ids) + 1)
+        logs[at] = WindowNetwork(weights).log_probabilities(ids, at)
         sums = np.add.reduceat(logs, starts) if len(starts) else logs[:0]
         return [sizes.tolist(), sums.tolist(), [s / n if n else None for s, n in zip(sums.tolist(), sizes.tolist())]]
-    return add_columns(docs, text, "n_tokens long, log_likelihood double, per_token double", make)
+    return add_columns(classed, "word_classes", "n_tokens long, log_likelihood double, per_token double", make).drop("word_classes")

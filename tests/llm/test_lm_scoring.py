@@ -16,17 +16,17 @@ def test_word_order_matters(spark):
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "id long, text string").repartition(2)
     words = lm_scoring.count_words(docs)
     assert set(words) == {w for k in kinds for w in k}
-    weights = lm_scoring.train_network(docs, words)
+    weights = lm_scoring.train_network(lm_scoring.classify_words(docs, words))
     both = docs.filter("id < 100").union(spark.createDataFrame([(1000 + i, " ".join(t)) for i, t in enumerate(mixed)], docs.schema))
-    got = {r["id"]: r for r in lm_scoring.score_documents(both, words, weights).collect()}
+    got = {r["id"]: r for r in lm_scoring.score_documents(lm_scoring.classify_words(both, words), weights).collect()}
     assert sum(got[i]["log_likelihood"] > got[1000 + i]["log_likelihood"] for i in range(100)) >= 99
     assert all(r["n_tokens"] == 56 for r in got.values())
 
 
 def test_odd_documents(odd_docs, no_docs):
-    words = lm_scoring.count_words(odd_docs)
-    weights = lm_scoring.train_network(odd_docs, words)
-    rows = lm_scoring.score_documents(odd_docs, words, weights).collect()
+    classed = lm_scoring.classify_words(odd_docs, lm_scoring.count_words(odd_docs))
+    rows = lm_scoring.score_documents(classed, lm_scoring.train_network(classed)).collect()
     assert len(rows) == odd_docs.count()
     assert all((r["n_tokens"] == 0) == (r["per_token"] is None) and r["log_likelihood"] <= 0 for r in rows)
-    assert lm_scoring.score_documents(no_docs, [], lm_scoring.train_network(no_docs, [])).count() == 0
+    nothing = lm_scoring.classify_words(no_docs, [])
+    assert lm_scoring.score_documents(nothing, lm_scoring.train_network(nothing)).count() == 0
