@@ -8,11 +8,10 @@ overwrite. Running the same write twice leaves the table unchanged.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pingwise.schemas import USER_EVENTS
 from pingwise.session import scratch_path
 
 EVENT_COLUMNS = ["event_id", "event_time", "user_id", "latitude", "longitude", "poi_range", "poi_name", "poi_info"]
@@ -37,7 +36,7 @@ def replace_by_key(spark: SparkSession, rows: DataFrame, path: str, key, partiti
     """Upsert ``rows`` into a partitioned Parquet table: rows with the same key are replaced.
 
     ``key`` is a column name or a list of them and must determine the partition
-    (as an event id determines its date). With ``whole_groups`` the key names a
+    (as an event id determines its date); it is never null. Only the partitions that ``rows`` has are read. With ``whole_groups`` the key names a
     group: every stored row of a group present in ``rows`` is replaced.
     """
     keys = [key] if isinstance(key, str) else list(key)
@@ -46,13 +45,18 @@ def replace_by_key(spark: SparkSession, rows: DataFrame, path: str, key, partiti
     if not table_exists(spark, path):
         rows.write.mode("append").partitionBy(partition_col).parquet(path)
         return
-    touched = rows.select(partition_col).distinct()
-    existing = spark.read.parquet(path).join(F.broadcast(touched), partition_col, "left_semi")
-    merged = (existing.join(rows.select(*keys).distinct(), keys, "left_anti")
-              .unionByName(rows.select(*existing.columns)))
-    staging = scratch_path(spark, "staging")
-    merged.write.partitionBy(partition_col).parquet(staging)
-    overwrite_partitions(spark.read.parquet(staging), path, partition_col)
+    rows = rows.persist()  # read three times below; a stream's batch must not be aggregated again
+    try:
+        touched = [r[0] for r in rows.select(partition_col).distinct().collect()]
+        if not touched:
+            return
+        existing = spark.read.schema(rows.schema).parquet(path).filter(F.col(partition_col).isin(touched))
+        merged = existing.join(rows.select(*keys).distinct(), keys, "left_anti").unionByName(rows)
+        staging = scratch_path(spark, "staging")
+        merged.write.partitionBy(partition_col).parquet(staging)
+        overwrite_partitions(spark.read.schema(rows.schema).parquet(staging), path, partition_col)
+    finally:
+        rows.unpersist()
 
 
 def write_events(spark: SparkSession, events: DataFrame, path: str) -> None:
@@ -62,7 +66,7 @@ def write_events(spark: SparkSession, events: DataFrame, path: str) -> None:
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*EVENT_COLUMNS)
+    return spark.read.schema(USER_EVENTS).parquet(path).select(*EVENT_COLUMNS)
 
 
 def refresh_rollup(rows: DataFrame, path: str, partition_col: str) -> None:
@@ -90,7 +94,3 @@ def upsert_shops(current: DataFrame, incoming: DataFrame, as_of) -> DataFrame:
                     pick("_lon", "lon").alias("lon"),
                     F.when(F.col("_cur").isNull(), at).otherwise(F.col("created_at")).alias("created_at"),
                     F.when(present_new, at).otherwise(F.col("updated_at")).alias("updated_at"))
-
-
-def table_dir(root: str, name: str) -> str:
-    return os.path.join(root, name)

@@ -44,7 +44,7 @@ cond AS (
   WHERE metric = 'node_cpu_seconds_total' AND labels['mode'] = 'idle'
   GROUP BY labels['instance'], t HAVING 100 - 100 * avg(rate) > 90
   UNION ALL
-  SELECT 'high_disk', labels['mountpoint'], t, 5 FROM disk
+  SELECT 'high_disk', concat_ws(' ', labels['instance'], labels['mountpoint']), t, 5 FROM disk
   WHERE size IS NOT NULL AND free IS NOT NULL AND size > 0 AND (size - free) / size * 100 > 85
     AND labels['mountpoint'] <> '/boot'
   UNION ALL

@@ -139,7 +139,9 @@ def stream_rollup(spark: SparkSession, name: str, events_source, out_dir: str,
 
 
 def read_rollup(spark: SparkSession, name: str, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, name)).drop("store_part")
+    build, _ = STREAM_ROLLUPS[name]
+    schema = build(spark.createDataFrame([], USER_EVENTS)).schema
+    return spark.read.schema(schema).parquet(os.path.join(out_dir, name)).drop("store_part")
 
 
 # Notifications -------------------------------------------------------------------------------

@@ -107,3 +107,23 @@ def test_refresh_twice_keeps_counts(spark, sf001):
     assert first["monthly_shop_summary"] == rollups.monthly_shop_summary(events).count()
     assert first["user_journey_summary"] == rollups.user_journeys(events).count()
     assert first["shop_performance_metrics"] == rollups.shop_performance(events, "2027-01-01").count()
+
+
+def test_refreshes_of_other_periods_stay_and_are_not_counted(spark, sf0001):
+    events = read_table(spark, sf0001, "user_events")
+    out = scratch_path(spark, "summaries-test")
+    stored = 0
+    for as_of in ("2026-12-31 00:00:00", "2026-12-31 23:00:00", "2027-01-01 00:00:00"):
+        counts = {r.summary: r.row_count for r in refresh_periodic_summaries(spark, events, as_of, out).collect()}
+        want = rollups.shop_performance(events, as_of).count()
+        stored += want
+        assert counts["shop_performance_metrics"] == want
+    assert spark.read.parquet(os.path.join(out, "shop_performance_metrics")).count() == stored
+
+
+def test_stream_without_located_shops_stores_no_events(spark, sf0001):
+    shops = read_table(spark, sf0001, "shops").limit(0)
+    app_users = read_table(spark, sf0001, "app_users", ["user_id"])
+    out = scratch_path(spark, "enrich-test")
+    _run(streams.enrich_ping_stream(spark, (sf0001, "ping_feed.parquet"), lambda: shops, lambda: app_users, out))
+    assert sinks.read_events(spark, os.path.join(out, "user_events")).count() == 0
