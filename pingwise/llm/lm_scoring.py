@@ -21,17 +21,20 @@ from pingwise.llm.batches import add_columns, without
 #: Most frequent words with a class of their own; other words share classes by their ending.
 WORDS, ENDINGS = 448, 64
 CLASSES = WORDS + ENDINGS
+#: Neighbouring classes form a group. The network predicts a word's group, then its class within the group.
+GROUP = 32
+GROUPS = CLASSES // GROUP
 #: Words seen on either side.
 SIDE = 2
 _INNER, _HIDDEN = 16, 32
 _SHAPES = {"embed": (CLASSES + 1, _INNER), "inner": (2 * SIDE * _INNER, _HIDDEN), "inner_bias": (_HIDDEN,),
-           "outer": (_HIDDEN, CLASSES), "outer_bias": (CLASSES,)}
+           "groups": (_HIDDEN, GROUPS), "groups_bias": (GROUPS,), "members": (GROUPS, _HIDDEN, GROUP), "members_bias": (GROUPS, GROUP)}
 #: Every so many-th word of every document is a training target.
 TRAIN_STEP = 16
 ROUNDS = 2
 _BATCH, _RATE = 512, 0.05
-#: Words scored at a time, so that their probabilities stay in the processor's cache.
-_SCORED = 1024
+#: Words scored at a time.
+_SCORED = 8192
 #: Unknown words whose class a task remembers.
 _REMEMBERED = 200_000
 _NEAR = [k for k in range(-SIDE, SIDE + 1) if k]
@@ -90,13 +93,26 @@ def _line_up(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(gap + gap.join(texts) + gap, np.uint16), SIDE + np.cumsum(sizes + SIDE) - sizes - SIDE, sizes
 
 
+def _log_softmax(z: np.ndarray) -> np.ndarray:
+    z = z - z.max(axis=1, keepdims=True)
+    return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
+
+
+def _by_group(classes: np.ndarray):
+    """Each group that occurs, with the places of its classes."""
+    groups = classes // GROUP
+    order = np.argsort(groups, kind="stable")
+    ends = np.cumsum(np.bincount(groups, minlength=GROUPS))
+    return [(g, places) for g, places in enumerate(np.split(order, ends[:-1])) if len(places)]
+
+
 class WindowNetwork:
     """Two layers over the neighbours' embeddings, in single precision."""
 
     def __init__(self, weights: np.ndarray | None = None):
         if weights is None:
             rng = np.random.default_rng(1)
-            weights = np.concatenate([rng.normal(0, 0.1, s).ravel() * (len(s) > 1) for s in _SHAPES.values()])
+            weights = np.concatenate([rng.normal(0, 0.1, s).ravel() * (not n.endswith("bias")) for n, s in _SHAPES.items()])
         self.weights = weights.astype(np.float32)
         self.parts, at = {}, 0
         for name, shape in _SHAPES.items():
@@ -111,11 +127,12 @@ class WindowNetwork:
         for k in range(0, len(at), _SCORED):
             here = at[k:k + _SCORED]
             h = np.tanh(sum((add[ids[here + step]] for add, step in zip(adds, _NEAR)), p["inner_bias"]))
-            z = h @ p["outer"]
-            z += p["outer_bias"]
-            z -= z.max(axis=1, keepdims=True)
-            own = z[np.arange(len(here)), ids[here]]
-            logs[k:k + _SCORED] = own - np.log(np.exp(z, out=z).sum(axis=1))
+            own = ids[here]
+            found = _log_softmax(h @ p["groups"] + p["groups_bias"])[np.arange(len(here)), own // GROUP]
+            for g, places in _by_group(own):
+                within = _log_softmax(h[places] @ p["members"][g] + p["members_bias"][g])
+                found[places] += within[np.arange(len(places)), own[places] % GROUP]
+            logs[k:k + _SCORED] = found
         return logs
 
     def train(self, ids: np.ndarray, at: np.ndarray) -> None:
@@ -124,15 +141,22 @@ class WindowNetwork:
         around = ids[at[:, None] + _NEAR]
         x = p["embed"][around].reshape(len(at), -1)
         h = np.tanh(x @ p["inner"] + p["inner_bias"])
-        z = h @ p["outer"] + p["outer_bias"]
-        z = np.exp(z - z.max(axis=1, keepdims=True))
-        z /= z.sum(axis=1, keepdims=True)
-        z[np.arange(len(at)), ids[at]] -= 1
+        own = ids[at]
+        z = np.exp(_log_softmax(h @ p["groups"] + p["groups_bias"]))
+        z[np.arange(len(at)), own // GROUP] -= 1
         z /= len(at)
-        back = (z @ p["outer"].T) * (1 - h * h)
+        back = z @ p["groups"].T
+        members, members_bias = np.zeros_like(p["members"]), np.zeros_like(p["members_bias"])
+        for g, places in _by_group(own):
+            y = np.exp(_log_softmax(h[places] @ p["members"][g] + p["members_bias"][g]))
+            y[np.arange(len(places)), own[places] % GROUP] -= 1
+            y /= len(at)
+            back[places] += y @ p["members"][g].T
+            members[g], members_bias[g] = h[places].T @ y, y.sum(axis=0)
+        back *= 1 - h * h
         embed = np.zeros_like(p["embed"])
         np.add.at(embed, around.ravel(), (back @ p["inner"].T).reshape(-1, _INNER))
-        slope = np.concatenate([g.ravel() for g in (embed, x.T @ back, back.sum(axis=0), h.T @ z, z.sum(axis=0))])
+        slope = np.concatenate([g.ravel() for g in (embed, x.T @ back, back.sum(axis=0), h.T @ z, z.sum(axis=0), members, members_bias)])
         self.squares += slope * slope
         self.weights -= _RATE * slope / np.sqrt(self.squares)
 
