@@ -5,9 +5,10 @@ Instead every point and shop is placed on a 3-D grid over unit vectors (no
 trouble at the poles or at the date line). Each grid cell holds the shops of
 its 3x3x3 block of neighbours, so a point joins exactly one index row by an
 equi-join on its cell. The nearest candidate is final when it is closer than
-anything outside the block can be; the few points left over are retried on
-grids four times coarser, and the coarsest grid holds every shop, so the answer
-is always exact.
+anything outside the block can be. The few points left over are retried on
+two coarser grids. Points far from every shop then descend a tree of nested
+cells: at each level a point keeps only cells that can still hold its nearest
+shop, so it never meets all shops and the answer is exact at any distance.
 
 Ties: distances within 1 mm count as equal and the lowest ``shop_id`` wins.
 """
@@ -17,7 +18,7 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,13 +34,11 @@ _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1
 # Candidate fine-cell sides in metres; the smallest one holding enough shops per occupied cell wins.
 _CELL_SIDES_M = [100 * 2 ** k for k in range(9)]
 _TARGET_OCCUPANCY = 1.5
-# Cell growth from one level to the next, and the number of intermediate levels.
+# Cell growth from one grid to the next coarser one, and the number of coarser grids.
 _GROWTH = 3.0
-_LEVELS = 6
-# Leftover points up to this many distinct coordinates go straight to the global level.
-_GLOBAL_POINTS = 64
-# A grid with this cell side covers the whole sphere with one 3x3x3 block.
-_GLOBAL_CELL = 2.0
+_COARSER = 2
+# Cell sides of one level that make up a side of the next, for points far from every shop.
+_NESTED = 8
 # Index entries (shops x 27) up to which an index is broadcast.
 BROADCAST_INDEX_ENTRIES = 2_000_000
 
@@ -103,7 +102,7 @@ def _array_level(points: DataFrame, shops: DataFrame, size: float, n_shops: int,
     candidates through one equi-join and they are ranked inside the row: first
     by the cheap chord length, then by the short-line ellipsoid distance only for
     candidates whose chord leaves them a chance to be nearest. A best candidate
-    beyond the short-line range is never accepted here; the global level, which
+    beyond the short-line range is never accepted here; the descent, which
     uses the long-line formula, settles such points.
     """
     index = (_explode_block(shops, size)
@@ -136,16 +135,43 @@ def _array_level(points: DataFrame, shops: DataFrame, size: float, n_shops: int,
             .select(*points.columns, "_best", ok.alias("_ok")))
 
 
-def _global_level(points: DataFrame, shops: DataFrame, keys: list[str], lat: str, lon: str) -> DataFrame:
-    """Every shop is a candidate: the exact last resort for points far from all shops."""
-    cand = (points.select(*keys, *_cells("p_", _GLOBAL_CELL))
-            .join(_explode_block(shops, _GLOBAL_CELL), ["_cx", "_cy", "_cz"])
-            .withColumn("d", ellipsoid_distance_m(lat, lon, "s_lat", "s_lon")))
-    dmin = cand.groupBy(*keys).agg(F.min("d").alias("_dmin"))
-    return (cand.join(dmin, keys)
-            .filter(F.col("d") <= F.col("_dmin") + TIE_M)
-            .groupBy(*keys)
-            .agg(F.min(F.struct("shop_id", "d", "shop_name", "category")).alias("_best")))
+def _slack(d):
+    """More than the error of a computed distance, which grows towards the far side of the globe."""
+    return F.when(d > 1e7, d * 0.01).otherwise(d * 1e-5) + 2 * TIE_M
+
+
+def _descend(points: DataFrame, shops: DataFrame, size: float, lat: str, lon: str) -> DataFrame:
+    """Best shop of each distinct point at any distance, as ``_best``.
+
+    Cells nest: each side of a cell holds ``_NESTED`` sides of the next level, down to ``size``. One shop
+    stands for each cell. No shop of a cell is nearer than its stand-in's distance less the cell's
+    diameter, so cells beyond the nearest stand-in by more than that are left out with all they hold.
+    """
+    place = [lat, lon]
+    nearest = F.min("_d").over(Window.partitionBy(*place))
+    shops = shops.select("*", *_cells("s_", size))
+    levels = math.ceil(math.log(1 / size, _NESTED))
+
+    def cell(level: int, name: str) -> list:
+        return [F.floor(F.col(f"_c{a}") / F.lit(float(_NESTED ** level))).alias(f"{name}{a}") for a in "xyz"]
+
+    # at the top a coordinate of a unit vector is in cell -1, 0 or 1
+    top = F.array(*(F.struct(*(F.lit(v).cast("long").alias(f"_p{a}") for a, v in zip("xyz", o))) for o in _OFFSETS))
+    near = points.select(*place, F.inline(top))
+    for level in reversed(range(levels)):
+        side = size * _NESTED ** level
+        across = 2 * math.asin(min(1.0, math.sqrt(3) * side / 2)) * _MAX_RADIUS
+        cells = (shops.groupBy(*cell(level + 1, "_p"), *cell(level, "_q"))
+                 .agg(F.min(F.struct("s_lat", "s_lon")).alias("_s")))
+        near = (near.join(cells, ["_px", "_py", "_pz"])
+                .withColumn("_d", ellipsoid_distance_m(lat, lon, "_s.s_lat", "_s.s_lon"))
+                .withColumn("_dmin", nearest)
+                .filter(F.col("_d") - across - _slack(F.col("_d")) <= F.col("_dmin") + _slack(F.col("_dmin")))
+                .select(*place, *(F.col(f"_q{a}").alias(f"_p{a}") for a in "xyz")))
+    found = (near.join(shops.withColumnsRenamed({f"_c{a}": f"_p{a}" for a in "xyz"}), ["_px", "_py", "_pz"])
+             .withColumn("_d", ellipsoid_distance_m(lat, lon, "s_lat", "s_lon"))
+             .withColumn("_dmin", nearest).filter(F.col("_d") <= F.col("_dmin") + TIE_M))
+    return found.groupBy(*place).agg(F.min(F.struct("shop_id", F.col("_d").alias("d"), "shop_name", "category")).alias("_best"))
 
 
 def nearest_shop(points: DataFrame, shops: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
@@ -183,14 +209,11 @@ def nearest_shop(points: DataFrame, shops: DataFrame, lat: str = "latitude", lon
     coords = _with_xyz(rest.select(F.col(lat).alias("_lat"), F.col(lon).alias("_lon")).distinct(),
                        "_lat", "_lon", "p_").repartition(parallelism).checkpoint()
     found = []
-    for _ in range(_LEVELS):
-        if coords.count() <= _GLOBAL_POINTS:
-            break
-        size *= _GROWTH
-        level = _array_level(coords, shop_pts, size, n_shops, "_lat", "_lon").checkpoint()
+    for step in range(1, _COARSER + 1):
+        level = _array_level(coords, shop_pts, size * _GROWTH ** step, n_shops, "_lat", "_lon").checkpoint()
         found.append(level.filter("_ok").select("_lat", "_lon", "_best"))
         coords = level.filter(~F.col("_ok")).drop("_best", "_ok")
-    found.append(_global_level(coords, shop_pts, ["_lat", "_lon"], "_lat", "_lon"))
+    found.append(_descend(coords, shop_pts, size, "_lat", "_lon"))
     resolved = found[0]
     for f in found[1:]:
         resolved = resolved.unionByName(f)
