@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from pingwise.functions import calendar
 from pingwise.operators import catalog, dashboards, messages, nearest, rollups, shops as shop_reports, telemetry
-from pingwise.operators import timeseries, users
-from pingwise.plans import catalog_etl, enrichment, summaries
-from pingwise.session import scratch_path
+from pingwise.operators import incidents, timeseries, users, visits
+from pingwise.plans import catalog_etl, enrichment, notifications, summaries
+from pingwise.session import scratch_path, store_rows
 from pingwise.sources import logs, pings, sinks
 from pingwise.sources.tables import read_table
 from pingwise.streaming import jobs as streams
@@ -156,6 +156,20 @@ def top_monthly_shops(spark, data_dir, as_of=DEFAULT_AS_OF, k=50) -> DataFrame:
     return shop_reports.top_monthly_shops(rollups.monthly_shop_summary(_events(spark, data_dir)), as_of, k)
 
 
+def audience_report(spark, data_dir, as_of=DEFAULT_AS_OF, days=30) -> DataFrame:
+    return visits.audience_report(_events(spark, data_dir), read_table(spark, data_dir, "app_users"),
+                                  read_table(spark, data_dir, "shops", ["shop_name", "category"]), as_of, days)
+
+
+def shop_dwell_times(spark, data_dir, max_gap_minutes=10) -> DataFrame:
+    return visits.shop_dwell_times(_events(spark, data_dir), max_gap_minutes)
+
+
+def yearly_visit_series(spark, data_dir, as_of=DEFAULT_AS_OF, raw_start="2026-10-01", shop=None) -> DataFrame:
+    return visits.yearly_visit_series(read_table(spark, data_dir, "stored_monthly_summary"), _events(spark, data_dir),
+                                      as_of, raw_start, shop)
+
+
 # Users ---------------------------------------------------------------------------------------
 
 def user_profiles(spark, data_dir, user_ids=None) -> DataFrame:
@@ -174,6 +188,11 @@ def user_activity_report(spark, data_dir, as_of=DEFAULT_AS_OF, start=None, end=N
     return users.user_activity_report(_events(spark, data_dir), as_of, start, end)
 
 
+def user_activity_report_range(spark, data_dir, as_of=DEFAULT_AS_OF, start="2026-12-01", end="2026-12-07") -> DataFrame:
+    """The activity report with its history part limited to a range of days, both included."""
+    return user_activity_report(spark, data_dir, as_of, start, end)
+
+
 def user_stats(spark, data_dir, as_of=DEFAULT_AS_OF, period="day") -> DataFrame:
     return users.user_stats(_events(spark, data_dir), as_of, period)
 
@@ -244,10 +263,19 @@ def consumer_lag(spark, data_dir) -> DataFrame:
     return telemetry.consumer_lag(_samples(spark, data_dir))
 
 
+def system_dashboard(spark, data_dir) -> DataFrame:
+    return telemetry.system_dashboard(_samples(spark, data_dir).unionByName(read_table(spark, data_dir, "host_samples")))
+
+
 def sustained_alerts(spark, data_dir) -> DataFrame:
     return telemetry.sustained_alerts(_samples(spark, data_dir))
 
 
+def incident_report(spark, data_dir) -> DataFrame:
+    alerts = store_rows(sustained_alerts(spark, data_dir), "alerts")
+    return incidents.incident_report(alerts, read_table(spark, data_dir, "app_log_lines"))
+
+
 def structure_app_logs(spark, data_dir) -> DataFrame:
     return logs.structure_app_logs(read_table(spark, data_dir, "app_log_lines"))
 
@@ -330,7 +358,14 @@ def message_reuse_stats(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def message_service(spark, data_dir, generator=None) -> DataFrame:
-    return messages.message_service(_requests(spark, data_dir), generator, store=lambda df: df.checkpoint())
+    return messages.message_service(_requests(spark, data_dir), generator, store=lambda df: df.checkpoint()).drop("generated_at")
+
+
+def message_service_generator(spark, data_dir) -> DataFrame:
+    """The message service with a stand-in generator that repeats its prompt, to check which text goes where."""
+    requests = _requests(spark, data_dir)
+    return messages.message_service(requests, lambda prompt: " " + prompt + "\n", store=lambda df: store_rows(df, "messages"),
+                                    prompts=messages.plain_prompts(requests)).drop("generated_at")
 
 
 def generate_messages(spark, data_dir, generator=None) -> DataFrame:
@@ -355,14 +390,25 @@ def etl_run_decision(spark, data_dir, today="2027-01-01", last_success="2026-12-
                                         read_table(spark, data_dir, "holidays"), today, last_success)
 
 
+def merge_duplicate_shops(spark, data_dir, as_of=DEFAULT_AS_OF, out_dir=None) -> DataFrame:
+    return catalog_etl.merge_duplicate_shops(spark, read_table(spark, data_dir, "shops"), as_of, out_dir)
+
+
 def upsert_shops(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Upsert the latest map-data fetch, keyed by its element id, into the stored catalogue."""
+    """Upsert the latest map-data fetch into the stored catalogue, under shop ids.
+
+    Map elements have ids of their own kind. An element takes the id of the stored shop that it matches by name and
+    place, or else the next free shop id in feed order.
+    """
+    shops = read_table(spark, data_dir, "shops")
     feed = catalog.normalize_osm_shops(read_table(spark, data_dir, "osm_elements"))
     latest = feed.agg(F.max("fetched_at").alias("fetched_at"))
-    incoming = (feed.join(F.broadcast(latest), "fetched_at", "left_semi")
-                .select(F.col("osm_id").alias("shop_id"), F.col("name").alias("shop_name"), "address", "category",
-                        "lat", "lon"))
-    return sinks.upsert_shops(read_table(spark, data_dir, "shops"), incoming, as_of)
+    matched = store_rows(catalog.match_shops(feed.join(F.broadcast(latest), "fetched_at", "left_semi"), shops), "matched")
+    fresh = dashboards.global_row_number(matched.filter("shop_id is null").withColumn("_type", catalog.feed_order()),
+                                         ["_type", "osm_id"], "_n").drop("_type")
+    top = shops.agg(F.coalesce(F.max("shop_id"), F.lit(0))).scalar()
+    incoming = matched.filter("shop_id is not null").unionByName(fresh.withColumn("shop_id", top + F.col("_n")).drop("_n"))
+    return sinks.upsert_shops(shops, incoming.withColumnRenamed("name", "shop_name"), as_of)
 
 
 # Pings, enrichment, replay -------------------------------------------------------------------
@@ -389,6 +435,11 @@ def nearest_shop(spark, data_dir) -> DataFrame:
         "kafka_partition", "kafka_offset", "user_id", "event_time", "shop_id", "shop_name", "category", "distance_m")
 
 
+def ping_notifications(spark, data_dir, generator=None, out_dir=None) -> DataFrame:
+    return notifications.notify(spark, _feed(spark, data_dir), read_table(spark, data_dir, "shops"),
+                                read_table(spark, data_dir, "app_users"), out_dir or scratch_path(spark, "notifications"), generator)
+
+
 def _dims(spark, data_dir):
     return read_table(spark, data_dir, "shops"), read_table(spark, data_dir, "app_users", ["user_id"])
 

@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from pingwise.functions.geo import WGS84_MIN_RADIUS, short_line_m, unit_vector, wkt_point
 from pingwise.functions.time import ts
+from pingwise.operators.components import connected_components
 from pingwise.operators.dashboards import global_row_number
+from pingwise.session import store_rows
 
 MATCH_RADIUS_M = 100.0  # short-line distances are exact to well below a millimetre at this range
 TIE_M = 0.001
@@ -115,6 +117,36 @@ def match_shops(feed: DataFrame, catalogue: DataFrame, radius_m: float = MATCH_R
     return feed.join(best, ["fetched_at", "type", "osm_id"], "left")
 
 
+def duplicate_shops(shops: DataFrame, radius_m: float = MATCH_RADIUS_M) -> DataFrame:
+    """Every shop with the one kept of its copies: ``shop_id, kept_shop_id, group_size``.
+
+    Copies have equal name and address (NULL equals NULL) and lie within ``radius_m``, directly or in a
+    chain; the lowest id stays. Shops at one place are taken together before places are compared.
+    """
+    same = ["shop_name", "address", "lat", "lon"]
+    placed = shops.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    places = store_rows(_cells(placed.groupBy(*same).agg(F.min("shop_id").alias("node"), F.count(F.lit(1)).alias("n")),
+                               "lat", "lon"), "places")
+    around = _neighbours(places.select(*same, "node", "_cx", "_cy", "_cz"))
+    p, q = places.alias("p"), around.alias("q")
+    match = F.col("p.shop_name").eqNullSafe(F.col("q.shop_name")) & F.col("p.address").eqNullSafe(F.col("q.address"))
+    for c in ("_cx", "_cy", "_cz"):
+        match = match & (F.col(f"p.{c}") == F.col(f"q.{c}"))
+    links = (p.join(q, match).filter(F.col("p.node") < F.col("q.node"))
+             .filter(short_line_m("p.lat", "p.lon", "q.lat", "q.lon") <= radius_m)
+             .select(F.col("p.node").alias("a"), F.col("q.node").alias("b")))
+    rooted = (places.select("node", "n").join(connected_components(links), "node", "left")
+              .select("node", "n", F.coalesce("root", "node").alias("root")))
+    sizes = rooted.groupBy("root").agg(F.sum("n").alias("group_size"))
+    groups = places.select(*same, "node").join(rooted.join(sizes, "root").select("node", "root", "group_size"), "node")
+    s, g = shops.alias("s"), groups.alias("g")
+    at = F.col("s.lat").eqNullSafe(F.col("g.lat")) & F.col("s.lon").eqNullSafe(F.col("g.lon"))
+    return s.join(g, F.col("s.shop_name").eqNullSafe(F.col("g.shop_name"))
+                  & F.col("s.address").eqNullSafe(F.col("g.address")) & at, "left").select(
+        "s.shop_id", F.coalesce("g.root", "s.shop_id").alias("kept_shop_id"),
+        F.coalesce("g.group_size", F.lit(1)).cast("long").alias("group_size"))
+
+
 def _earlier_pairs(rows: DataFrame, radius_m: float) -> DataFrame:
     """(row, earlier row) pairs of one fetch with the same name within ``radius_m``."""
     base = _cells(rows.select("_rid", "_ord", "name", "lat", "lon"), "lat", "lon")

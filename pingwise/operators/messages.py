@@ -86,6 +86,19 @@ def build_prompts(requests: DataFrame) -> DataFrame:
     return df.withColumn("prompt", F.format_string(PROMPT_TEMPLATE, *texts))
 
 
+def plain_prompts(requests: DataFrame) -> DataFrame:
+    """The request's stored fields joined with ' | ' as prompt, NULL without a description; a short fallback text.
+
+    For generators that need no instructions, such as a stand-in whose texts can be foretold.
+    """
+    fields = [F.coalesce("profile.age", F.lit(0)).cast("string")] + [
+        F.coalesce(c, F.lit("")) for c in ("profile.profession", "profile.interests", "poi.name", "poi.category",
+                                           "poi.description")]
+    return requests.select(
+        "request_id", F.when(F.col("poi.description") != "", F.concat_ws(" | ", *fields)).alias("prompt"),
+        F.concat(template_name(), F.lit(": "), F.coalesce("poi.name", F.lit(""))).alias("fallback"))
+
+
 def sticky_messages(requests: DataFrame) -> DataFrame:
     """For each request, the first request of the same user and shop (NULL shop matches only NULL)."""
     first = (requests.groupBy("user_id", "shop_id")
@@ -255,9 +268,12 @@ def generate_messages(prompts: DataFrame, generator: Callable[[str], str] | None
 
 def message_service(requests: DataFrame, generator: Callable[[str], str] | None = None,
                     store: Callable[[DataFrame], DataFrame] | None = None,
-                    stored: DataFrame | None = None) -> DataFrame:
+                    stored: DataFrame | None = None, prompts: DataFrame | None = None) -> DataFrame:
     """Give every request a message: sticky, else reused for its segment, else newly generated.
 
+    ``generated_at`` is the time of the request that the message was generated for. ``prompts``
+    (``request_id``, ``prompt``, ``fallback``) replaces the prompts of :func:`build_prompts` and the templates.
+
     ``store`` materialises the generated texts (for example a checkpoint or a
     written table) before they are joined back, so each generation is called once.
     ``stored`` holds texts of earlier runs (``request_id``, ``message``, ``source``)
@@ -267,9 +283,10 @@ def message_service(requests: DataFrame, generator: Callable[[str], str] | None
     fresh = requests.join(sticky.filter(~F.col("sticky")).select("request_id"), "request_id", "left_semi")
     marked = message_reuse(fresh)
     gens = marked.filter(F.col("status") == "generated").select("request_id")
-    prompts = (build_prompts(requests.join(gens, "request_id", "left_semi"))
-               .join(template_messages(requests).select("request_id", F.col("message").alias("fallback")), "request_id"))
-    generated = generate_messages(prompts, generator, stored)
+    if prompts is None:
+        prompts = build_prompts(requests).join(
+            template_messages(requests).select("request_id", F.col("message").alias("fallback")), "request_id")
+    generated = generate_messages(prompts.join(gens, "request_id", "left_semi"), generator, stored)
     if stored is not None:
         generated = generated.unionByName(
             stored.select("request_id", "message", "source").join(gens, "request_id", "left_semi"))
@@ -278,11 +295,13 @@ def message_service(requests: DataFrame, generator: Callable[[str], str] | None
     gen_by_time = (marked.filter(F.col("status") == "generated").join(generated, "request_id")
                    .select("segment_key", "generated_at", F.col("message").alias("_gen_msg")))
     own = (marked.join(gen_by_time, ["segment_key", "generated_at"])
-           .select("request_id", "segment_key", F.col("status").alias("source"), F.col("_gen_msg").alias("message")))
+           .select("request_id", "segment_key", F.col("status").alias("source"), F.col("_gen_msg").alias("message"),
+                   "generated_at"))
     first_msg = own.select(F.col("request_id").alias("first_request_id"), F.col("message").alias("_first_msg"),
-                           F.col("segment_key").alias("_seg"))
+                           "generated_at")
     keys = message_segments(requests)
     stuck = (sticky.filter(F.col("sticky")).join(first_msg, "first_request_id")
              .join(keys, "request_id")
-             .select("request_id", "segment_key", F.lit("sticky").alias("source"), F.col("_first_msg").alias("message")))
+             .select("request_id", "segment_key", F.lit("sticky").alias("source"), F.col("_first_msg").alias("message"),
+                     "generated_at"))
     return own.unionByName(stuck)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingwise.functions.time import bucket, in_closed_range
+from pingwise.functions.time import bucket, in_closed_range, ts
 from pingwise.operators import rollups
 
 EVENT_METRICS = ("visits", "unique_users", "avg_distance", "messages")
@@ -83,9 +83,18 @@ def timeseries_from_rollups(rollup: DataFrame, granularity: str, metric: str = "
 
 def rollup_timeseries(events: DataFrame, granularity: str = "hour", metric: str = "visits",
                       start=None, end=None) -> DataFrame:
-    """Build the rollup for the grain from events and read the series from it."""
+    """Build the rollup for the grain from events and read the series from it.
+
+    Only events of the buckets in range are read: the bounds also apply to the stored event time.
+    """
     if granularity not in ROLLUP_METRICS or metric not in ROLLUP_METRICS[granularity]:
         raise ValueError(f"no rollup metric {metric!r} at granularity {granularity!r}")
     rollup = {"hour": rollups.shop_visits_hourly, "day": rollups.user_activity_daily,
-              "month": rollups.monthly_shop_summary}[granularity](events)
+              "month": rollups.monthly_shop_summary}[granularity]
+    if start is not None:  # a bucket that starts at or after the bound holds no earlier event
+        events = events.filter(F.col("event_time") >= ts(start))
+    if end is not None:
+        after = F.date_trunc(granularity, ts(end)) + F.expr(f"INTERVAL 1 {granularity}")
+        events = events.filter(F.col("event_time") < after)
+    rollup = rollup(events)
     return timeseries_from_rollups(rollup, granularity, metric, start, end)

@@ -76,7 +76,12 @@ def user_activity_report(events: DataFrame, as_of, start=None, end=None) -> Data
     same hash partitioning.
     """
     recent = user_recent_activity(events, as_of)
-    history = user_history(rollups.user_activity_daily(events), start, end)
+    in_range = events  # bounds on the stored time reach the scan
+    if start is not None:
+        in_range = in_range.filter(F.col("event_time") >= F.to_date(F.lit(start)).cast("timestamp"))
+    if end is not None:
+        in_range = in_range.filter(F.col("event_time") < F.date_add(F.to_date(F.lit(end)), 1).cast("timestamp"))
+    history = user_history(rollups.user_activity_daily(in_range))
     favs = (favorite_shops(events).groupBy("user_id")
             .agg(F.array_sort(F.collect_list(F.struct("rank", "name", "visits"))).alias("_f"))
             .select("user_id", F.transform("_f", lambda f: F.struct(f["name"].alias("name"),

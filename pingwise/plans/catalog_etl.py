@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from pingwise.functions.time import ts
 from pingwise.operators import catalog
-from pingwise.session import shared_dir
+from pingwise.schemas import NEW_IMAGE
+from pingwise.session import shared_dir, store_rows
 
 CATALOGUE_COLUMNS = ["shop_id", "shop_name", "address", "category", "lat", "lon", "created_at", "updated_at"]
 
@@ -69,6 +70,23 @@ def run_catalog_etl(spark: SparkSession, elements: DataFrame, catalogue: DataFra
     }
 
 
+def merge_duplicate_shops(spark: SparkSession, shops: DataFrame, as_of, out_dir: str | None = None) -> DataFrame:
+    """Clean the catalogue of copies and return where each shop went.
+
+    Writes a new snapshot of the kept shops (``shops``) and a DELETE entry for each removed one
+    (``changes``) under ``out_dir``, by default a new folder in the shared checkpoint folder.
+    """
+    out_dir = out_dir or os.path.join(shared_dir(spark), "catalog", uuid.uuid4().hex[:12])
+    merged = store_rows(catalog.duplicate_shops(shops), "merged")
+    removed = merged.filter("kept_shop_id != shop_id").select("shop_id")
+    shops.join(removed, "shop_id", "left_anti").select(*CATALOGUE_COLUMNS).write.parquet(os.path.join(out_dir, "shops"))
+    image = F.struct(F.col("shop_name").alias("name"), "address", "category")
+    (shops.join(removed, "shop_id").select("shop_id", F.lit("DELETE").alias("change_type"), ts(as_of).alias("change_time"),
+                                           image.alias("old_values"), F.lit(None).cast(NEW_IMAGE).alias("new_values"))
+     .write.mode("append").parquet(os.path.join(out_dir, "changes")))
+    return merged
+
+
 def etl_run_decision(change_log: DataFrame, holidays: DataFrame, today, last_success=None) -> DataFrame:
     """Whether the catalogue job runs today and why: first run, calendar period, weekly, anomaly.
 

@@ -11,10 +11,6 @@ def _struct(*fields):
 
 PING_FEED = _struct(("kafka_partition", _i), ("kafka_offset", _l), ("broker_time", _ts), ("value", _s))
 
-# Ping payload fields are read as JSON text first so that "7" and 7 both parse as user 7.
-PING_PAYLOAD = _struct(("user_id", _s), ("latitude", _s), ("longitude", _s), ("timestamp", _s),
-                       ("age", _s), ("profession", _s), ("interests", _s))
-
 APP_USERS = _struct(("user_id", _l), ("username", _s), ("full_name", _s), ("email", _s),
                     ("phone_number", _s), ("user_type", _s), ("gender", _s), ("age", _i),
                     ("profession", _s), ("interests", _s), ("country", _s), ("city", _s),
@@ -47,6 +43,9 @@ METRIC_SAMPLES = _struct(("ts", _ts), ("metric", _s), ("labels", T.MapType(_s, _
 
 LOG_LINES = _struct(("path", _s), ("value", _s))
 
+STORED_MONTHLY_SUMMARY = _struct(("month", T.DateType()), ("shop_id", _s), ("total_visits", _l), ("unique_visitors", _l),
+                                 ("avg_distance", _d), ("calculated_at", _ts))
+
 HOLIDAYS = _struct(("day", T.DateType()), ("name", _s))
 
 # The raw map-data response as landed by the downloader: {"elements": [...]}.
@@ -63,6 +62,8 @@ TABLES = {
     "shops_change_log": SHOPS_CHANGE_LOG,
     "message_requests": MESSAGE_REQUESTS,
     "metric_samples": METRIC_SAMPLES,
+    "host_samples": METRIC_SAMPLES,
+    "stored_monthly_summary": STORED_MONTHLY_SUMMARY,
     "app_log_lines": LOG_LINES,
     "container_log_lines": LOG_LINES,
     "holidays": HOLIDAYS,

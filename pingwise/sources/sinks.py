@@ -78,11 +78,14 @@ def upsert_shops(current: DataFrame, incoming: DataFrame, as_of) -> DataFrame:
     """Insert incoming shops; on an equal ``shop_id`` overwrite name, address, category and point.
 
     Updated rows get ``updated_at = as_of``; inserted rows get both audit times.
-    Returns the new catalogue snapshot (write it to a new path).
+    Of several incoming rows with one id the greatest in column order counts, so a shop never
+    doubles. Returns the new catalogue snapshot (write it to a new path).
     """
     at = F.lit(as_of).cast("timestamp")
-    inc = incoming.select("shop_id", F.col("shop_name").alias("_n"), F.col("address").alias("_a"),
-                          F.col("category").alias("_c"), F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
+    inc = (incoming.groupBy("shop_id")
+           .agg(F.max(F.struct(F.col("shop_name").alias("_n"), F.col("address").alias("_a"), F.col("category").alias("_c"),
+                               F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))).alias("_i"))
+           .select("shop_id", "_i.*"))
     present_new = F.col("_in").isNotNull()
     j = current.withColumn("_cur", F.lit(True)).join(inc.withColumn("_in", F.lit(True)), "shop_id", "full_outer")
 

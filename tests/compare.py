@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["ping_feed", "app_users", "shops", "user_events", "osm_elements", "shops_change_log", "message_requests",
-          "metric_samples", "app_log_lines", "container_log_lines", "holidays"]
+          "metric_samples", "app_log_lines", "container_log_lines", "holidays", "host_samples", "stored_monthly_summary"]
 
 
 def duck(data_dir: str):
