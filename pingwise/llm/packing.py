@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 
 import numpy as np
@@ -38,7 +39,7 @@ def _encoder(tokenizer: str) -> WordwiseEncoder:
         t = Tokenizer.from_str(tokenizer)
         t.encode_special_tokens = True  # their strings in a text are ordinary text
         _encoders[key] = WordwiseEncoder(
-            lambda words: [np.array(e.ids, "<u4").tobytes() for e in t.encode_batch_fast(words, add_special_tokens=False)])
+            lambda words: [struct.pack(f"<{len(e)}I", *e.ids) for e in t.encode_batch_fast(words, add_special_tokens=False)])
     return _encoders[key]
 
 
