@@ -96,5 +96,5 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by how well a network trained on the corpus predicts each word from its neighbours."""
     docs = _documents(spark, data_dir, "doc_id", "text")
-    classed = store_rows(lm_scoring.classify_words(docs, lm_scoring.count_words(docs)), "word_classes")
+    classed = store_rows(lm_scoring.classify_words(docs), "word_classes")
     return lm_scoring.score_documents(classed, lm_scoring.train_network(classed))

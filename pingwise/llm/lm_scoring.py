@@ -1,22 +1,29 @@
 """Scoring documents by masked pseudo-likelihood.
 
-A small network predicts each word from the two words on either side. A document's score is the sum of the
-log-probabilities that it gives to every word in turn. Tasks train copies of the network on their
-own documents, and the copies are averaged after each round.
+A small network predicts each word's class from the two words on either side. A word's probability is that of
+its class times the word's share of the class in the whole corpus. A document's score is the sum of the
+log-probabilities of every word in turn. Tasks train copies of the network on their own documents, and the
+copies are averaged after each round.
+
+Word counts grow with the corpus, so they stay in stored tables. Documents are taken in blocks that number their own words,
+and each block meets the classes and shares of just those words.
 """
 
 from __future__ import annotations
 
+import itertools
 import re
-import zlib
-from collections import Counter
+import uuid
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pingwise.llm.batches import add_columns, without
+from pingwise.session import store_rows
 
 #: Most frequent words with a class of their own; other words share classes by their ending.
 WORDS, ENDINGS = 448, 64
@@ -35,55 +42,93 @@ ROUNDS = 2
 _BATCH, _RATE = 512, 0.05
 #: Words scored at a time.
 _SCORED = 8192
-#: Unknown words whose class a task remembers.
-_REMEMBERED = 200_000
+#: Words after which a block of documents ends.
+_BLOCK = 1 << 21
 _NEAR = [k for k in range(-SIDE, SIDE + 1) if k]
 _word = re.compile(r"\w+|[^\w\s]+")
 
 
-def count_words(docs: DataFrame, text: str = "text") -> list[str]:
-    """The ``WORDS`` most frequent words of all documents; ties go to the smaller word."""
-    def run(batches):
-        counts: Counter = Counter()
+def _number_words(docs: DataFrame, text: str) -> DataFrame:
+    """``others`` (the other columns), ``block`` and ``numbers``, 32 bits for each word; stored.
 
-        def out():
-            yield pa.RecordBatch.from_pydict({"word": pa.array(list(counts), pa.string()), "n": pa.array(list(counts.values()), pa.int64())})
-            counts.clear()
+    A number is a place in the block's ``words``, which its first row holds together with their ``counts``. All lower halves of a
+    text's numbers come first, then all upper halves, which are mostly 0 and take little room.
+    """
+    def make(texts):
+        blocks, numbers, words, counts = [], [], [], []
+        while len(blocks) < len(texts):
+            places, held, size = defaultdict(itertools.count().__next__), [], 0
+            for t in itertools.islice(texts, len(blocks), None):
+                held.append(np.fromiter(map(places.__getitem__, _word.findall((t or "").lower())), np.uint32))
+                size += len(held[-1])
+                if size >= _BLOCK:
+                    break
+            rest = [None] * (len(held) - 1)
+            blocks += [uuid.uuid4().int >> 65] * len(held)
+            numbers += [h.astype(np.uint16).tobytes() + (h >> 16).astype(np.uint16).tobytes() for h in held]
+            words += [list(places), *rest]
+            counts += [np.bincount(np.concatenate(held), minlength=len(places)), *rest]
+        return [blocks, numbers, words, counts]
 
-        for batch in batches:
-            for t in batch.column(0).to_pylist():
-                counts.update(_word.findall((t or "").lower()))
-                if len(counts) > 500_000:
-                    yield from out()
-        yield from out()
+    others = F.struct(*(docs[f"`{c}`"] for c in without(docs, [text, "word_classes", "log_shares"]).columns))
+    return store_rows(add_columns(docs.select(others.alias("others"), F.col(f"`{text}`").alias("text")), "text",
+                                  "block long, numbers binary, words array<string>, counts array<long>", make).drop("text"), "numbered")
 
-    sums = docs.select(text).mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in sums.orderBy(F.desc("n"), "word").limit(WORDS).collect()]
 
+def _block_words(numbered: DataFrame) -> DataFrame:
+    """``block, number, word, n``: each block's words."""
+    return (numbered.filter("words is not null").select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("number", "of"))
+            .select("block", "number", F.col("of.words").alias("word"), F.col("of.counts").alias("n")))
 
-class Classes(dict):
-    """Words to classes; an unknown word's class comes from its last two characters."""
 
-    def __init__(self, words: list[str]):
-        super().__init__((w, i) for i, w in enumerate(words))
+def _sum_counts(numbered: DataFrame) -> DataFrame:
+    return store_rows(_block_words(numbered).groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
 
-    def __missing__(self, word: str) -> int:
-        found = WORDS + zlib.crc32(word[-2:].encode("utf-8", "replace")) % ENDINGS
-        if len(self) < _REMEMBERED:
-            self[word] = found
-        return found
 
+def _most_frequent(counts: DataFrame) -> list[str]:
+    return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(WORDS).collect()]
 
-def classify_words(docs: DataFrame, words: list[str], text: str = "text") -> DataFrame:
-    """``docs`` with ``word_classes``, 16 bits for each word, in place of the text. A null text has no words."""
-    classes = Classes(words)
 
-    def make(texts):
-        return [[np.fromiter(map(classes.__getitem__, _word.findall((t or "").lower())), np.uint16).tobytes() for t in texts]]
+def count_words(docs: DataFrame, text: str = "text") -> list[str]:
+    """The ``WORDS`` most frequent words of all documents; ties go to the smaller word."""
+    return _most_frequent(_sum_counts(_number_words(docs, text)))
+
+
+def _class_of_each(counts: DataFrame, words: list[str]) -> DataFrame:
+    """``counts`` with ``class``."""
+    own = counts.sparkSession.createDataFrame([(w, i) for i, w in enumerate(words)], "word string, own int")
+    ending = WORDS + F.crc32(F.right("word", F.lit(2))) % ENDINGS
+    return counts.join(F.broadcast(own), "word", "left").select("word", "n", F.coalesce("own", ending).cast("int").alias("class"))
 
-    if text != "word_classes":
-        docs = without(docs, ["word_classes"]).withColumnRenamed(text, "word_classes")
-    return add_columns(docs, "word_classes", "word_classes binary", make)
+
+def classify_words(docs: DataFrame, words: list[str] | None = None, text: str = "text") -> DataFrame:
+    """``docs`` with ``word_classes``, 16 bits for each word, and ``log_shares`` in place of the text. A null text has no words.
+
+    ``words`` have classes of their own, by default the most frequent ones of ``docs``. Any other word's class comes from its
+    last two characters. ``log_shares`` sums the logarithms of the words' shares of their classes, counted over all of ``docs``.
+    """
+    numbered = _number_words(docs, text)
+    counts = _sum_counts(numbered)
+    classed = _class_of_each(counts, _most_frequent(counts) if words is None else words)
+    sizes = np.ones(CLASSES)
+    for row in classed.groupBy("class").agg(F.sum("n").alias("size")).collect():
+        sizes[row["class"]] = row["size"]
+    schema = T.StructType([numbered.schema["others"], *T.StructType.fromDDL("word_classes binary, log_shares double").fields])
+
+    def look_up(rows, known):
+        places = known["number"].to_numpy()
+        classes, logs = np.empty(len(places), np.uint16), np.empty(len(places))
+        classes[places] = known["class"].to_numpy()
+        logs[places] = known["n"].to_numpy()
+        logs = np.log(logs / sizes[classes])
+        halves = (np.frombuffer(n, np.uint16).reshape(2, -1) for n in rows["numbers"].to_pylist())
+        numbers = [low + (high.astype(np.uint32) << 16) for low, high in halves]
+        return pa.table({"others": rows["others"], "word_classes": pa.array([classes[n].tobytes() for n in numbers], pa.binary()),
+                         "log_shares": pa.array([logs[n].sum() for n in numbers], pa.float64())})
+
+    known = _block_words(numbered).select("block", "number", "word").join(classed, "word").select(F.col("block").alias("of"), "number", "class", "n")
+    found = numbered.select("block", "others", "numbers").groupBy("block").cogroup(known.groupBy("of")).applyInArrow(look_up, schema)
+    return found.select("others.*", "word_classes", "log_shares")
 
 
 def _line_up(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -194,5 +239,7 @@ def score_documents(classed: DataFrame, weights: np.ndarray) -> DataFrame:
         at, logs = np.flatnonzero(ids != CLASSES), np.zeros(len(ids) + 1)
         logs[at] = WindowNetwork(weights).log_probabilities(ids, at)
         sums = np.add.reduceat(logs, starts) if len(starts) else logs[:0]
-        return [sizes.tolist(), sums.tolist(), [s / n if n else None for s, n in zip(sums.tolist(), sizes.tolist())]]
-    return add_columns(classed, "word_classes", "n_tokens long, log_likelihood double, per_token double", make).drop("word_classes")
+        return [sizes.tolist(), sums.tolist()]
+    scored = add_columns(classed, "word_classes", "n_tokens long, log_likelihood double", make)
+    scored = scored.withColumn("log_likelihood", F.col("log_likelihood") + F.col("log_shares")).drop("word_classes", "log_shares", "per_token")
+    return scored.withColumn("per_token", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))
