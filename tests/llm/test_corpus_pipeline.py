@@ -25,3 +25,12 @@ def test_odd_documents_and_an_empty_table(spark):
         for name, stage in corpus_pipeline.STAGES:
             table = corpus_pipeline.store_rows(stage(spark, table, ""), name)
         assert table.filter(F.col("doc_id").isNull()).count() <= 1
+
+
+def test_repeated_passages_of_over_fifty_short_words_go(spark):
+    """Invented texts that share 51 words in 203 bytes."""
+    shared = " ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26)}x" for i in range(51))
+    texts = [f"{own * 30} {shared} {own.upper() * 30}" for own in ("one ", "two ")]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    rest = [r["text"] for r in corpus_pipeline.remove_repeated_passages(spark, docs, "").collect()]
+    assert len(rest) == 2 and not any(shared[20:-20] in t for t in rest)
