@@ -1,9 +1,9 @@
 """Finding credentials in texts: fixed patterns, and probabilistic automata inferred from what those patterns find.
 
 Credentials that the patterns label are the examples. Their prefix tree is folded into an automaton: states
-whose continuations are statistically alike become one. A second automaton describes ordinary strings of
-the same alphabet. A string that the first explains far better than the second looks like a credential,
-even where no pattern applies.
+whose continuations are statistically alike become one. Other automata describe ordinary strings of the same
+alphabet, with and without digits: names, paths and numbers, whose form no random key has. A string that the
+first explains far better than these looks like a credential, even where no pattern applies.
 """
 
 from __future__ import annotations
@@ -20,10 +20,15 @@ from pyspark.sql import functions as F
 from pingwise.llm.batches import add_columns
 
 KINDS = ("assign", "access", "hex")
+#: Ordinary strings without digits and with them; the second are rarer and would be lost among the first.
+ORDINARY = ("ordinary", "numbered")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
+_DIGIT = re.compile("[0-9]")
+#: Words, names with a short number and numbers, joined by marks. However many keys without a label a corpus holds, they stay out.
+_ORDINARY = re.compile(r"(?:(?:[a-z]*(?:[A-Z][a-z]{2,})*|[A-Z]+|[a-z]{3,}[0-9]{1,4}|[0-9]{1,8})(?:[+/_.=-]|$))+")
 #: Examples of each kind, and of ordinary strings, that automata are inferred from.
 EXAMPLES = 1000
 #: Merging states: chance of keeping alike states apart.
@@ -140,7 +145,7 @@ class Scanner:
     """The fixed patterns together with automata for the credentials' formats."""
 
     def __init__(self, examples: dict[str, list[str]]):
-        self.ordinary = Automaton(examples.get("ordinary", []))
+        self.ordinary = [Automaton(examples.get(name, [])) for name in ORDINARY if name == "ordinary" or examples.get(name)]
         self.formats = [(k, Automaton(examples[name])) for k, name in enumerate(KINDS) if examples.get(name)]
 
     def spans(self, text: str) -> list[tuple[int, int, int]]:
@@ -151,18 +156,18 @@ class Scanner:
             for m in other_candidates(text, spans):
                 symbols = m.group().translate(_SYMBOLS)
                 best, kind = max((a.explain(symbols), -k) for k, a in self.formats)
-                if best - self.ordinary.explain(symbols) > MARGIN:
+                if best - max(a.explain(symbols) for a in self.ordinary) > MARGIN:
                     added.append((m.start(), -kind, m.end()))
         return sorted(spans + added)
 
 
 def label_examples(docs: DataFrame, text: str = "text", examples: int = EXAMPLES) -> dict[str, list[str]]:
-    """Up to ``examples`` distinct credentials of each kind, and as many ordinary strings, from all texts.
+    """Up to ``examples`` distinct credentials of each kind, and as many of each kind of ordinary strings, from all texts.
 
     Those with the smallest checksums are taken, so the choice depends on neither order nor partitions.
     """
     def run(batches):
-        held: dict[str, set] = {k: set() for k in (*KINDS, "ordinary")}
+        held: dict[str, set] = {k: set() for k in (*KINDS, *ORDINARY)}
 
         def least(values: set) -> set:
             return set(sorted(values)[:examples])
@@ -173,7 +178,9 @@ def label_examples(docs: DataFrame, text: str = "text", examples: int = EXAMPLES
                 for start, kind, end in spans:
                     value = _ASSIGN.match(t, start).group(2) if kind == 0 else t[start:end]
                     held[KINDS[kind]].add((zlib.crc32(value.encode()), value))
-                held["ordinary"].update((zlib.crc32(v.encode()), v) for v in (m.group() for m in other_candidates(t, spans)))
+                for value in (m.group() for m in other_candidates(t, spans)):
+                    if _ORDINARY.fullmatch(value):
+                        held[ORDINARY[bool(_DIGIT.search(value))]].add((zlib.crc32(value.encode()), value))
                 for k, values in held.items():
                     if len(values) > 20 * examples:
                         held[k] = least(values)

@@ -23,6 +23,20 @@ def test_formats_are_recognised_without_a_pattern():
     assert sum(bool(scanner.spans(f"see {word()} here")) for _ in range(100)) == 0
 
 
+def test_many_keys_without_a_label_are_found(spark):
+    """Made-up keys: a few have a label, and most long strings of the corpus are keys of the same format without one."""
+    draw = random.Random(2)
+    for size in (12, 32):
+        key = lambda: "".join(draw.choices(string.ascii_letters + string.digits, k=size))
+        word = lambda: "".join(draw.choices(["the", "ing", "and", "tion", "er", "re"], k=7))
+        texts = [f"token={key()}" for _ in range(200)] + [f"see {key()} here" for _ in range(2000)] + [f"{word()} and {word()}.html" for _ in range(2000)]
+        texts += ["from " + ".".join(str(draw.randint(100, 255)) for _ in range(4)) for _ in range(50)]
+        docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(3)
+        found = {r["id"]: r["spans"] for r in secrets.find_secrets(docs, secrets.label_examples(docs)).collect()}
+        assert sum(bool(found[i]) for i in range(200, 2200)) >= 1900
+        assert not any(found[i] for i in range(2200, 4250))
+
+
 def test_odd_documents(spark, odd_docs, no_docs):
     examples = secrets.label_examples(odd_docs)
     rows = secrets.find_secrets(odd_docs, examples).collect()
