@@ -34,3 +34,12 @@ def test_repeated_passages_of_over_fifty_short_words_go(spark):
     docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
     rest = [r["text"] for r in corpus_pipeline.remove_repeated_passages(spark, docs, "").collect()]
     assert len(rest) == 2 and not any(shared[20:-20] in t for t in rest)
+
+
+def test_one_of_equal_rows_stays(spark):
+    """Invented texts; copies share an id or have none."""
+    texts = {1: "seven grey geese cross the frozen lake at dawn", None: "nobody knows who painted that old red barn door", 3: "trains to the coast leave twice an hour in summer"}
+    rows = [(i, t, "en", "a", len(t)) for i, t in texts.items()] * 2 + [(9, texts[None], "en", "a", 47)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").repartition(3)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == [(1, texts[1]), (3, texts[3]), (9, texts[None])]
