@@ -36,8 +36,7 @@ SIDE = 2
 _INNER, _HIDDEN = 16, 32
 _SHAPES = {"embed": (CLASSES + 1, _INNER), "inner": (2 * SIDE * _INNER, _HIDDEN), "inner_bias": (_HIDDEN,),
            "groups": (_HIDDEN, GROUPS), "groups_bias": (GROUPS,), "members": (GROUPS, _HIDDEN, GROUP), "members_bias": (GROUPS, GROUP)}
-#: Every so many-th word of every document is a training target.
-TRAIN_STEP = 16
+#: Each round's training targets are every ``ROUNDS``-th word from its own offset, so each word is a target once.
 ROUNDS = 2
 _BATCH, _RATE = 512, 0.05
 #: Words scored at a time.
@@ -200,21 +199,24 @@ class WindowNetwork:
             members[g], members_bias[g] = h[places].T @ y, y.sum(axis=0)
         back *= 1 - h * h
         embed = np.zeros_like(p["embed"])
-        np.add.at(embed, around.ravel(), (back @ p["inner"].T).reshape(-1, _INNER))
+        order = np.argsort(around, axis=None, kind="stable")
+        sorted_ = around.ravel()[order]
+        first = np.flatnonzero(np.append(True, sorted_[1:] != sorted_[:-1]))
+        embed[sorted_[first]] = np.add.reduceat((back @ p["inner"].T).reshape(-1, _INNER)[order], first)
         slope = np.concatenate([g.ravel() for g in (embed, x.T @ back, back.sum(axis=0), h.T @ z, z.sum(axis=0), members, members_bias)])
         self.squares += slope * slope
         self.weights -= _RATE * slope / np.sqrt(self.squares)
 
 
 def train_network(classed: DataFrame) -> np.ndarray:
-    """Weights trained on every document of ``classify_words``. The driver sees only the average, whose size is fixed."""
+    """Weights trained on every word of ``classify_words``. The driver sees only the average, whose size is fixed."""
     weights = WindowNetwork().weights
     for round_ in range(ROUNDS):
         def run(batches, start=weights, shift=round_):
             network, seen = WindowNetwork(start), 0
             for batch in batches:
                 ids, _, _ = _line_up(batch.column(0).to_pylist())
-                at = np.flatnonzero(ids != CLASSES)[shift::TRAIN_STEP]
+                at = np.flatnonzero(ids != CLASSES)[shift::ROUNDS]
                 at = np.random.default_rng(2).permutation(at)
                 for k in range(0, len(at), _BATCH):
                     network.train(ids, at[k:k + _BATCH])
