@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingwise.llm import (
-    byte_bpe, language_id, lm_scoring, packing, quality, secrets, sharding, simhash_dedup, suffix_dedup, vector_search,
+    byte_bpe, language_id, lm_scoring, packing, personal_data, quality, secrets, sharding, simhash_dedup, source_audit,
+    suffix_dedup, vector_search,
 )
 from pingwise.session import store_rows
 from pingwise.sources.tables import table_path
@@ -70,11 +71,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find credentials in every whole text: by fixed patterns, and by formats inferred from what those find."""
-    docs = _documents(spark, data_dir, "doc_id", "text")
-    found = secrets.find_secrets(docs, secrets.label_examples(docs))
-    names = F.array(*map(F.lit, secrets.KINDS))
+def _span_digests(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Counts per kind and a digest of ``pattern_spans``, and all ``spans`` as ``kind:start:end`` joined by commas."""
+    names = F.array(*map(F.lit, kinds))
 
     def joined(spans: str):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
@@ -82,8 +81,19 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def counted(kind: int):
         return F.size(F.filter("pattern_spans", lambda s: s["kind"] == kind)).cast("long")
 
-    counts = {f"n_{name}": counted(k) for k, name in enumerate(secrets.KINDS)}
-    return found.select("doc_id", *(c.alias(n) for n, c in counts.items()), F.sha2(joined("pattern_spans"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+    return found.select("doc_id", *(counted(k).alias(f"n_{name}") for k, name in enumerate(kinds)),
+                        F.sha2(joined("pattern_spans"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find credentials in every whole text: by fixed patterns, and by formats inferred from what those find."""
+    docs = _documents(spark, data_dir, "doc_id", "text")
+    return _span_digests(secrets.find_secrets(docs, secrets.label_examples(docs)), secrets.KINDS)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find e-mail and network addresses, card and phone numbers in every whole text, plain and disguised."""
+    return _span_digests(personal_data.find_personal_data(_documents(spark, data_dir, "doc_id", "text")), personal_data.KINDS)
 
 
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,3 +108,8 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir, "doc_id", "text")
     classed = store_rows(lm_scoring.classify_words(docs), "word_classes")
     return lm_scoring.score_documents(classed, lm_scoring.train_network(classed))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the wording of all sources of each language, and list the terms that set each source apart."""
+    return source_audit.audit_sources(_documents(spark, data_dir, "lang", "source", "text"))
