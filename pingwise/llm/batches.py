@@ -15,18 +15,19 @@ def without(df: DataFrame, names) -> DataFrame:
     return df.select(*(df[f"`{c}`"] for c in df.columns if c.lower() not in taken))
 
 
-def add_columns(df: DataFrame, reads: str, schema: str, make: Callable) -> DataFrame:
+def add_columns(df: DataFrame, reads: str, schema: str, make: Callable, keep: bool = True) -> DataFrame:
     """``df`` with the columns of ``schema``, which ``make`` computes from the column ``reads``.
 
     ``make`` gets the values of one batch as a list and returns one list per new
-    column. Other columns pass through as Arrow data. A column that already has
+    column. Other columns pass through as Arrow data, ``reads`` only if ``keep`` is true. A column that already has
     the name of a new one is replaced.
     """
     new = T.StructType.fromDDL(schema)
-    rest = [c for c in df.columns if c.lower() not in {f.name.lower() for f in new}]
-    # the read column travels a second time at the end, so it may itself be replaced
-    sent = df.select(*(df[f"`{c}`"] for c in rest), df[f"`{reads}`"].alias("\x00read"))
-    out = T.StructType([f for f in sent.schema.fields[:-1]] + new.fields)
+    rest = [c for c in df.columns if c.lower() not in {f.name.lower() for f in new} and c.lower() != reads.lower()]
+    passed = keep and reads.lower() not in {f.name.lower() for f in new}
+    # the column that is read travels last and once
+    sent = df.select(*(df[f"`{c}`"] for c in rest), df[f"`{reads}`"])
+    out = T.StructType(sent.schema.fields[:len(rest) + passed] + new.fields)
 
     def run(batches):
         from pyspark.sql.pandas.types import to_arrow_schema
@@ -34,6 +35,6 @@ def add_columns(df: DataFrame, reads: str, schema: str, make: Callable) -> DataF
         for batch in batches:
             made = make(batch.column(batch.num_columns - 1).to_pylist())
             arrays = [a if isinstance(a, pa.Array) else pa.array(a, t) for a, t in zip(made, types, strict=True)]
-            yield pa.RecordBatch.from_arrays(batch.columns[:-1] + arrays, names=out.names)
+            yield pa.RecordBatch.from_arrays(batch.columns[:len(rest) + passed] + arrays, names=out.names)
 
     return sent.mapInArrow(run, out)

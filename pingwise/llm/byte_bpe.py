@@ -186,19 +186,20 @@ def in_blocks(texts: list, chars: int = BLOCK_CHARS):
 class WordwiseEncoder:
     """Encodes texts word by word and remembers the words.
 
-    ``encode_words`` turns a sorted list of strings into their token ids as
-    little-endian unsigned 32-bit integers; it gets every new word of a block of texts at once.
+    ``encode_words`` turns a list of strings into their token ids as little-endian unsigned 32-bit integers. It gets every new
+    word of a block of texts at once, each with the blank before it; ``encode_firsts``, by default the same, gets what
+    the texts begin with.
     """
 
-    def __init__(self, encode_words):
-        self.encode_words = encode_words
+    def __init__(self, encode_words, encode_firsts=None):
+        self.encode_words, self.encode_firsts = encode_words, encode_firsts or encode_words
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         out = []
         for block in in_blocks([t or "" for t in texts]):
             words = [blank_separated(t) for t in block]
-            firsts = self.encode_words([w[0] for w in words])
+            firsts = self.encode_firsts([w[0] for w in words])
             rest = [w[1:] for w in words]
             met = set().union(*rest)
             if len(self.known) >= REMEMBERED:  # common words are in this block too, and stay

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import struct
-import zlib
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,7 +21,8 @@ SEQUENCE_LENGTH = 1024
 GROUP_PIECES = 50_000
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-_encoders: dict[int, WordwiseEncoder] = {}
+#: Words that the tokenizer gets as one string.
+_JOINED = 256
 
 
 def read_tokenizer(folder: str | None = None) -> str:
@@ -31,16 +32,28 @@ def read_tokenizer(folder: str | None = None) -> str:
 
 
 def _encoder(tokenizer: str) -> WordwiseEncoder:
-    """One encoder per tokenizer and Python worker, kept from task to task."""
-    key = zlib.crc32(tokenizer.encode())
-    if key not in _encoders:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
-        from tokenizers import Tokenizer
-        t = Tokenizer.from_str(tokenizer)
-        t.encode_special_tokens = True  # their strings in a text are ordinary text
-        _encoders[key] = WordwiseEncoder(
-            lambda words: [struct.pack(f"<{len(e)}I", *e.ids) for e in t.encode_batch_fast(words, add_special_tokens=False)])
-    return _encoders[key]
+    """An encoder for one task; its memory goes when the task ends."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
+    from tokenizers import Tokenizer
+    t = Tokenizer.from_str(tokenizer)
+    t.encode_special_tokens = True  # their strings in a text are ordinary text
+    n_bytes = np.zeros(t.get_vocab_size(), np.int64)
+    for token, i in t.get_vocab().items():  # one character stands for each byte
+        n_bytes[i] = len(token)
+
+    def encode_apart(texts: list[str]) -> list[bytes]:
+        return [struct.pack(f"<{len(e)}I", *e.ids) for e in t.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        """No token reaches from one word into the blank before the next, so many words are encoded as one string and cut again."""
+        joined = ["".join(words[k:k + _JOINED]) for k in range(0, len(words), _JOINED)]
+        ids = np.fromiter(chain.from_iterable(e.ids for e in t.encode_batch_fast(joined, add_special_tokens=False)), "<u4")
+        word_ends = np.cumsum(np.fromiter((len(w.encode()) for w in words), np.int64, len(words)))
+        cuts = (4 * (np.searchsorted(np.cumsum(n_bytes[ids]), word_ends) + 1)).tolist()
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *cuts], cuts)]
+
+    return WordwiseEncoder(encode_words, encode_apart)
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer: str, text: str = "text", length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -50,8 +63,9 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, text: str = "text", length:
     other columns of ``docs`` stay; ``start``, ``length``, ``ids`` and ``doc_tokens`` are added.
     """
     def run(batches):
+        encoder = _encoder(tokenizer)
         for batch in batches:
-            ids = [i + bytes(4) for i in _encoder(tokenizer).encode(batch.column(batch.num_columns - 1).to_pylist())]
+            ids = [i + bytes(4) for i in encoder.encode(batch.column(batch.num_columns - 1).to_pylist())]
             rows, starts = [], []
             for k, i in enumerate(ids):
                 starts += range(0, len(i) // 4, length)

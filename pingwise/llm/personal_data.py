@@ -208,4 +208,4 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
         keys = ("start", "kind", "end")
         return [[[dict(zip(keys, s)) for s in find(t or "")] for t in texts] for find in (all_spans, pattern_spans)]
     span = "array<struct<start: int, kind: int, end: int>>"
-    return add_columns(docs, text, f"spans {span}, pattern_spans {span}", make)
+    return add_columns(docs, text, f"spans {span}, pattern_spans {span}", make, keep=False)

@@ -124,10 +124,10 @@ def near_groups(codes: np.ndarray, block: int, distance: int) -> tuple[np.ndarra
 
 
 def add_fingerprints(docs: DataFrame, text: str = "text", shingle_words: int = 4) -> DataFrame:
-    """Add ``fingerprint``, 64 bits as a signed long; an existing column of the name is replaced."""
+    """Put ``fingerprint``, 64 bits as a signed long, in place of the text; an existing column of the name is replaced."""
     def make(texts):
         return [np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64).tolist()]
-    return add_columns(docs, text, "fingerprint long", make)
+    return add_columns(docs, text, "fingerprint long", make, keep=False)
 
 
 def link_fingerprints(codes: DataFrame, distance: int) -> DataFrame:

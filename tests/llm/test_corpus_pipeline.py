@@ -43,3 +43,16 @@ def test_one_of_equal_rows_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").repartition(3)
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
     assert sorted((r["doc_id"], r["text"]) for r in kept) == [(1, texts[1]), (3, texts[3]), (9, texts[None])]
+
+
+def test_columns_named_like_results_keep_their_values(spark):
+    """Invented texts; no ``n_chars``, but columns that share names with what the stages compute."""
+    names = ["score", "lang_pred", "before", "kept", "n_bytes", "n_removed", "n_spans", "spans", "others", "clean", "number", "doc", "row_key"]
+    texts = ["The harbour was quiet that night and nobody saw the boat leave.", "Bread rises slowly in a cold kitchen, so begin the evening before."]
+    rows = [(i, t, "en", *(f"{n} {i}" for n in names)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, " + ", ".join(f"{n} string" for n in names))
+    stages = dict(corpus_pipeline.STAGES[:-1])
+    for name, stage in stages.items():
+        got = stage(spark, docs, "")
+        assert got.columns == docs.columns
+        assert sorted(map(tuple, got.collect())) == rows, name
