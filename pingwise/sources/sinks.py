@@ -1,6 +1,6 @@
-"""Writers for the stored tables: idempotent event upserts and partition-replacing refreshes.
+"""Writers for the stored tables: event upserts by added files, and partition-replacing refreshes.
 
-Plain Parquet tables have no MERGE, so replacing rows by key is done per
+Plain Parquet tables have no MERGE, so where stored rows themselves are replaced by key, that is done per
 partition: the affected partitions are rebuilt into a staging folder (never
 writing a path that is being read), then swapped in with dynamic partition
 overwrite. Running the same write twice leaves the table unchanged.
@@ -8,11 +8,15 @@ overwrite. Running the same write twice leaves the table unchanged.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pingwise.schemas import USER_EVENTS
 from pingwise.session import scratch_path
+from pingwise.sources.versions import VersionedTable
 
 EVENT_COLUMNS = ["event_id", "event_time", "user_id", "latitude", "longitude", "poi_range", "poi_name", "poi_info"]
 
@@ -59,14 +63,22 @@ def replace_by_key(spark: SparkSession, rows: DataFrame, path: str, key, partiti
         rows.unpersist()
 
 
-def write_events(spark: SparkSession, events: DataFrame, path: str) -> None:
-    """Store enriched events partitioned by event date, replacing rows with the same ``event_id``."""
-    rows = events.select(*EVENT_COLUMNS).withColumn("event_date", F.to_date("event_time"))
-    replace_by_key(spark, rows, path, "event_id", "event_date")
+def events_table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, T.StructType([*USER_EVENTS.fields, T.StructField("event_date", T.DateType())]), ["event_id"], "event_date")
+
+
+def write_events(spark: SparkSession, events: DataFrame, path: str, batch: str | None = None) -> None:
+    """Add enriched events, partitioned by event date; each replaces the stored row with its ``event_id``.
+
+    Only the new rows are written. A ``batch`` of the same name is stored once; without a name every call is a batch of its own.
+    """
+    rows = events.select(*EVENT_COLUMNS).dropDuplicates(["event_id"]).withColumn("event_date", F.to_date("event_time"))
+    events_table(spark, path).append(rows, batch or uuid.uuid4().hex)
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(USER_EVENTS).parquet(path).select(*EVENT_COLUMNS)
+    """The newest row of every event."""
+    return events_table(spark, path).current().select(*EVENT_COLUMNS)
 
 
 def refresh_rollup(rows: DataFrame, path: str, partition_col: str) -> None:

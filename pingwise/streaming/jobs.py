@@ -10,14 +10,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pingwise.operators import messages, rollups
+from pingwise.operators import messages
 from pingwise.plans.enrichment import enrich_pings
+from pingwise.plans.stored_rollups import ROLLUPS, StoredRollup
 from pingwise.schemas import MESSAGE_REQUESTS, PING_FEED, USER_EVENTS
 from pingwise.sources.pings import parse_ping_values, PARSED_COLUMNS
 from pingwise.sources.sinks import replace_by_key, table_exists, write_events
 from pingwise.sources.tables import spread_small
+from pingwise.sources.versions import VersionedTable
 
 RUN_ONCE = {"availableNow": True}
 
@@ -47,8 +50,8 @@ def enrich_ping_stream(spark: SparkSession, feed_source, load_shops, load_users,
 
     ``load_shops`` and ``load_users`` return the current dimension snapshots and
     are called for every micro-batch, so catalogue and user changes are seen as
-    they happen. Events go to ``out_dir/user_events`` (partitioned by event date,
-    replaced by event id, so a replayed micro-batch changes nothing); rejected
+    they happen. Events go to ``out_dir/user_events`` (partitioned by event date; the newest
+    row of an event id counts, and a replayed micro-batch changes nothing); rejected
     records to ``out_dir/ping_rejects`` (one partition per micro-batch).
     """
     events_path = os.path.join(out_dir, "user_events")
@@ -61,7 +64,7 @@ def enrich_ping_stream(spark: SparkSession, feed_source, load_shops, load_users,
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(rejects_path))
         valid = parsed.filter(F.col("reason").isNull()).select(*PARSED_COLUMNS)
-        write_events(spark, enrich_pings(valid, load_shops(), load_users()), events_path)
+        write_events(spark, enrich_pings(valid, load_shops(), load_users()), events_path, f"stream-{epoch}")
         parsed.unpersist()
 
     stream = _read_stream(spark, PING_FEED, feed_source)
@@ -70,78 +73,60 @@ def enrich_ping_stream(spark: SparkSession, feed_source, load_shops, load_users,
 
 # Rollups kept current ------------------------------------------------------------------------
 
-def _upsert_sink(spark, path: str, keys: list[str], partition_col: str):
-    def per_batch(batch: DataFrame, epoch: int) -> None:
-        replace_by_key(spark, batch, path, keys, partition_col)
-    return per_batch
-
-
-def _stream_agg(spark, events_source, out_dir: str, name: str, build, keys, partition_col,
-                trigger) -> StreamingQuery:
-    events = _read_stream(spark, USER_EVENTS, events_source)
-    agg = build(events)
-    path = os.path.join(out_dir, name)
-    return _start(agg.writeStream.outputMode("update").foreachBatch(_upsert_sink(spark, path, keys, partition_col)),
-                  os.path.join(out_dir, f"_checkpoint_{name}"), trigger)
+def _positions(spark: SparkSession, out_dir: str) -> VersionedTable:
+    schema = "user_id bigint, event_time timestamp, event_id bigint, latitude double, longitude double, poi_info string, store_part int"
+    return VersionedTable(spark, os.path.join(out_dir, "latest_positions"), T.StructType.fromDDL(schema), ["user_id"], "store_part")
 
 
-def _visits_state(events: DataFrame) -> DataFrame:
-    return (rollups.with_shop(events)
-            .groupBy(F.col("poi_name").alias("shop_id"), F.date_trunc("hour", "event_time").alias("hour"))
-            .agg(F.count(F.lit(1)).alias("visits"), F.size(F.collect_set("user_id")).alias("unique_visitors"),
-                 F.sum("poi_range").alias("_dist"))
-            .select("shop_id", "hour", "visits", F.col("unique_visitors").cast("long"),
-                    (F.col("_dist") / F.col("visits")).alias("avg_distance"), F.to_date("hour").alias("store_part")))
+def _newest_positions(rows: DataFrame) -> DataFrame:
+    """Each user's newest event; of equal times the greater event id counts."""
+    newest = F.max(F.struct("event_time", "event_id", "latitude", "longitude", "poi_info")).alias("_l")
+    return rows.groupBy("user_id").agg(newest).select("user_id", "_l.*", F.lit(0).alias("store_part"))
 
 
-def _daily_state(events: DataFrame) -> DataFrame:
-    return (events.groupBy("user_id", F.to_date("event_time").alias("day"))
-            .agg(F.count(F.lit(1)).alias("total_events"), F.size(F.collect_set("poi_name")).alias("unique_shops"),
-                 F.sum("poi_range").alias("total_distance"))
-            .select("user_id", "day", "total_events", F.col("unique_shops").cast("long"), "total_distance",
-                    F.col("day").alias("store_part")))
+def _add_positions(table: VersionedTable, batch: DataFrame, name: str) -> None:
+    """Store the positions that a batch renews; a user whose stored position is newer keeps it."""
+    new = _newest_positions(batch).persist()
+    try:
+        stored = table.current(without=name).join(new.select("user_id"), "user_id", "left_semi")
+        both = _newest_positions(new.unionByName(stored))
+        table.append(both, name)
+    finally:
+        new.unpersist()
 
 
-def _heat_state(events: DataFrame) -> DataFrame:
-    return (events.groupBy(F.date_trunc("hour", "event_time").alias("hour"),
-                           rollups.heat_bucket("latitude").alias("lat_bucket"),
-                           rollups.heat_bucket("longitude").alias("lon_bucket"))
-            .agg(F.count(F.lit(1)).alias("activity_count"))
-            .withColumn("store_part", F.to_date("hour")))
+STREAM_ROLLUPS = (*ROLLUPS, "latest_positions")
 
 
-def _positions_state(events: DataFrame) -> DataFrame:
-    return (events.groupBy("user_id")
-            .agg(F.max(F.struct("event_time", "event_id", "latitude", "longitude", "poi_info")).alias("_l"))
-            .select("user_id", F.col("_l.latitude").alias("latitude"), F.col("_l.longitude").alias("longitude"),
-                    F.nullif(F.col("_l.poi_info"), F.lit("")).alias("message"),
-                    F.col("_l.event_time").alias("last_time"), F.pmod(F.xxhash64("user_id"), F.lit(16)).alias("store_part")))
+def stream_rollup(spark: SparkSession, name: str, events_source, out_dir: str, trigger: dict | None = None,
+                  lateness_days: int | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+    """Keep one rollup current from a stream of events.
 
+    What each micro-batch changes is added to the table under ``out_dir``; stored rows and files are never rewritten, and
+    the stream itself holds no state but its position. Late events of any age change their own bucket. With
+    ``lateness_days`` old days are closed instead, see :meth:`StoredRollup.add`.
+    """
+    if name == "latest_positions":
+        table = _positions(spark, out_dir)
 
-STREAM_ROLLUPS = {
-    "shop_visits_hourly": (_visits_state, ["shop_id", "hour"]),
-    "user_activity_daily": (_daily_state, ["user_id", "day"]),
-    "location_heatmap_hourly": (_heat_state, ["hour", "lat_bucket", "lon_bucket"]),
-    "latest_positions": (_positions_state, ["user_id"]),
-}
-
+        def per_batch(batch: DataFrame, epoch: int) -> None:
+            _add_positions(table, batch, f"stream-{epoch}")
+    else:
+        rollup = StoredRollup(spark, name, os.path.join(out_dir, name))
 
-def stream_rollup(spark: SparkSession, name: str, events_source, out_dir: str,
-                  trigger: dict | None = None) -> StreamingQuery:
-    """Keep one rollup current from a stream of events (update mode, upsert by key per micro-batch).
+        def per_batch(batch: DataFrame, epoch: int) -> None:
+            rollup.add(spread_small(batch), f"stream-{epoch}", lateness_days)
 
-    State lives in the checkpointed state store with no watermark, so late rows
-    of any age update their own bucket. Distinct counts keep the distinct values
-    per key in state.
-    """
-    build, keys = STREAM_ROLLUPS[name]
-    return _stream_agg(spark, events_source, out_dir, name, build, keys, "store_part", trigger)
+    events = _read_stream(spark, USER_EVENTS, events_source, files_per_batch)
+    return _start(events.writeStream.foreachBatch(per_batch), os.path.join(out_dir, f"_checkpoint_{name}"), trigger)
 
 
 def read_rollup(spark: SparkSession, name: str, out_dir: str) -> DataFrame:
-    build, _ = STREAM_ROLLUPS[name]
-    schema = build(spark.createDataFrame([], USER_EVENTS)).schema
-    return spark.read.schema(schema).parquet(os.path.join(out_dir, name)).drop("store_part")
+    """The rollup over all events that the stream has seen."""
+    if name == "latest_positions":
+        return _positions(spark, out_dir).current().select(
+            "user_id", "latitude", "longitude", F.nullif("poi_info", F.lit("")).alias("message"), F.col("event_time").alias("last_time"))
+    return StoredRollup(spark, name, os.path.join(out_dir, name)).current()
 
 
 # Notifications -------------------------------------------------------------------------------
