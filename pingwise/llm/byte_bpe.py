@@ -191,7 +191,8 @@ class WordwiseEncoder:
     the texts begin with.
     """
 
-    def __init__(self, encode_words, encode_firsts=None):
+    def __init__(self, encode_words, encode_firsts=None, remembered: int = REMEMBERED):
+        self.remembered = remembered
         self.encode_words, self.encode_firsts = encode_words, encode_firsts or encode_words
         self.known: dict[str, bytes] = {}
 
@@ -202,7 +203,7 @@ class WordwiseEncoder:
             firsts = self.encode_firsts([w[0] for w in words])
             rest = [w[1:] for w in words]
             met = set().union(*rest)
-            if len(self.known) >= REMEMBERED:  # common words are in this block too, and stay
+            if len(self.known) >= self.remembered:  # common words are in this block too, and stay
                 self.known = {w: self.known[w] for w in met & self.known.keys()}
             new = sorted(met.difference(self.known))
             made = dict(zip(new, self.encode_words([" " + w for w in new])))
