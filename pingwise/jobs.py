@@ -7,7 +7,6 @@ rerun of a report gives the same answer.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -358,7 +357,7 @@ def message_reuse_stats(spark, data_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def message_service(spark, data_dir, generator=None) -> DataFrame:
-    return messages.message_service(_requests(spark, data_dir), generator, store=lambda df: df.checkpoint()).drop("generated_at")
+    return messages.message_service(_requests(spark, data_dir), generator, store=lambda df: store_rows(df, "messages")).drop("generated_at")
 
 
 def message_service_generator(spark, data_dir) -> DataFrame:
@@ -375,7 +374,7 @@ def generate_messages(spark, data_dir, generator=None) -> DataFrame:
     prompts = (messages.build_prompts(requests.join(gens, "request_id", "left_semi"))
                .join(messages.template_messages(requests).select("request_id", F.col("message").alias("fallback")),
                      "request_id"))
-    return messages.generate_messages(prompts, generator)
+    return store_rows(messages.generate_messages(prompts, generator), "messages")  # so that reading twice calls the generator once
 
 
 # Calendar and the catalogue job's run decision -----------------------------------------------
@@ -448,9 +447,8 @@ def backfill_events(spark, data_dir, start="2027-01-03 00:00:00", end="2027-01-0
                     events_path=None) -> DataFrame:
     """Enrich a replayed range and replace its events (by event id) in the events table."""
     shops, users_ = _dims(spark, data_dir)
-    events = enrichment.enrich_pings(pings.replay_pings(_feed(spark, data_dir), start, end, user_ids), shops, users_)
-    # Persisted so the write and the returned rows share one enrichment run.
-    events = events.persist(StorageLevel.MEMORY_AND_DISK)
+    # stored, so that the events table and the returned rows share one enrichment run
+    events = store_rows(enrichment.enrich_pings(pings.replay_pings(_feed(spark, data_dir), start, end, user_ids), shops, users_), "events")
     sinks.write_events(spark, events, events_path or scratch_path(spark, "user_events"))
     return events
 
@@ -465,7 +463,7 @@ def rebuild_user_state(spark, data_dir, user_ids=None, as_of="2027-01-08 00:00:0
     wanted = users_.select("user_id").distinct() if user_ids is None else spark.createDataFrame(
         [(int(u),) for u in user_ids], "user_id bigint")
     valid = valid.join(wanted, "user_id", "left_semi")
-    events = enrichment.enrich_pings(valid, shops, users_).persist(StorageLevel.MEMORY_AND_DISK)
+    events = store_rows(enrichment.enrich_pings(valid, shops, users_), "events")
     sinks.write_events(spark, events, events_path or scratch_path(spark, "user_events"))
     return events.groupBy("user_id").agg(F.countDistinct("event_id").alias("events_reprocessed"))
 

@@ -15,7 +15,6 @@ pairs, each round a join and an aggregate.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -167,20 +166,18 @@ def _resolve_new_rows(unmatched: DataFrame, radius_m: float) -> DataFrame:
     ties). Rows with no earlier neighbour are decided at once; each further round
     (a join and an aggregate over the candidate pairs) decides the rows whose
     earlier neighbours are all decided. Chains of same-name rows within 100 m of
-    each other are short, so few rounds run; the lineage is cut every few rounds.
+    each other are short, so few rounds run.
     """
-    pairs = _earlier_pairs(unmatched, radius_m).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = store_rows(_earlier_pairs(unmatched, radius_m), "pairs")
     blockers = pairs.select("_rid").distinct()
     decided = (unmatched.select("_rid").join(blockers, "_rid", "left_anti")
                .select("_rid", F.lit(None).cast("long").alias("_target")))
     pending = pairs.select("_rid").distinct()
-    rounds = 0
     while True:
-        decided = decided.persist(StorageLevel.MEMORY_AND_DISK)
-        pending = pending.join(decided.select("_rid"), "_rid", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+        decided = store_rows(decided, "decided")
+        pending = store_rows(pending.join(decided.select("_rid"), "_rid", "left_anti"), "pending")
         if pending.isEmpty():
             return decided
-        rounds += 1
         status = decided.select(F.col("_rid").alias("_eid"), F.col("_target").isNull().alias("_is_new"))
         p = pairs.join(pending, "_rid", "left_semi").join(status, "_eid", "left")
         summary = (p.groupBy("_rid")
@@ -193,8 +190,6 @@ def _resolve_new_rows(unmatched: DataFrame, radius_m: float) -> DataFrame:
                 .groupBy("_rid").agg(F.min(F.struct("_eord", "_eid")).alias("_e")))
         newly = ready.join(near, "_rid", "left").select("_rid", F.col("_e._eid").alias("_target"))
         decided = decided.unionByName(newly)
-        if rounds % 5 == 0:
-            decided = decided.checkpoint()
 
 
 def classify_fetch(feed: DataFrame, catalogue: DataFrame, radius_m: float = MATCH_RADIUS_M) -> DataFrame:

@@ -14,13 +14,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pingwise.functions.text import age_band, normalized_interests
 from pingwise.functions.time import ts
+from pingwise.session import store_rows
 
 # Categories with their own template; their messages also live longer.
 TEMPLATE_CATEGORIES = ["ristorante", "bar", "abbigliamento", "supermercato"]
@@ -29,11 +29,11 @@ LONG_TTL_HOURS = 48
 
 # Fallback wording per template; {name} is replaced by the shop name.
 TEMPLATES = {
-    "ristorante": "A due passi da te {name} ti aspetta a tavola: oggi un assaggio in omaggio!",
-    "bar": "Pausa caffè? Da {name}, qui vicino, la seconda tazzina è offerta.",
-    "abbigliamento": "Nuovi arrivi da {name}, proprio accanto a te: passa a dare un'occhiata.",
-    "supermercato": "Fai la spesa da {name}, a pochi metri: offerte fresche ti aspettano.",
-    "generic": "Sei vicino a {name}: fermati a scoprire le novità di oggi!",
+    "ristorante": "Il menu del giorno di {name} è pronto. Tavolo libero, buon appetito!",
+    "bar": "Un espresso da {name}? Il bancone si trova dietro la prossima curva.",
+    "abbigliamento": "{name} ha rinnovato la vetrina: trova la tua taglia prima che finisca.",
+    "supermercato": "Manca qualcosa in frigo? {name} è aperto e sulla tua strada.",
+    "generic": "Oggi {name} ha una sorpresa per chi entra. Bastano due minuti.",
 }
 
 PROMPT_TEMPLATE = (
@@ -172,13 +172,14 @@ def message_reuse(requests: DataFrame, with_ttl: bool = False, chunk_days: int =
     parts = max(spark.sparkContext.defaultParallelism, 1)
     keyed = (requests.select("request_id", "request_time", segment_key().alias("segment_key"),
                              ttl_hours().cast("int").alias("ttl_hours"))
-             .withColumn("_chunk", F.floor(F.unix_seconds("request_time") / (chunk_days * 86400)).cast("long"))
-             .persist(StorageLevel.MEMORY_AND_DISK))
+             .withColumn("_chunk", F.floor(F.unix_seconds("request_time") / (chunk_days * 86400)).cast("long")))
+    keyed = store_rows(keyed, "keyed_requests")
     firsts = keyed.groupBy("segment_key", "_chunk").agg(F.min("request_time").alias("_first"),
                                                         F.first("ttl_hours").alias("_ttl"))
-    marked = _fold(keyed.withColumn("_g_in", F.lit(None).cast("timestamp")), parts).persist(StorageLevel.MEMORY_AND_DISK)
+    marked = _fold(keyed.withColumn("_g_in", F.lit(None).cast("timestamp")), parts)
+    marked = store_rows(marked, "marked_requests")
     used = firsts.select("segment_key", "_chunk", F.lit(None).cast("timestamp").alias("_used"))
-    firsts = firsts.persist(StorageLevel.MEMORY_AND_DISK)
+    firsts = store_rows(firsts, "first_requests")
     rounds = 0
     while True:
         outs = marked.groupBy("segment_key", "_chunk").agg(F.max("generated_at").alias("_out"))
@@ -188,9 +189,8 @@ def message_reuse(requests: DataFrame, with_ttl: bool = False, chunk_days: int =
         # The incoming generation matters only while it is still live at the chunk's first request.
         live = F.col("_prev") + F.make_dt_interval(hours=F.col("_ttl")) >= F.col("_first")
         state = state.withColumn("_need", F.when(live, F.col("_prev")))
-        dirty = (state.filter(~F.col("_need").eqNullSafe(F.col("_used")))
-                 .select("segment_key", "_chunk", F.col("_need").alias("_g_in"))
-                 .persist(StorageLevel.MEMORY_AND_DISK))
+        dirty = store_rows(state.filter(~F.col("_need").eqNullSafe(F.col("_used")))
+                           .select("segment_key", "_chunk", F.col("_need").alias("_g_in")), "chunks_to_fold")
         if dirty.isEmpty():
             break
         rounds += 1

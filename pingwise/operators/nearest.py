@@ -17,14 +17,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pingwise.functions.geo import (SHORT_LINE_LIMIT_M, WGS84_A, WGS84_E2, WGS84_MIN_RADIUS, chord_for_metres,
                                    ellipsoid_distance_m, short_line_m, unit_vector)
-from pingwise.session import shared_dir
+from pingwise.session import shared_dir, store_rows
 
 TIE_M = 0.001
 # Largest radius of curvature (at the poles), a / sqrt(1 - e^2).
@@ -196,9 +195,7 @@ def nearest_shop(points: DataFrame, shops: DataFrame, lat: str = "latitude", lon
     shared_dir(spark)
 
     pts = _with_xyz(points.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull()), lat, lon, "p_")
-    # Persisted rather than checkpointed: this is as large as the input, its lineage is a single
-    # join, and a lost block is recomputed deterministically.
-    fine = _array_level(pts, shop_pts, size, n_shops, lat, lon).persist(StorageLevel.MEMORY_AND_DISK)
+    fine = store_rows(_array_level(pts, shop_pts, size, n_shops, lat, lon), "nearest")
     done = fine.filter("_ok").select(*out_cols, "_best")
     rest = fine.filter(~F.col("_ok")).select(*out_cols)
     if rest.isEmpty():

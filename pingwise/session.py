@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,12 +68,33 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "work", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+_stored = threading.local()
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession):
+    """Remove what :func:`store_rows` writes inside the block when it ends, and nothing else.
+
+    For work that leaves its results elsewhere, like each batch of a stream that never ends.
+    """
+    outer, _stored.paths = getattr(_stored, "paths", None), []
+    try:
+        yield
+    finally:
+        made, _stored.paths = _stored.paths, outer
+        for path in made:
+            table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(table, True)
+
+
 def store_rows(df: DataFrame, name: str) -> DataFrame:
     """Write a step's rows to the shared folder and read them back.
 
     Later steps all see the same rows, and a lost executor costs no recomputation
-    of the steps before.
+    of the steps before. The table stays for as long as the result may be read, unless :func:`temporary_tables` surrounds the call.
     """
     path = scratch_path(df.sparkSession, name)
+    if getattr(_stored, "paths", None) is not None:
+        _stored.paths.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -17,6 +17,7 @@ from pingwise.operators import messages
 from pingwise.plans.enrichment import enrich_pings
 from pingwise.plans.stored_rollups import ROLLUPS, StoredRollup
 from pingwise.schemas import MESSAGE_REQUESTS, PING_FEED, USER_EVENTS
+from pingwise.session import temporary_tables
 from pingwise.sources.pings import parse_ping_values, PARSED_COLUMNS
 from pingwise.sources.sinks import replace_by_key, table_exists, write_events
 from pingwise.sources.tables import spread_small
@@ -58,6 +59,10 @@ def enrich_ping_stream(spark: SparkSession, feed_source, load_shops, load_users,
     rejects_path = os.path.join(out_dir, "ping_rejects")
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
+        with temporary_tables(spark):
+            enrich(batch, epoch)
+
+    def enrich(batch: DataFrame, epoch: int) -> None:
         parsed = parse_ping_values(spread_small(batch)).persist()
         (parsed.filter(F.col("reason").isNotNull())
          .select("kafka_partition", "kafka_offset", "broker_time", "value", "reason", F.lit(epoch).alias("batch_id"))
@@ -162,7 +167,7 @@ def stream_message_reuse(spark: SparkSession, requests_source, out_dir: str,
     log_path = os.path.join(out_dir, "message_request_log")
     status_path = os.path.join(out_dir, "message_reuse")
 
-    def per_batch(batch: DataFrame, epoch: int) -> None:
+    def restate(batch: DataFrame, epoch: int) -> None:
         keyed = batch.withColumn("bucket", F.pmod(F.xxhash64(messages.segment_key()), F.lit(REUSE_BUCKETS)))
         replace_by_key(spark, keyed, log_path, "request_id", "bucket")
         earliest = (keyed.groupBy(messages.segment_key().alias("segment_key"))
@@ -187,5 +192,9 @@ def stream_message_reuse(spark: SparkSession, requests_source, out_dir: str,
                   .withColumn("bucket", F.pmod(F.xxhash64("segment_key"), F.lit(REUSE_BUCKETS))))
         replace_by_key(spark, marked, status_path, "request_id", "bucket")
 
+    def per_batch(batch: DataFrame, epoch: int) -> None:
+        with temporary_tables(spark):
+            restate(batch, epoch)
+
     stream = _read_stream(spark, MESSAGE_REQUESTS, requests_source)
     return _start(stream.writeStream.foreachBatch(per_batch), os.path.join(out_dir, "_checkpoint_reuse"), trigger)
