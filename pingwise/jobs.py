@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from pingwise.functions import calendar
 from pingwise.operators import catalog, dashboards, messages, nearest, rollups, shops as shop_reports, telemetry
-from pingwise.operators import incidents, timeseries, users, visits
-from pingwise.plans import catalog_etl, enrichment, notifications, summaries
+from pingwise.operators import feed_health, incidents, timeseries, users, visits
+from pingwise.plans import catalog_etl, daily_visits, enrichment, erasure, notifications, summaries
 from pingwise.session import scratch_path, store_rows
 from pingwise.sources import logs, pings, sinks
 from pingwise.sources.tables import read_table
@@ -164,6 +164,10 @@ def shop_dwell_times(spark, data_dir, max_gap_minutes=10) -> DataFrame:
     return visits.shop_dwell_times(_events(spark, data_dir), max_gap_minutes)
 
 
+def message_returns(spark, data_dir, as_of=DEFAULT_AS_OF, days=7) -> DataFrame:
+    return visits.message_returns(_events(spark, data_dir), as_of, days)
+
+
 def yearly_visit_series(spark, data_dir, as_of=DEFAULT_AS_OF, raw_start="2026-10-01", shop=None) -> DataFrame:
     return visits.yearly_visit_series(read_table(spark, data_dir, "stored_monthly_summary"), _events(spark, data_dir),
                                       as_of, raw_start, shop)
@@ -389,6 +393,10 @@ def etl_run_decision(spark, data_dir, today="2027-01-01", last_success="2026-12-
                                         read_table(spark, data_dir, "holidays"), today, last_success)
 
 
+def shop_history(spark, data_dir) -> DataFrame:
+    return catalog.shop_history(read_table(spark, data_dir, "shops_change_log"), read_table(spark, data_dir, "shops"))
+
+
 def merge_duplicate_shops(spark, data_dir, as_of=DEFAULT_AS_OF, out_dir=None) -> DataFrame:
     return catalog_etl.merge_duplicate_shops(spark, read_table(spark, data_dir, "shops"), as_of, out_dir)
 
@@ -439,6 +447,29 @@ def ping_notifications(spark, data_dir, generator=None, out_dir=None) -> DataFra
                                 read_table(spark, data_dir, "app_users"), out_dir or scratch_path(spark, "notifications"), generator)
 
 
+def notification_prompts(spark, data_dir, out_dir=None) -> DataFrame:
+    return notifications.prompts_due(_feed(spark, data_dir), read_table(spark, data_dir, "shops"),
+                                     read_table(spark, data_dir, "app_users"), out_dir or scratch_path(spark, "notifications"))
+
+
+def incremental_shop_visits(spark, data_dir, out_dir=None) -> DataFrame:
+    """Replay the feed day by day into the stored hourly visits; what each day's run changed."""
+    return daily_visits.replay_days(spark, _feed(spark, data_dir), read_table(spark, data_dir, "shops"),
+                                    out_dir or scratch_path(spark, "daily_visits")).changes()
+
+
+def ping_delivery_report(spark, data_dir) -> DataFrame:
+    return feed_health.ping_delivery_report(_feed(spark, data_dir))
+
+
+ERASED_TABLES = ("app_users", "user_events", "message_requests", "ping_feed", "app_log_lines", "container_log_lines")
+
+
+def erase_users(spark, data_dir, user_ids=(7, 9, 13, 81), as_of=DEFAULT_AS_OF, out_dir=None) -> DataFrame:
+    return erasure.erase_users(spark, {name: read_table(spark, data_dir, name) for name in ERASED_TABLES}, list(user_ids), as_of,
+                               out_dir or scratch_path(spark, "without_users"))
+
+
 def _dims(spark, data_dir):
     return read_table(spark, data_dir, "shops"), read_table(spark, data_dir, "app_users", ["user_id"])
 

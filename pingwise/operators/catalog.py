@@ -312,3 +312,29 @@ def change_anomalies(log: DataFrame, today, sigmas: float = 2.0, days: int = 30)
     return stats.select(F.col("avg_changes").cast("double"), F.col("std_changes").cast("double"),
                         F.col("max_changes").cast("long"), F.col("yesterday_changes").cast("long"),
                         reason.isNotNull().alias("anomaly"), reason.alias("reason"))
+
+
+def shop_history(log: DataFrame, shops: DataFrame) -> DataFrame:
+    """Every shop's versions, numbered in time order, with the times from and to which each was valid.
+
+    A creation or update begins a version, a deletion only ends one. What a shop was before its first entry is a version
+    without a beginning. A shop without entries has one version, its stored values.
+    """
+    fields = ["name", "address", "category"]
+
+    def version(image: str, begins, ends):
+        return F.struct(begins.alias("valid_from"), ends.alias("valid_to"), *(F.col(f"{image}.{f}").alias(f) for f in fields))
+
+    shop = Window.partitionBy("shop_id").orderBy("change_time", "id")
+    entries = log.filter("shop_id is not null and change_time is not null").withColumns({
+        "_until": F.lead("change_time").over(shop), "_first": F.row_number().over(shop) == 1})
+    creates, deletes = F.col("change_type") == "CREATE", F.col("change_type") == "DELETE"
+    at, never = F.col("change_time"), F.lit(None).cast("timestamp")
+    found = F.array_compact(F.array(F.when(F.col("_first") & ~creates, version("old_values", never, at)),
+                                    F.when(~deletes, version("new_values", at, F.col("_until")))))
+    changed = (entries.select("shop_id", "change_time", "id", F.posexplode(found).alias("_k", "_v"))
+               .withColumn("version", F.row_number().over(Window.partitionBy("shop_id").orderBy("change_time", "id", "_k")))
+               .select("shop_id", "version", "_v.valid_from", "_v.valid_to", F.col("_v.name").alias("shop_name"), "_v.address", "_v.category"))
+    unchanged = shops.join(entries.select("shop_id"), "shop_id", "left_anti").select(
+        "shop_id", F.lit(1).alias("version"), F.col("created_at").alias("valid_from"), never.alias("valid_to"), "shop_name", "address", "category")
+    return changed.unionByName(unchanged)

@@ -81,6 +81,26 @@ def shop_dwell_times(events: DataFrame, max_gap_minutes: int = 10) -> DataFrame:
                  F.count_if("messaged").alias("messaged_stays")))
 
 
+def message_returns(events: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """Per shop name: stays with and without a message, and how many of each the user came back after.
+
+    A stay counts once it ended ``days`` or more before ``as_of``. The user came back if another stay at the same
+    shop began on a later date and within ``days`` of the end.
+    """
+    span = F.make_dt_interval(days=F.lit(days))
+    stays = shop_stays(events)
+    visit = ["user_id", "shop_id"]
+    # every stay twice: as one that may bring the user back, on its last date, and as a return, on its first
+    starts = stays.select(*visit, F.unix_date(F.to_date("started")).alias("date"), "started", F.lit(None).cast("timestamp").alias("ended"), "messaged")
+    ends = stays.select(*visit, F.unix_date(F.to_date("ended")).alias("date"), F.lit(None).cast("timestamp").alias("started"), "ended", "messaged")
+    later = Window.partitionBy(*visit).orderBy("date").rangeBetween(1, Window.unboundedFollowing)
+    back = F.coalesce(F.col("next") <= F.col("ended") + span, F.lit(False))
+    return (starts.unionByName(ends).withColumn("next", F.min("started").over(later))
+            .filter(F.col("ended") <= ts(as_of) - span).groupBy("shop_id")
+            .agg(F.count_if("messaged").alias("messaged_stays"), F.count_if(F.col("messaged") & back).alias("messaged_returns"),
+                 F.count_if(~F.col("messaged")).alias("other_stays"), F.count_if(~F.col("messaged") & back).alias("other_returns")))
+
+
 def yearly_visit_series(stored: DataFrame, events: DataFrame, as_of, raw_start, shop: str | None = None) -> DataFrame:
     """Visits of the twelve months before ``as_of``, by month.
 

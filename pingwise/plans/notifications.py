@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingwise.operators.dashboards import global_row_number
-from pingwise.operators.messages import message_service
+from pingwise.operators.messages import build_prompts, message_reuse, message_service, sticky_messages
 from pingwise.operators.nearest import nearest_shop
 from pingwise.operators.users import user_profiles
 from pingwise.plans.enrichment import MESSAGE_RADIUS_M, event_id
@@ -30,7 +30,28 @@ def message_requests(matched: DataFrame, users: DataFrame, radius_m: float = MES
     return global_row_number(near, EVENT, "request_id").select(
         "request_id", F.col("event_time_us").alias("request_time"), "user_id", "latitude", "longitude", "shop_id",
         F.struct("age", text("profession").alias("profession"), text("interests").alias("interests")).alias("profile"),
-        F.struct(text("shop_name").alias("name"), text("category").alias("category"), F.lit("").alias("description")).alias("poi"))
+        F.struct(text("shop_name").alias("name"), text("category").alias("category"), F.concat(F.round("distance_m").cast("long"), F.lit("m dall'utente")).alias("description")).alias("poi"), "distance_m")
+
+
+def _requests(feed: DataFrame, shops: DataFrame, users: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Every event with its nearest shop, and the message requests among them; rejected records are stored with their reason."""
+    pings.ping_rejects(feed).write.mode("append").parquet(os.path.join(out_dir, "rejected"))
+    events = pings.parse_pings(feed).select(*EVENT, "event_time").dropDuplicates(EVENT)
+    matched = store_rows(nearest_shop(events, shops), "matched")
+    return matched, store_rows(message_requests(matched, users), "requests")
+
+
+def prompts_due(feed: DataFrame, shops: DataFrame, users: DataFrame, out_dir: str) -> DataFrame:
+    """One prompt for each text that :func:`notify` would have generated for a feed, with what the prompt says.
+
+    Users who were already told about a shop and segments with a live message need none.
+    """
+    _, requests = _requests(feed, shops, users, out_dir)
+    fresh = requests.join(sticky_messages(requests).filter("not sticky").select("request_id"), "request_id", "left_semi")
+    due = message_reuse(fresh).filter("status = 'generated'").select("request_id", "segment_key")
+    return (requests.join(due, "request_id").join(build_prompts(requests).select("request_id", "prompt"), "request_id")
+            .select("user_id", F.col("request_time").alias("event_time_us"), "latitude", "longitude", "shop_id", "segment_key", "profile.*",
+                    F.col("poi.name").alias("shop_name"), "poi.category", "distance_m", "prompt"))
 
 
 def notify(spark: SparkSession, feed: DataFrame, shops: DataFrame, users: DataFrame, out_dir: str,
@@ -40,10 +61,7 @@ def notify(spark: SparkSession, feed: DataFrame, shops: DataFrame, users: DataFr
     Rejected records go to ``rejected`` under ``out_dir`` with their reason, and every event to
     ``user_events``, with an empty message where none is due. Delivered copies count as one event.
     """
-    pings.ping_rejects(feed).write.mode("append").parquet(os.path.join(out_dir, "rejected"))
-    events = pings.parse_pings(feed).select(*EVENT, "event_time").dropDuplicates(EVENT)
-    matched = store_rows(nearest_shop(events, shops), "matched")
-    requests = store_rows(message_requests(matched, users), "requests")
+    matched, requests = _requests(feed, shops, users, out_dir)
     answers = message_service(requests, generator, store=lambda df: store_rows(df, "messages"))
     sent = store_rows(requests.select("request_id", F.col("request_time").alias("event_time_us"), "user_id", "latitude",
                                       "longitude", "shop_id").join(answers, "request_id"), "sent")
