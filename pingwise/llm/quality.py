@@ -27,8 +27,11 @@ MEASURES = {"marks_per_word": ("n_marks", "n_words", 10), "capitals_per_letter":
             "letters_per_word": ("n_letters", "n_words", 20)}
 #: The limit is the median plus so many times the distance from the tenth percentile to the median.
 SPREADS = 8
-#: Smaller groups use the sketch of their language, small languages that of all documents.
-MIN_DOCUMENTS = 100
+#: Rows of its language that every group's sketch is blended with, and of all documents every language's; so limits change little by little as a
+#: group grows. Counts are kept in parts of a row.
+BLENDED_ROWS, _PARTS = 100, 1_000_000
+#: Groups whose limits every task may hold.
+BROADCAST_GROUPS = 100_000
 _GROWTH, _SMALLEST = math.log(1.02), 1e-3
 
 
@@ -84,17 +87,24 @@ def sketches(measured: DataFrame, keys: list[str]) -> DataFrame:
             .groupBy(*keys, "measure", "bucket").agg(F.count(F.lit(1)).alias("n")))
 
 
+def blend(own: DataFrame, keys: list[str], wider: DataFrame, wider_keys: list[str]) -> DataFrame:
+    """``own`` sketches of groups, each with ``BLENDED_ROWS`` rows added that are spread like those of the ``wider`` group it is in."""
+    group = Window.partitionBy(*wider_keys, "measure")
+    spread = wider.withColumn("n", F.round(F.col("n") * (BLENDED_ROWS * _PARTS) / F.sum("n").over(group)).cast("long"))
+    added = own.select(*keys, "measure").distinct().join(spread.select(*wider_keys, "measure", "bucket", "n"), [*wider_keys, "measure"])
+    both = own.withColumn("n", F.col("n") * _PARTS).unionByName(added.select(*keys, "measure", "bucket", "n"))
+    return both.groupBy(*keys, "measure", "bucket").agg(F.sum("n").alias("n"))
+
+
 def limits(merged: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per group with a map from measure to its upper limit; groups that are too small are left out."""
-    merged = merged.groupBy(*keys, "measure", "bucket").agg(F.sum("n").alias("n"))
+    """One row per group with a map from measure to its upper limit."""
     group = Window.partitionBy(*keys, "measure")
     placed = merged.withColumns({"below": F.sum("n").over(group.orderBy("bucket")), "total": F.sum("n").over(group)})
 
-    def quantile(q: float) -> Column:
-        return F.exp(F.min(F.when(F.col("below") >= q * F.col("total"), F.col("bucket"))) * _GROWTH) - _SMALLEST
+    def quantile(tenths: int) -> Column:
+        return F.exp(F.min(F.when(10 * F.col("below") >= tenths * F.col("total"), F.col("bucket"))) * _GROWTH) - _SMALLEST
 
-    fences = (placed.filter(F.col("total") >= MIN_DOCUMENTS).groupBy(*keys, "measure")
-              .agg(quantile(0.5).alias("mid"), quantile(0.1).alias("low")))
+    fences = placed.groupBy(*keys, "measure").agg(quantile(5).alias("mid"), quantile(1).alias("low"))
     limit = F.struct("measure", (F.col("mid") + SPREADS * (F.col("mid") - F.col("low"))).alias("limit"))
     return fences.groupBy(*keys).agg(F.map_from_entries(F.collect_list(limit)).alias("limits"))  # three entries
 
@@ -102,18 +112,19 @@ def limits(merged: DataFrame, keys: list[str]) -> DataFrame:
 def judge(measured: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
     """Add ``kept``: whether a measured row passes the fixed rules and its group's limits.
 
-    A null language or source is a group like any other. Where even the whole table is too small for
-    limits, the fixed rules decide alone.
+    A null language or source is a group like any other. Groups of every size are treated alike.
     """
     # a sign before each value keeps null apart from every text
     keyed = measured.withColumns({"_lang": F.coalesce(F.concat(F.lit("="), F.col(lang)), F.lit("")),
                                   "_source": F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit(""))})
-    merged = sketches(keyed, ["_lang", "_source"])
-    own = limits(merged, ["_lang", "_source"]).withColumnRenamed("limits", "_own")
-    language = limits(merged, ["_lang"]).withColumnRenamed("limits", "_language")
-    everything = limits(merged.withColumn("_all", F.lit(0)), ["_all"]).select("limits").scalar()
-    df = keyed.join(own, ["_lang", "_source"], "left").join(language, "_lang", "left")
-    df = df.withColumn("_limits", F.coalesce("_own", "_language", everything))
+    own = store_rows(sketches(keyed, ["_lang", "_source"]), "sketches")
+    languages = own.groupBy("_lang", "measure", "bucket").agg(F.sum("n").alias("n"))
+    everything = own.groupBy("measure", "bucket").agg(F.sum("n").alias("n"))
+    languages = blend(languages, ["_lang"], everything, [])
+    found = store_rows(limits(blend(own, ["_lang", "_source"], languages, ["_lang"]), ["_lang", "_source"]), "limits")
+    if found.count() <= BROADCAST_GROUPS:
+        found = F.broadcast(found)
+    df = keyed.join(found.withColumnRenamed("limits", "_limits"), ["_lang", "_source"], "left")
     passes = F.lit(True)
     for name, (part, whole, slack) in MEASURES.items():
         most = F.col("_limits")[name] * F.col(whole) + slack

@@ -2,11 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingwise.llm.batches import without
-from pingwise.operators.sequences import with_running_totals
+from pingwise.session import store_rows
+
+
+def with_prefix_sums(docs: DataFrame, order: list[str], amounts: dict) -> DataFrame:
+    """Add, for each ``name: amount``, the sum of the amount over all rows before the row in ``order``.
+
+    Rows are sorted into ranges and stored once. The totals of the ranges, one row for each, give what comes before a range; a running sum
+    gives what comes before a row inside its own. Rows that tie in ``order`` must have equal amounts.
+    """
+    rows = store_rows(docs.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy("_range").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    ranges = totals.select("_range", *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_{name}") for name in amounts))
+    return rows.join(F.broadcast(ranges), "_range").select(
+        *(rows[f"`{c}`"] for c in docs.columns),
+        *((F.col(f"_{name}") + F.coalesce(F.sum(amount).over(inside), F.lit(0))).alias(name) for name, amount in amounts.items()))
 
 
 def shard_by_bytes(docs: DataFrame, n_shards: int, order: list[str], size: str) -> DataFrame:
@@ -24,7 +40,7 @@ def shard_by_bytes(docs: DataFrame, n_shards: int, order: list[str], size: str)
     docs = without(docs, ["shard", "slot"])
     amount = F.coalesce(F.col(size), F.lit(1))
     keys = [*order, size]
-    placed = with_running_totals(docs, keys, {"_bytes_before": amount, "_rows_before": F.lit(1)})
+    placed = with_prefix_sums(docs, keys, {"_bytes_before": amount, "_rows_before": F.lit(1)})
     total = placed.agg(F.sum(amount)).scalar()
     middle = (2 * F.col("_bytes_before") + amount).cast("decimal(38,0)")
     placed = placed.withColumn("shard", F.floor(middle * n_shards / (2 * total)).cast("int"))

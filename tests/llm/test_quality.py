@@ -1,6 +1,8 @@
 """Counts equal a plain implementation; adaptive limits separate invented junk from prose."""
 
+import math
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -36,3 +38,51 @@ def test_limits_follow_each_source(spark):
                                     F.when((F.col("id") % 2 == 0) | (F.col("id") % 10 == 1), marked).otherwise(plain_).alias("text"))
     wrong = quality.judge(quality.measure(docs)).filter(F.col("kept") == ((F.col("id") % 10 == 1) & (F.col("source") == "book")))
     assert wrong.count() == 0
+
+
+def half_up(x):
+    return int(math.copysign(math.floor(abs(x) + 0.5), x))
+
+
+def plain_verdicts(rows):
+    """``kept`` of measured rows, found with one dictionary per group."""
+    own = {}
+    for r in rows:
+        if not r["base_failed"]:
+            for name, (part, whole, _) in quality.MEASURES.items():
+                bucket = half_up(math.log(r[part] / max(r[whole], 1) + 1e-3) / math.log(1.02))
+                for group in ((), (r["lang"],), (r["lang"], r["source"])):
+                    own.setdefault((group, name), Counter())[bucket] += 1
+
+    def blended(group, name):
+        counts = Counter({b: n * 1_000_000 for b, n in own[group, name].items()})
+        if group:
+            wider = blended(group[:-1], name)
+            counts.update({b: half_up(n * 100_000_000 / sum(wider.values())) for b, n in wider.items()})
+        return counts
+
+    def quantile(counts, tenths):
+        below = 0
+        for bucket in sorted(counts):
+            below += counts[bucket]
+            if 10 * below >= tenths * sum(counts.values()):
+                return math.exp(bucket * math.log(1.02)) - 1e-3
+
+    found = {}
+    for group, name in own:
+        if len(group) == 2:
+            counts = blended(group, name)
+            mid, low = quantile(counts, 5), quantile(counts, 1)
+            found[group, name] = mid + 8 * (mid - low)
+    return {r["doc_id"]: not r["base_failed"] and all(r[part] <= found[(r["lang"], r["source"]), name] * r[whole] + slack
+                                                      for name, (part, whole, slack) in quality.MEASURES.items()) for r in rows}
+
+
+def test_verdicts_equal_a_plain_version_at_every_size(spark, sf001):
+    measured = quality.measure(jobs._documents(spark, sf001, "doc_id", "text", "lang", "source"))
+    for size in (1, 99, 100, 101, 1000):
+        some = measured.orderBy(F.hash("doc_id"), "doc_id").limit(size).cache()
+        got = {r["doc_id"]: r["kept"] for r in quality.judge(some).collect()}
+        assert got == plain_verdicts(some.collect())
+        some.unpersist()
+    assert 0.5 < sum(got.values()) / len(got) < 1
