@@ -555,4 +555,4 @@ def new_notifications(spark, data_dir, out_dir=None) -> DataFrame:
 def stream_message_reuse(spark, data_dir, out_dir=None) -> DataFrame:
     out_dir = out_dir or scratch_path(spark, "stream")
     _run(streams.stream_message_reuse(spark, _stream_source(data_dir, "message_requests"), out_dir))
-    return spark.read.parquet(f"{out_dir}/message_reuse").select("request_id", "segment_key", "status", "generated_at")
+    return streams.read_message_reuse(spark, out_dir)

@@ -1,10 +1,4 @@
-"""Writers for the stored tables: event upserts by added files, and partition-replacing refreshes.
-
-Plain Parquet tables have no MERGE, so where stored rows themselves are replaced by key, that is done per
-partition: the affected partitions are rebuilt into a staging folder (never
-writing a path that is being read), then swapped in with dynamic partition
-overwrite. Running the same write twice leaves the table unchanged.
-"""
+"""Writers for the stored tables: event upserts by added files, and partition-replacing refreshes."""
 
 from __future__ import annotations
 
@@ -15,54 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pingwise.schemas import USER_EVENTS
-from pingwise.session import scratch_path
 from pingwise.sources.versions import VersionedTable
 
 EVENT_COLUMNS = ["event_id", "event_time", "user_id", "latitude", "longitude", "poi_range", "poi_name", "poi_info"]
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    return fs.exists(p) and any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
-
-
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace exactly the partitions present in ``df``; other partitions and files stay."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 
-def replace_by_key(spark: SparkSession, rows: DataFrame, path: str, key, partition_col: str,
-                   whole_groups: bool = False) -> None:
-    """Upsert ``rows`` into a partitioned Parquet table: rows with the same key are replaced.
-
-    ``key`` is a column name or a list of them and must determine the partition
-    (as an event id determines its date); it is never null. Only the partitions that ``rows`` has are read. With ``whole_groups`` the key names a
-    group: every stored row of a group present in ``rows`` is replaced.
-    """
-    keys = [key] if isinstance(key, str) else list(key)
-    if not whole_groups:
-        rows = rows.dropDuplicates(keys)
-    if not table_exists(spark, path):
-        rows.write.mode("append").partitionBy(partition_col).parquet(path)
-        return
-    rows = rows.persist()  # read three times below; a stream's batch must not be aggregated again
-    try:
-        touched = [r[0] for r in rows.select(partition_col).distinct().collect()]
-        if not touched:
-            return
-        existing = spark.read.schema(rows.schema).parquet(path).filter(F.col(partition_col).isin(touched))
-        merged = existing.join(rows.select(*keys).distinct(), keys, "left_anti").unionByName(rows)
-        staging = scratch_path(spark, "staging")
-        merged.write.partitionBy(partition_col).parquet(staging)
-        overwrite_partitions(spark.read.schema(rows.schema).parquet(staging), path, partition_col)
-    finally:
-        rows.unpersist()
-
-
 def events_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, T.StructType([*USER_EVENTS.fields, T.StructField("event_date", T.DateType())]), ["event_id"], "event_date")
 

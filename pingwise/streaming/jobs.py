@@ -17,9 +17,9 @@ from pingwise.operators import messages
 from pingwise.plans.enrichment import enrich_pings
 from pingwise.plans.stored_rollups import ROLLUPS, StoredRollup
 from pingwise.schemas import MESSAGE_REQUESTS, PING_FEED, USER_EVENTS
-from pingwise.session import temporary_tables
+from pingwise.session import store_rows, temporary_tables
 from pingwise.sources.pings import parse_ping_values, PARSED_COLUMNS
-from pingwise.sources.sinks import replace_by_key, table_exists, write_events
+from pingwise.sources.sinks import write_events
 from pingwise.sources.tables import spread_small
 from pingwise.sources.versions import VersionedTable
 
@@ -149,52 +149,60 @@ def new_notifications(spark: SparkSession, events_source, out_dir: str, trigger:
 
 # Message reuse -------------------------------------------------------------------------------
 
-REUSE_BUCKETS = 64
+def _reuse_table(spark: SparkSession, out_dir: str, name: str, columns: T.StructType) -> VersionedTable:
+    schema = T.StructType([*columns.fields, T.StructField("request_date", T.DateType())])
+    return VersionedTable(spark, os.path.join(out_dir, name), schema, ["request_id"], "request_date")
+
+
+def _requests_seen(spark: SparkSession, out_dir: str) -> VersionedTable:
+    return _reuse_table(spark, out_dir, "message_requests", T.StructType([*MESSAGE_REQUESTS.fields, T.StructField("segment_key", T.StringType())]))
+
+
+def _reuse_statuses(spark: SparkSession, out_dir: str) -> VersionedTable:
+    return _reuse_table(spark, out_dir, "message_reuse", T.StructType.fromDDL(
+        "request_id bigint, segment_key string, status string, generated_at timestamp"))
 
 
 def stream_message_reuse(spark: SparkSession, requests_source, out_dir: str,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Mark requests generated or reused as they arrive, restating segments that got earlier rows.
-
-    Each micro-batch adds its requests to a stored request log bucketed by
-    segment. For every segment it touches, the stored statuses give the
-    generation in force just before the batch's earliest request of that
-    segment; only the segment's requests from that generation on are folded
-    again and their statuses replaced. Out-of-order arrivals thus get the
-    statuses of time order, earlier history is left alone, and a replayed
-    micro-batch writes the same rows again.
+    """Mark requests generated or reused as they arrive, restating those that an earlier one changes.
+
+    A message that is live at a segment's earliest new request was generated at most ``LONG_TTL_HOURS`` before, so no older
+    request is read. The segment's requests from that generation on (from the new request, if there is none) are marked again,
+    and statuses that differ from the stored ones are added. Out-of-order arrivals thus get the statuses of time order, and a replayed
+    micro-batch changes nothing.
     """
-    log_path = os.path.join(out_dir, "message_request_log")
-    status_path = os.path.join(out_dir, "message_reuse")
-
-    def restate(batch: DataFrame, epoch: int) -> None:
-        keyed = batch.withColumn("bucket", F.pmod(F.xxhash64(messages.segment_key()), F.lit(REUSE_BUCKETS)))
-        replace_by_key(spark, keyed, log_path, "request_id", "bucket")
-        earliest = (keyed.groupBy(messages.segment_key().alias("segment_key"))
-                    .agg(F.min(F.struct("request_time", "request_id")).alias("_first_new")))
-        if table_exists(spark, status_path):
-            in_force = (spark.read.parquet(status_path).join(earliest, "segment_key")
-                        .filter((F.col("status") == "generated")
-                                & (F.struct("generated_at", "request_id") < F.col("_first_new")))
-                        .groupBy("segment_key")
-                        .agg(F.max(F.struct(F.col("generated_at").alias("t"), F.col("request_id").alias("i")))
-                             .alias("_restart")))
-            starts = earliest.join(in_force, "segment_key", "left").select("segment_key", "_restart")
-        else:
-            starts = earliest.select("segment_key", F.lit(None).cast("struct<t:timestamp,i:bigint>").alias("_restart"))
-        log = spark.read.parquet(log_path).withColumn("segment_key", messages.segment_key())
-        affected = (log.join(starts, "segment_key")
-                    .filter(F.col("_restart").isNull()
-                            | (F.struct(F.col("request_time").alias("t"), F.col("request_id").alias("i"))
-                               >= F.col("_restart")))
-                    .drop("segment_key", "_restart"))
-        marked = (messages.message_reuse(affected)
-                  .withColumn("bucket", F.pmod(F.xxhash64("segment_key"), F.lit(REUSE_BUCKETS))))
-        replace_by_key(spark, marked, status_path, "request_id", "bucket")
+    seen, statuses = _requests_seen(spark, out_dir), _reuse_statuses(spark, out_dir)
+
+    def restate(batch: DataFrame, name: str) -> None:
+        new = batch.dropDuplicates(["request_id"]).withColumns(
+            {"segment_key": messages.segment_key(), "request_date": F.to_date("request_time")})
+        seen.append(new, name)
+        first = store_rows(seen.history(name).groupBy("segment_key").agg(
+            F.min(F.struct(F.col("request_time").alias("t"), F.col("request_id").alias("i"))).alias("_first")), "first_requests")
+        since = first.agg(F.date_sub(F.to_date(F.min("_first.t")), messages.LONG_TTL_HOURS // 24)).first()[0]
+        if since is None:
+            return
+        recent = F.col("request_date") >= F.lit(since)
+        stored = store_rows(statuses.current(without=name).filter(recent).join(first, "segment_key"), "stored_statuses")
+        generation = F.struct(F.col("generated_at").alias("t"), F.col("request_id").alias("i"))
+        in_force = (stored.filter((F.col("status") == "generated") & (generation < F.col("_first")))
+                    .groupBy("segment_key").agg(F.max(generation).alias("_restart")))
+        starts = first.join(in_force, "segment_key", "left").select("segment_key", F.coalesce("_restart", "_first").alias("_start"))
+        affected = (seen.current().filter(recent).join(starts, "segment_key")
+                    .filter(F.struct(F.col("request_time").alias("t"), F.col("request_id").alias("i")) >= F.col("_start")))
+        marked = messages.message_reuse(affected).join(affected.select("request_id", "request_date"), "request_id")
+        same = ["request_id", "status", "generated_at"]
+        statuses.append(marked.join(stored.select(*same), same, "left_anti"), name)
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
         with temporary_tables(spark):
-            restate(batch, epoch)
+            restate(batch, f"stream-{epoch}")
 
     stream = _read_stream(spark, MESSAGE_REQUESTS, requests_source)
     return _start(stream.writeStream.foreachBatch(per_batch), os.path.join(out_dir, "_checkpoint_reuse"), trigger)
+
+
+def read_message_reuse(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest status of every request that the stream has seen."""
+    return _reuse_statuses(spark, out_dir).current().drop("request_date")

@@ -75,8 +75,7 @@ def test_stream_message_reuse_restates_out_of_order_rows(spark, sf001):
     _run(streams.stream_message_reuse(spark, source, out))
     _land(second, source, "b")
     _run(streams.stream_message_reuse(spark, source, out))
-    got = spark.read.parquet(os.path.join(out, "message_reuse")).select("request_id", "segment_key", "status",
-                                                                         "generated_at")
+    got = streams.read_message_reuse(spark, out)
     assert_same_rows(got.collect(), messages.message_reuse(req).collect())
 
 
