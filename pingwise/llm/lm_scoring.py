@@ -38,7 +38,7 @@ _SHAPES = {"embed": (CLASSES + 1, _INNER), "inner": (2 * SIDE * _INNER, _HIDDEN)
            "groups": (_HIDDEN, GROUPS), "groups_bias": (GROUPS,), "members": (GROUPS, _HIDDEN, GROUP), "members_bias": (GROUPS, GROUP)}
 #: Each round's training targets are every ``ROUNDS``-th word from its own offset, so each word is a target once.
 ROUNDS = 2
-_BATCH, _RATE = 512, 0.05
+_BATCH, _RATE = 2048, 0.05
 #: Words scored at a time.
 _SCORED = 8192
 #: Words after which a block of documents ends.

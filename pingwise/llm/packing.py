@@ -21,8 +21,8 @@ SEQUENCE_LENGTH = 1024
 GROUP_PIECES = 50_000
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-#: Distinct words that a task remembers, and words that the tokenizer gets as one string.
-REMEMBERED, _JOINED = 100_000, 256
+#: Words that the tokenizer gets as one string.
+_JOINED = 256
 
 
 def read_tokenizer(folder: str | None = None) -> str:
@@ -53,7 +53,7 @@ def _encoder(tokenizer: str) -> WordwiseEncoder:
         data = ids.tobytes()
         return [data[a:b] for a, b in zip([0, *cuts], cuts)]
 
-    return WordwiseEncoder(encode_words, encode_apart, REMEMBERED)
+    return WordwiseEncoder(encode_words, encode_apart)
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer: str, text: str = "text", length: int = SEQUENCE_LENGTH) -> DataFrame:
