@@ -47,6 +47,14 @@ def short_line_m(lat1, lon1, lat2, lon2) -> Column:
     return F.hypot(m_radius * dphi, n_radius * F.cos(phi_m) * _wrapped_dlon(lon1, lon2))
 
 
+def short_line_metres(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
+    """:func:`short_line_m` of plain numbers, for rows that a task reads in order."""
+    phi_m = math.radians((lat1 + lat2) / 2)
+    w = 1 - WGS84_E2 * math.sin(phi_m) ** 2
+    dlon = math.remainder(math.radians(lon2 - lon1), math.tau)
+    return math.hypot(WGS84_MIN_RADIUS / w ** 1.5 * math.radians(lat2 - lat1), WGS84_A / math.sqrt(w) * math.cos(phi_m) * dlon)
+
+
 def lambert_m(lat1, lon1, lat2, lon2) -> Column:
     """Lambert's long-line ellipsoid distance in metres."""
     lat1, lon1, lat2, lon2 = map(_col, (lat1, lon1, lat2, lon2))

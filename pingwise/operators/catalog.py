@@ -7,18 +7,21 @@ update them (keeping the stored point), and the rest change nothing. Shops
 absent from a fetch stay; nothing is deleted.
 
 Feed rows are processed as if in feed order (node, way, relation, then id), but
-the work is set-based: pairs of rows come from equi-joins on (name, grid cell),
-and the only order-dependent rule - an unmatched row is new unless an earlier
-new row of the same name lies within 100 m - is resolved in rounds over those
-pairs, each round a join and an aggregate.
+the work is set-based: matches come from equi-joins on (name, grid cell). The only
+order-dependent rule - an unmatched row is new unless an earlier new row of the
+same name lies within 100 m - is applied to each group of rows that can meet, in
+feed order, and to all groups in parallel.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pingwise.functions.geo import WGS84_MIN_RADIUS, short_line_m, unit_vector, wkt_point
+from pingwise.functions.geo import WGS84_MIN_RADIUS, short_line_m, short_line_metres, unit_vector, wkt_point
 from pingwise.functions.time import ts
 from pingwise.operators.components import connected_components
 from pingwise.operators.dashboards import global_row_number
@@ -146,50 +149,55 @@ def duplicate_shops(shops: DataFrame, radius_m: float = MATCH_RADIUS_M) -> DataF
         F.coalesce("g.group_size", F.lit(1)).cast("long").alias("group_size"))
 
 
-def _earlier_pairs(rows: DataFrame, radius_m: float) -> DataFrame:
-    """(row, earlier row) pairs of one fetch with the same name within ``radius_m``."""
-    base = _cells(rows.select("_rid", "_ord", "name", "lat", "lon"), "lat", "lon")
-    other = _neighbours(base.select(F.col("_rid").alias("_eid"), F.col("_ord").alias("_eord"), "name",
-                                    F.col("lat").alias("e_lat"), F.col("lon").alias("e_lon"), "_cx", "_cy", "_cz"))
-    return (base.join(other, ["name", "_cx", "_cy", "_cz"])
-            .filter(F.col("_eord") < F.col("_ord"))
-            .withColumn("distance_m", short_line_m("lat", "lon", "e_lat", "e_lon"))
-            .filter(F.col("distance_m") <= radius_m)
-            .select("_rid", "_eid", "_eord", "distance_m"))
+def _grouped_by_nearness(rows: DataFrame) -> DataFrame:
+    """``rows`` with their cells and ``_group``, which rows of one name within a cell's side share, directly or in a chain.
+
+    Only occupied cells are linked, each to its neighbours, so the number of links does not depend on how many rows a cell holds.
+    Groups may hold more than they must; they never part rows that can meet.
+    """
+    cell = F.xxhash64("name", "_cx", "_cy", "_cz")
+    placed = _cells(rows, "lat", "lon").withColumn("_cell", cell)
+    occupied = store_rows(placed.select("name", "_cx", "_cy", "_cz", "_cell").distinct(), "cells")
+    around = _neighbours(occupied.withColumnRenamed("_cell", "a")).select("a", cell.alias("b")).filter("a < b")
+    links = store_rows(around.join(occupied.select(F.col("_cell").alias("b")), "b", "left_semi"), "links")
+    groups = connected_components(links).select(F.col("node").alias("_cell"), "root")
+    return placed.join(groups, "_cell", "left").withColumn("_group", F.coalesce("root", "_cell")).drop("root", "_cell")
+
+
+def _walk_in_feed_order(batches: Iterator[pa.RecordBatch], radius_m: float) -> Iterator[pa.RecordBatch]:
+    """Decide rows sorted by (group, feed order), remembering the group's new rows, which all lie more than ``radius_m`` apart."""
+    group, made, count = None, {}, 0
+    for batch in batches:
+        rids, targets = batch.column("_rid"), []
+        for g, rid, name, x, y, z, lat, lon in zip(*(batch.column(c).to_pylist() for c in _WALKED)):
+            if g != group:
+                group, made = g, {}
+            near = [(short_line_metres(lat, lon, *at), order, other) for dx, dy, dz in (_OFFSETS if made else ())
+                    for order, other, at in made.get((name, x + dx, y + dy, z + dz), ())]
+            near = [n for n in near if n[0] <= radius_m]
+            if near:
+                closest = min(near)[0]
+                targets.append(min(n[1:] for n in near if n[0] <= closest + TIE_M)[1])
+            else:
+                count += 1
+                made.setdefault((name, x, y, z), []).append((count, rid, (lat, lon)))
+                targets.append(None)
+        yield pa.RecordBatch.from_arrays([rids, pa.array(targets, pa.int64())], names=["_rid", "_target"])
+
+
+_WALKED = ["_group", "_rid", "name", "_cx", "_cy", "_cz", "lat", "lon"]
 
 
 def _resolve_new_rows(unmatched: DataFrame, radius_m: float) -> DataFrame:
     """For rows without a stored match: ``_target`` = the earlier new row they hit, or NULL when new.
 
-    A row is decided once every earlier row within the radius is decided; it is
-    new when none of those is new, else it hits the nearest new one (earliest on
-    ties). Rows with no earlier neighbour are decided at once; each further round
-    (a join and an aggregate over the candidate pairs) decides the rows whose
-    earlier neighbours are all decided. Chains of same-name rows within 100 m of
-    each other are short, so few rounds run.
+    A row is new unless an earlier new row of its name lies within the radius; else it hits the nearest one (earliest on
+    ties). That depends on feed order, so each group of rows that can meet is read in that order as a sorted stream, and
+    groups are spread over all tasks. A chain of any length takes one pass, and a crowded place needs no pairs of rows.
     """
-    pairs = store_rows(_earlier_pairs(unmatched, radius_m), "pairs")
-    blockers = pairs.select("_rid").distinct()
-    decided = (unmatched.select("_rid").join(blockers, "_rid", "left_anti")
-               .select("_rid", F.lit(None).cast("long").alias("_target")))
-    pending = pairs.select("_rid").distinct()
-    while True:
-        decided = store_rows(decided, "decided")
-        pending = store_rows(pending.join(decided.select("_rid"), "_rid", "left_anti"), "pending")
-        if pending.isEmpty():
-            return decided
-        status = decided.select(F.col("_rid").alias("_eid"), F.col("_target").isNull().alias("_is_new"))
-        p = pairs.join(pending, "_rid", "left_semi").join(status, "_eid", "left")
-        summary = (p.groupBy("_rid")
-                   .agg(F.count_if(F.col("_is_new").isNull()).alias("_open"),
-                        F.min(F.when(F.col("_is_new"), F.col("distance_m"))).alias("_dmin")))
-        ready = summary.filter(F.col("_open") == 0).select("_rid", "_dmin")
-        # Nearest earlier new row; distances within 1 mm count as equal and the earliest row wins.
-        near = (p.join(ready, "_rid")
-                .filter(F.col("_is_new") & (F.col("distance_m") <= F.col("_dmin") + TIE_M))
-                .groupBy("_rid").agg(F.min(F.struct("_eord", "_eid")).alias("_e")))
-        newly = ready.join(near, "_rid", "left").select("_rid", F.col("_e._eid").alias("_target"))
-        decided = decided.unionByName(newly)
+    grouped = _grouped_by_nearness(unmatched.select("_rid", "_ord", "name", "lat", "lon"))
+    rows = grouped.repartition("_group").sortWithinPartitions("_group", "_ord").select(*_WALKED)
+    return store_rows(rows.mapInArrow(lambda batches: _walk_in_feed_order(batches, radius_m), "_rid long, _target long"), "decided")
 
 
 def classify_fetch(feed: DataFrame, catalogue: DataFrame, radius_m: float = MATCH_RADIUS_M) -> DataFrame:

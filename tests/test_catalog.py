@@ -138,3 +138,17 @@ def test_change_anomalies_with_one_day(spark):
     assert r.std_changes is None and r.anomaly is False and r.reason is None
     empty = catalog.change_anomalies(log.filter(F.lit(False)), "2027-01-01").first()
     assert empty.avg_changes is None and empty.anomaly is False
+
+
+def test_long_chains_and_crowded_places_equal_the_sequential_merge(spark):
+    fetched = dt.datetime(2027, 1, 1, 5)
+    # Made-up shops without a stored match: a chain of 1,000, each 60 m from the last, and 500 within one street corner.
+    chain = [_element("node", 1 + i, 45.0 + i * 0.00054, 9.0, {"shop": "bar", "name": "Catena"}, fetched) for i in range(1000)]
+    corner = [_element("way", 1 + i, 44.0 + (i * 37 % 500) * 5e-6, 8.0 + (i * 11 % 500) * 5e-6, {"shop": "bar", "addr:full": str(i % 3)}, fetched)
+              for i in range(500)]
+    elements = spark.createDataFrame(chain + corner, OSM_ELEMENTS)
+    stored = spark.createDataFrame([], SHOPS)
+    got = {(r.type, r.osm_id): r.outcome for r in run_catalog_etl(spark, elements, stored)["classified"].collect()}
+    want, _ = sequential_outcomes([r.asDict() for r in catalog.normalize_osm_shops(elements).collect()], [])
+    assert got == want
+    assert sum(o == "new" for (t, _), o in got.items() if t == "node") == 500
