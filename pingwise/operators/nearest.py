@@ -10,6 +10,10 @@ two coarser grids. Points far from every shop then descend a tree of nested
 cells: at each level a point keeps only cells that can still hold its nearest
 shop, so it never meets all shops and the answer is exact at any distance.
 
+Shops at one point count as one. Where a cell still holds more than ``CROWDED``
+places, no index row gathers them: points nearby take the descent too, and its
+smallest cells shrink until none is crowded.
+
 Ties: distances within 1 mm count as equal and the lowest ``shop_id`` wins.
 """
 
@@ -38,6 +42,9 @@ _GROWTH = 3.0
 _COARSER = 2
 # Cell sides of one level that make up a side of the next, for points far from every shop.
 _NESTED = 8
+# Most places that a cell of an index may hold; side in metres below which cells no longer shrink.
+CROWDED = 1000
+_SMALLEST_M = 0.01
 # Index entries (shops x 27) up to which an index is broadcast.
 BROADCAST_INDEX_ENTRIES = 2_000_000
 
@@ -93,6 +100,10 @@ def _fine_cell_size(shops: DataFrame) -> tuple[int, float]:
     return n, sizes[-1]
 
 
+def _crowded_cells(shops: DataFrame, size: float) -> DataFrame:
+    return shops.groupBy(*_cells("s_", size)).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > CROWDED).drop("_n")
+
+
 def _array_level(points: DataFrame, shops: DataFrame, size: float, n_shops: int,
                  lat: str, lon: str) -> DataFrame:
     """Best candidate per point from the shops of its 3x3x3 block, with an acceptance flag.
@@ -102,12 +113,19 @@ def _array_level(points: DataFrame, shops: DataFrame, size: float, n_shops: int,
     by the cheap chord length, then by the short-line ellipsoid distance only for
     candidates whose chord leaves them a chance to be nearest. A best candidate
     beyond the short-line range is never accepted here; the descent, which
-    uses the long-line formula, settles such points.
+    uses the long-line formula, settles such points. It also settles those whose
+    block touches a crowded cell, which is in the index as one row without a shop.
     """
-    index = (_explode_block(shops, size)
-             .groupBy("_cx", "_cy", "_cz")
-             .agg(F.collect_list(F.struct("s_x", "s_y", "s_z", "shop_id", "shop_name", "category",
-                                          "s_lat", "s_lon")).alias("_cands")))
+    crowded = _crowded_cells(shops, size)
+    if not crowded.isEmpty():
+        cell = ["_cx", "_cy", "_cz"]
+        kept = shops.select("*", *_cells("s_", size)).join(crowded, cell, "left_anti").drop(*cell)
+        marks = crowded.select(*(((F.col(c) + 0.5) * size).alias(f"s_{c[-1]}") for c in cell))
+        shops = kept.unionByName(marks, allowMissingColumns=True)
+    shop = F.struct("s_x", "s_y", "s_z", "shop_id", "shop_name", "category", "s_lat", "s_lon")
+    index = (_explode_block(shops, size).groupBy("_cx", "_cy", "_cz")
+             .agg(F.collect_list(F.when(F.col("shop_id").isNotNull(), shop)).alias("_cands"),
+                  F.bool_or(F.col("shop_id").isNull()).alias("_crowded")))
     if n_shops * len(_OFFSETS) <= BROADCAST_INDEX_ENTRIES:
         index = F.broadcast(index)
     px, py, pz = F.col("p_x"), F.col("p_y"), F.col("p_z")
@@ -123,7 +141,7 @@ def _array_level(points: DataFrame, shops: DataFrame, size: float, n_shops: int,
         F.filter("_scored", lambda c: c["d"] <= F.col("_dmin") + TIE_M),
         lambda c: F.struct(c["shop_id"].alias("shop_id"), c["d"].alias("d"),
                            c["shop_name"].alias("shop_name"), c["category"].alias("category"))))
-    ok = _accepted(F.col("_best.d"), _margin("p_", size)) & (F.col("_best.d") <= SHORT_LINE_LIMIT_M)
+    ok = _accepted(F.col("_best.d"), _margin("p_", size)) & (F.col("_best.d") <= SHORT_LINE_LIMIT_M) & ~F.col("_crowded")
     return (points.select("*", *_cells("p_", size))
             .join(index, ["_cx", "_cy", "_cz"], "left")
             .withColumns({"_c2": chord2})
@@ -146,6 +164,8 @@ def _descend(points: DataFrame, shops: DataFrame, size: float, lat: str, lon: st
     stands for each cell. No shop of a cell is nearer than its stand-in's distance less the cell's
     diameter, so cells beyond the nearest stand-in by more than that are left out with all they hold.
     """
+    while size > chord_for_metres(_SMALLEST_M) and not _crowded_cells(shops, size).isEmpty():
+        size /= _NESTED
     place = [lat, lon]
     nearest = F.min("_d").over(Window.partitionBy(*place))
     shops = shops.select("*", *_cells("s_", size))
@@ -177,15 +197,15 @@ def nearest_shop(points: DataFrame, shops: DataFrame, lat: str = "latitude", lon
     """Add ``shop_id, shop_name, category, distance_m`` of the nearest shop to every point.
 
     ``shops`` needs ``shop_id, shop_name, category, lat, lon``; shops without a point are
-    ignored. Points with a NULL coordinate get no row, and with no shops there are no rows.
+    ignored, and so are those without an id. Points with a NULL coordinate get no row, and with no shops there are no rows.
     Distances are metres on the WGS84 ellipsoid.
     """
     spark = points.sparkSession
     out_cols = points.columns
-    shop_pts = _with_xyz(
-        shops.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-        .select("shop_id", "shop_name", "category", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon")),
-        "s_lat", "s_lon", "s_")
+    places = (shops.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("shop_id").isNotNull())
+              .groupBy(F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"))
+              .agg(F.min(F.struct("shop_id", "shop_name", "category")).alias("_s")).select("_s.*", "s_lat", "s_lon"))
+    shop_pts = store_rows(_with_xyz(places, "s_lat", "s_lon", "s_"), "places")
     n_shops, size = _fine_cell_size(shop_pts)
     if not n_shops:
         schema = T.StructType(points.schema.fields + [

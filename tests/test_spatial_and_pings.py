@@ -5,7 +5,7 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
-from pingwise.functions.geo import ellipsoid_distance_m, haversine_km
+from pingwise.functions.geo import ellipsoid_distance_m, haversine_km, short_line_metres
 from pingwise.operators.nearest import nearest_shop
 from pingwise.schemas import PING_FEED, SHOPS
 from pingwise.sources.pings import parse_pings, ping_rejects
@@ -72,6 +72,22 @@ def test_matches_brute_force_on_stored_tables(spark, sf001):
         assert abs(r.distance_m - best) < 1e-6
 
 
+def test_crowded_places_keep_index_rows_small_and_answers_exact(spark):
+    # 100,000 shops at one point, and 6,000 more within a square of 40 m.
+    stack = spark.range(100_000).selectExpr("id + 10 shop_id", "'stack' shop_name", "'bar' category", "45.0D lat", "9.0D lon")
+    rng = np.random.default_rng(5)
+    lat, lon = 45.001 + rng.random(6000) * 4e-4, 9.001 + rng.random(6000) * 5e-4
+    square = [(200_000 + i, "square", "bar", float(a), float(b)) for i, (a, b) in enumerate(zip(lat, lon))]
+    shops = stack.unionByName(spark.createDataFrame(square, SHOP_COLS))
+    points = [(i, float(a), float(b)) for i, (a, b) in enumerate(zip(44.9995 + rng.random(300) * 0.003, 8.9995 + rng.random(300) * 0.003))]
+    got = {r.id: r for r in nearest_shop(spark.createDataFrame(points, "id int, latitude double, longitude double"), shops).collect()}
+    ids, lats, lons = np.append(10, np.arange(6000) + 200_000), np.append(45.0, lat), np.append(9.0, lon)
+    for i, a, b in points:
+        d = np.array([short_line_metres(a, b, x, y) for x, y in zip(lats, lons)])
+        assert got[i].shop_id == ids[d <= d.min() + 0.001].min()
+        assert abs(got[i].distance_m - d.min()) <= 0.001
+
+
 def _feed(spark, values):
     t = dt.datetime(2027, 1, 1)
     return spark.createDataFrame([(0, i, t, v) for i, v in enumerate(values)], PING_FEED)
