@@ -371,14 +371,17 @@ def message_service_generator(spark, data_dir) -> DataFrame:
                                     prompts=messages.plain_prompts(requests)).drop("generated_at")
 
 
-def generate_messages(spark, data_dir, generator=None) -> DataFrame:
-    """Messages for every generation of the reuse plan (templates when no generator is given)."""
+def generate_messages(spark, data_dir, generator=None, texts_dir=None) -> DataFrame:
+    """Messages for every generation of the reuse plan (templates when no generator is given).
+
+    Texts are kept under ``texts_dir``; a later run with the same folder asks the generator only for what is missing.
+    """
     requests = _requests(spark, data_dir)
     gens = messages.message_reuse(requests).filter("status = 'generated'").select("request_id")
     prompts = (messages.build_prompts(requests.join(gens, "request_id", "left_semi"))
                .join(messages.template_messages(requests).select("request_id", F.col("message").alias("fallback")),
                      "request_id"))
-    return store_rows(messages.generate_messages(prompts, generator), "messages")  # so that reading twice calls the generator once
+    return messages.generate_missing(prompts, generator, messages.text_ledger(spark, texts_dir or scratch_path(spark, "texts")))
 
 
 # Calendar and the catalogue job's run decision -----------------------------------------------

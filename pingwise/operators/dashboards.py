@@ -93,12 +93,13 @@ def facet_values(users: DataFrame, shops: DataFrame) -> DataFrame:
              .select(F.lit("shop_name").alias("facet"), F.col("shop_name").alias("value"),
                      F.lit(None).cast("long").alias("_num")))
     allv = ages.unionByName(professions).unionByName(categories).unionByName(names)
-    # Shop names repeat, so rows are made unique for a total order before numbering.
-    allv = allv.withColumn("_dup", F.row_number().over(Window.partitionBy("facet", "value").orderBy("value")))
-    numbered = global_row_number(allv, ["facet", "_num", "value", "_dup"], "_g")
-    first = numbered.groupBy("facet").agg(F.min("_g").alias("_g0"))
+    # Equal names are counted where they are stored and numbered by their counts, so a very common one never meets in one task.
+    counted = allv.withColumn("_part", F.spark_partition_id()).groupBy("facet", "_num", "value", "_part").agg(F.count(F.lit(1)).alias("_n"))
+    numbered = with_running_totals(counted, ["facet", "_num", "value", "_part"], {"_before": F.col("_n")})
+    first = numbered.groupBy("facet").agg(F.min("_before").alias("_start"))
+    last = F.col("_before") - F.col("_start") + F.col("_n")
     return (numbered.join(F.broadcast(first), "facet")
-            .select("facet", (F.col("_g") - F.col("_g0") + 1).cast("int").alias("position"), "value"))
+            .select("facet", F.explode(F.sequence((last - F.col("_n") + 1).cast("int"), last.cast("int"))).alias("position"), "value"))
 
 
 def shop_popularity(events: DataFrame) -> DataFrame:

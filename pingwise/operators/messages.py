@@ -11,22 +11,27 @@ Lookup order per request (in request time order):
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pingwise.functions.text import age_band, normalized_interests
 from pingwise.functions.time import ts
 from pingwise.session import store_rows
+from pingwise.sources.versions import VersionedTable
 
 # Categories with their own template; their messages also live longer.
 TEMPLATE_CATEGORIES = ["ristorante", "bar", "abbigliamento", "supermercato"]
 SHORT_TTL_HOURS = 24
 LONG_TTL_HOURS = 48
 
+# Texts that are generated before they are stored.
+GENERATED_PER_STEP = 10_000
+
 # Fallback wording per template; {name} is replaced by the shop name.
 TEMPLATES = {
     "ristorante": "Il menu del giorno di {name} è pronto. Tavolo libero, buon appetito!",
@@ -266,6 +271,30 @@ def generate_messages(prompts: DataFrame, generator: Callable[[str], str] | None
     return prompts.select("request_id", "prompt", "fallback").mapInPandas(call, schema)
 
 
+def text_ledger(spark: SparkSession, path: str) -> VersionedTable:
+    """The stored texts of all generations, one row per ``request_id`` that a text was generated for."""
+    return VersionedTable(spark, path, T.StructType.fromDDL("request_id bigint, message string, source string, store_part int"),
+                          ["request_id"], "store_part")
+
+
+def generate_missing(prompts: DataFrame, generator: Callable[[str], str] | None, ledger: VersionedTable,
+                     step: int = GENERATED_PER_STEP) -> DataFrame:
+    """The messages of ``prompts``, calling ``generator`` only for those whose generated text is not in ``ledger``.
+
+    Every ``step`` texts are added to the ledger before more are asked for, so a run that stopped goes on where it was and repeats at most
+    one step. A template that stood in for a failed call is replaced once a later run gets a text.
+    """
+    finished = ledger.current()
+    if generator is not None:
+        finished = finished.filter("source = 'model'")
+    missing = store_rows(prompts.join(finished.select("request_id"), "request_id", "left_anti"), "missing_texts")
+    steps = -(-missing.count() // step)
+    for k in range(steps):
+        part = missing.filter(F.pmod(F.xxhash64("request_id"), F.lit(steps)) == k)
+        ledger.append(generate_messages(part, generator).withColumn("store_part", F.lit(0)), uuid.uuid4().hex)
+    return ledger.current().join(prompts.select("request_id"), "request_id", "left_semi").select("request_id", "message", "source")
+
+
 def message_service(requests: DataFrame, generator: Callable[[str], str] | None = None,
                     store: Callable[[DataFrame], DataFrame] | None = None,
                     stored: DataFrame | None = None, prompts: DataFrame | None = None) -> DataFrame:

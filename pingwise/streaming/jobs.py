@@ -136,12 +136,20 @@ def read_rollup(spark: SparkSession, name: str, out_dir: str) -> DataFrame:
 
 # Notifications -------------------------------------------------------------------------------
 
-def new_notifications(spark: SparkSession, events_source, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Emit each (user, message) pair once: the first arrival, remembered across restarts."""
-    events = _read_stream(spark, USER_EVENTS, events_source)
-    pairs = (events.filter(~F.col("poi_info").rlike(r"(?U)^\s*$"))
-             .select("user_id", F.col("poi_info").alias("message"), "event_time")
-             .dropDuplicates(["user_id", "message"]))
+def new_notifications(spark: SparkSession, events_source, out_dir: str, trigger: dict | None = None,
+                      remember: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+    """Emit each (user, message) pair once: the first arrival, remembered across restarts.
+
+    Every pair is remembered for good unless ``remember`` gives a time span such as ``"30 days"``. A pair is then forgotten once
+    events that much newer than its own have arrived, and may be emitted again, so memory follows the span and
+    not the age of the stream. Events that arrive later than the span are left out.
+    """
+    events = _read_stream(spark, USER_EVENTS, events_source, files_per_batch)
+    sent = (events.filter(~F.col("poi_info").rlike(r"(?U)^\s*$"))
+            .select("user_id", F.col("poi_info").alias("message"), "event_time"))
+    pair = ["user_id", "message"]
+    pairs = sent.dropDuplicates(pair) if remember is None else (
+        sent.withWatermark("event_time", remember).dropDuplicatesWithinWatermark(pair))
     sink = os.path.join(out_dir, "new_notifications")
     return _start(pairs.writeStream.format("parquet").option("path", sink).outputMode("append"),
                   os.path.join(out_dir, "_checkpoint_notifications"), trigger)

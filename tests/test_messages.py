@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pingwise.operators import messages
 from pingwise.schemas import MESSAGE_REQUESTS
+from pingwise.session import scratch_path
 from pingwise.sources.tables import read_table
 
 T0 = dt.datetime(2026, 10, 1)
@@ -149,3 +150,21 @@ def test_prompts_carry_every_field_verbatim(spark, sf001):
         assert "30" in p.prompt and "italiano" in p.prompt
         key = (p.age, p.profession, p.interests, p.poi_name, p.category, p.description)
         assert seen.setdefault(key, p.prompt) == p.prompt
+
+
+def test_a_stopped_run_goes_on_with_the_texts_it_has(spark):
+    prompts = spark.range(40).selectExpr("id request_id", "concat('prompt ', id) prompt", "'fallback' fallback")
+    calls, path = spark.sparkContext.accumulator(0), scratch_path(spark, "texts-test")
+
+    def generator(prompt):
+        calls.add(1)
+        return None if prompt == "prompt 7" else f"text for {prompt}"
+
+    ledger = messages.text_ledger(spark, path)
+    half = messages.generate_missing(prompts.filter("request_id < 20"), generator, ledger, step=5)
+    assert half.count() == half.count() == 20 and calls.value == 20
+    texts = {r.request_id: (r.message, r.source) for r in messages.generate_missing(prompts, generator, ledger, step=5).collect()}
+    assert calls.value == 41  # the rest, and the one that failed
+    assert texts == {i: (f"text for prompt {i}", "model") if i != 7 else ("fallback", "template") for i in range(40)}
+    later = messages.generate_missing(prompts, lambda p: "late", ledger)
+    assert {r.message for r in later.filter("request_id in (7, 8)").collect()} == {"late", "text for prompt 8"}

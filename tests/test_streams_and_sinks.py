@@ -1,5 +1,6 @@
 """Streams equal their batch queries, also across a restart; sinks and refreshes are idempotent."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pingwise.session import scratch_path
 from pingwise.operators import messages, rollups, users
 from pingwise.plans.enrichment import enrich_pings
 from pingwise.plans.summaries import refresh_periodic_summaries
+from pingwise.schemas import USER_EVENTS
 from pingwise.sources import sinks
 from pingwise.sources.pings import parse_pings
 from pingwise.sources.tables import read_table
@@ -126,3 +128,21 @@ def test_stream_without_located_shops_stores_no_events(spark, sf0001):
     out = scratch_path(spark, "enrich-test")
     _run(streams.enrich_ping_stream(spark, (sf0001, "ping_feed.parquet"), lambda: shops, lambda: app_users, out))
     assert sinks.read_events(spark, os.path.join(out, "user_events")).count() == 0
+
+
+def test_forgotten_notifications_free_their_memory(spark):
+    work = scratch_path(spark, "notifications-test")
+    source, out = os.path.join(work, "source"), os.path.join(work, "out")
+    remembered = []
+    # Made-up events: each day ten users get the day's message, and user 1 gets "Ciao" too.
+    for day in range(1, 9):
+        at = dt.datetime(2026, 12, day, 12)
+        rows = [(day * 100 + u, at, u, 45.0, 9.0, 10.0, "Bar", text) for u in range(10) for text in ([f"day {day}"] + ["Ciao"] * (u == 1))]
+        spark.createDataFrame(rows, USER_EVENTS).coalesce(1).write.mode("append").parquet(source)
+        query = streams.new_notifications(spark, source, out, remember="2 days")
+        _run(query)
+        remembered.append(query.lastProgress.stateOperators[0].numRowsTotal if query.lastProgress else 0)
+    got = [r.message for r in spark.read.parquet(os.path.join(out, "new_notifications")).collect()]
+    assert all(got.count(f"day {day}") == 10 for day in range(1, 9))
+    assert 1 < got.count("Ciao") < 8
+    assert max(remembered) <= 44
