@@ -158,7 +158,7 @@ def split_pattern() -> re.Pattern:
                       f"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 
 
-_uneven = re.compile(r"\s\s|\A\s|\s\Z")
+_rare_space = re.compile(r"[^\S \n]")
 _between = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -168,7 +168,9 @@ def blank_separated(text: str) -> list[str]:
     No piece of :func:`split_pattern` reaches over such a cut, so parts can be
     encoded apart. Returned without those blanks.
     """
-    return _between.split(text) if _uneven.search(text) else text.split(" ")
+    uneven = ("  " in text or " \n" in text or "\n " in text or text.startswith(" ") or text.endswith(" ")
+              or _rare_space.search(text))
+    return _between.split(text) if uneven else text.split(" ")
 
 
 def in_blocks(texts: list, chars: int = BLOCK_CHARS):

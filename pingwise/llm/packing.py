@@ -48,7 +48,7 @@ def _encoder(tokenizer: str) -> WordwiseEncoder:
         """No token reaches from one word into the blank before the next, so many words are encoded as one string and cut again."""
         joined = ["".join(words[k:k + _JOINED]) for k in range(0, len(words), _JOINED)]
         ids = np.fromiter(chain.from_iterable(e.ids for e in t.encode_batch_fast(joined, add_special_tokens=False)), "<u4")
-        word_ends = np.cumsum(np.fromiter((len(w.encode()) for w in words), np.int64, len(words)))
+        word_ends = np.cumsum(np.fromiter(map(len, map(str.encode, words)), np.int64, len(words)))
         cuts = (4 * (np.searchsorted(np.cumsum(n_bytes[ids]), word_ends) + 1)).tolist()
         data = ids.tobytes()
         return [data[a:b] for a, b in zip([0, *cuts], cuts)]
