@@ -137,17 +137,25 @@ def _line_up(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(gap + gap.join(texts) + gap, np.uint16), SIDE + np.cumsum(sizes + SIDE) - sizes - SIDE, sizes
 
 
-def _log_softmax(z: np.ndarray) -> np.ndarray:
-    z = z - z.max(axis=1, keepdims=True)
-    return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
+def _softmax(z: np.ndarray) -> np.ndarray:
+    z -= z.max(axis=1, keepdims=True)
+    np.exp(z, out=z)
+    z /= z.sum(axis=1, keepdims=True)
+    return z
 
 
-def _by_group(classes: np.ndarray):
-    """Each group that occurs, with the places of its classes."""
-    groups = classes // GROUP
-    order = np.argsort(groups, kind="stable")
-    ends = np.cumsum(np.bincount(groups, minlength=GROUPS))
-    return [(g, places) for g, places in enumerate(np.split(order, ends[:-1])) if len(places)]
+def _log_softmax_at(z: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The logarithm of each row's softmax at one column."""
+    z -= z.max(axis=1, keepdims=True)
+    own = z[np.arange(len(z)), chosen]
+    return own - np.log(np.exp(z, out=z).sum(axis=1))
+
+
+def _by_group(ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """The order that sorts positions by their word's group, and where each group that occurs then lies."""
+    groups = ids[at] // GROUP
+    ends = np.cumsum(np.bincount(groups, minlength=GROUPS)).tolist()
+    return np.argsort(groups, kind="stable"), [(g, slice(a, b)) for g, (a, b) in enumerate(zip([0, *ends], ends)) if a < b]
 
 
 class WindowNetwork:
@@ -170,39 +178,42 @@ class WindowNetwork:
         adds = [p["embed"] @ part for part in np.split(p["inner"], 2 * SIDE)]  # what a class adds to the inner layer from each place
         for k in range(0, len(at), _SCORED):
             here = at[k:k + _SCORED]
-            h = np.tanh(sum((add[ids[here + step]] for add, step in zip(adds, _NEAR)), p["inner_bias"]))
+            order, groups = _by_group(ids, here)
+            here = here[order]
+            h = np.tanh(sum((add.take(ids[here + step], axis=0) for add, step in zip(adds, _NEAR)), p["inner_bias"]))
             own = ids[here]
-            found = _log_softmax(h @ p["groups"] + p["groups_bias"])[np.arange(len(here)), own // GROUP]
-            for g, places in _by_group(own):
-                within = _log_softmax(h[places] @ p["members"][g] + p["members_bias"][g])
-                found[places] += within[np.arange(len(places)), own[places] % GROUP]
-            logs[k:k + _SCORED] = found
+            found = _log_softmax_at(h @ p["groups"] + p["groups_bias"], own // GROUP)
+            for g, rows in groups:
+                found[rows] += _log_softmax_at(h[rows] @ p["members"][g] + p["members_bias"][g], own[rows] % GROUP)
+            logs[k + order] = found
         return logs
 
     def train(self, ids: np.ndarray, at: np.ndarray) -> None:
         """One step downhill, each weight by its own pace."""
         p = self.parts
+        order, groups = _by_group(ids, at)
+        at = at[order]
         around = ids[at[:, None] + _NEAR]
-        x = p["embed"][around].reshape(len(at), -1)
+        x = p["embed"].take(around, axis=0).reshape(len(at), -1)
         h = np.tanh(x @ p["inner"] + p["inner_bias"])
         own = ids[at]
-        z = np.exp(_log_softmax(h @ p["groups"] + p["groups_bias"]))
+        z = _softmax(h @ p["groups"] + p["groups_bias"])
         z[np.arange(len(at)), own // GROUP] -= 1
         z /= len(at)
         back = z @ p["groups"].T
         members, members_bias = np.zeros_like(p["members"]), np.zeros_like(p["members_bias"])
-        for g, places in _by_group(own):
-            y = np.exp(_log_softmax(h[places] @ p["members"][g] + p["members_bias"][g]))
-            y[np.arange(len(places)), own[places] % GROUP] -= 1
+        for g, rows in groups:
+            y = _softmax(h[rows] @ p["members"][g] + p["members_bias"][g])
+            y[np.arange(len(y)), own[rows] % GROUP] -= 1
             y /= len(at)
-            back[places] += y @ p["members"][g].T
-            members[g], members_bias[g] = h[places].T @ y, y.sum(axis=0)
+            back[rows] += y @ p["members"][g].T
+            members[g], members_bias[g] = h[rows].T @ y, y.sum(axis=0)
         back *= 1 - h * h
         embed = np.zeros_like(p["embed"])
         order = np.argsort(around, axis=None, kind="stable")
         sorted_ = around.ravel()[order]
         first = np.flatnonzero(np.append(True, sorted_[1:] != sorted_[:-1]))
-        embed[sorted_[first]] = np.add.reduceat((back @ p["inner"].T).reshape(-1, _INNER)[order], first)
+        embed[sorted_[first]] = np.add.reduceat((back @ p["inner"].T).reshape(-1, _INNER).take(order, axis=0), first)
         slope = np.concatenate([g.ravel() for g in (embed, x.T @ back, back.sum(axis=0), h.T @ z, z.sum(axis=0), members, members_bias)])
         self.squares += slope * slope
         self.weights -= _RATE * slope / np.sqrt(self.squares)
