@@ -168,6 +168,13 @@ def message_returns(spark, data_dir, as_of=DEFAULT_AS_OF, days=7) -> DataFrame:
     return visits.message_returns(_events(spark, data_dir), as_of, days)
 
 
+def visit_forecast(spark, data_dir, as_of="2026-12-25 00:00:00", out_dir=None) -> DataFrame:
+    """Each shop's expected visits in the coming week; the error in the last known week goes to ``out_dir/forecast_error``."""
+    events = _events(spark, data_dir, ["event_time", "poi_name"])
+    visits.forecast_error(events, as_of).write.mode("append").parquet(f"{out_dir or scratch_path(spark, 'forecast')}/forecast_error")
+    return visits.visit_forecast(events, as_of)
+
+
 def yearly_visit_series(spark, data_dir, as_of=DEFAULT_AS_OF, raw_start="2026-10-01", shop=None) -> DataFrame:
     return visits.yearly_visit_series(read_table(spark, data_dir, "stored_monthly_summary"), _events(spark, data_dir),
                                       as_of, raw_start, shop)

@@ -122,3 +122,50 @@ def yearly_visit_series(stored: DataFrame, events: DataFrame, as_of, raw_start,
                  F.sum("unique_visitors").alias("unique_visitors"),
                  F.try_divide(F.sum(F.col("avg_distance") * F.col("total_visits")), F.sum("total_visits")).alias("avg_distance"))
             .orderBy("month"))
+
+
+def visit_forecast(events: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """Each shop's expected visits on the ``days`` days from ``as_of`` on, beside those of a week earlier.
+
+    The forecast is the shop's mean visits a day, moved towards its mean for that day of the week. How far depends on how much the
+    days of the week differ beyond what chance explains: a steady weekly rhythm is repeated, noise is left out. Only visits before
+    ``as_of`` count, and days without a visit count as 0.
+    """
+    past = events.filter((F.col("poi_name") != "") & (F.col("event_time") < ts(as_of)))
+    daily = past.groupBy(F.col("poi_name").alias("shop_id"), F.to_date("event_time").alias("_date")).agg(F.count(F.lit(1)).alias("_n"))
+    today = F.to_date(ts(as_of))
+    span = F.date_diff(today, events.agg(F.to_date(F.min("event_time"))).scalar())
+    # days of the history that lie a whole number of weeks before day k of the forecast
+    same_days = F.floor((F.col("_span") + F.col("_k")) / 7).cast("double")
+    weekday = F.pmod(F.date_diff("_date", today), F.lit(7)).alias("_k")
+    by_weekday = daily.groupBy("shop_id", weekday).agg(
+        F.sum("_n").alias("_sum"), F.sum(F.col("_n") * F.col("_n")).alias("_squares"),
+        F.coalesce(F.sum(F.when(F.col("_date") >= F.date_sub(today, 7), F.col("_n"))), F.lit(0)).alias("_last"))
+    full = (by_weekday.select("shop_id").distinct().select("shop_id", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("_k"))
+            .join(by_weekday, ["shop_id", "_k"], "left").fillna(0, ["_sum", "_squares", "_last"])
+            .withColumn("_span", span).withColumn("_days", same_days)
+            .withColumn("_mean", F.coalesce(F.try_divide("_sum", "_days"), F.lit(0.0))))
+    shop = full.groupBy("shop_id").agg(
+        (F.sum("_sum") / F.first("_span")).alias("_flat"),
+        F.sum(F.col("_squares") - F.col("_sum") * F.col("_mean")).alias("_within"),
+        F.sum(F.col("_days") * F.col("_mean") * F.col("_mean")).alias("_between"), F.first("_span").alias("_all"))
+    chance = F.try_divide(F.greatest("_within", F.lit(0.0)), F.greatest(F.col("_all") - 7, F.lit(0))) * 6
+    spread = F.col("_between") - F.col("_all") * F.col("_flat") * F.col("_flat")
+    trust = F.coalesce(F.greatest(F.lit(0.0), 1 - F.try_divide(chance, F.when(spread > 1e-9, spread))), F.lit(0.0))
+    return (full.join(shop.select("shop_id", "_flat", trust.alias("_trust")), "shop_id")
+            .join(F.broadcast(events.sparkSession.range(days).select(F.col("id").cast("int").alias("_ahead"))), F.col("_k") == F.col("_ahead") % 7)
+            .select("shop_id", F.date_add(today, F.col("_ahead")).alias("day"), F.col("_last").cast("long").alias("last_week_visits"),
+                    F.greatest(F.lit(0.0), F.col("_flat") + F.col("_trust") * (F.col("_mean") - F.col("_flat"))).alias("expected_visits")))
+
+
+def forecast_error(events: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """How far :func:`visit_forecast` would have been off in the last known ``days`` days, had it been made before them.
+
+    One row: ``shop_days`` and ``mean_squared_error`` over all shops and days of that forecast.
+    """
+    since = F.date_sub(F.to_date(ts(as_of)), days)
+    true = (events.filter((F.col("event_time") >= since.cast("timestamp")) & (F.col("event_time") < ts(as_of)))
+            .groupBy(F.col("poi_name").alias("shop_id"), F.to_date("event_time").alias("day")).agg(F.count(F.lit(1)).alias("_true")))
+    off = F.col("expected_visits") - F.coalesce("_true", F.lit(0))
+    return visit_forecast(events, since.cast("timestamp"), days).join(true, ["shop_id", "day"], "left").agg(
+        F.count(F.lit(1)).alias("shop_days"), F.avg(off * off).alias("mean_squared_error"))
