@@ -86,3 +86,12 @@ def test_verdicts_equal_a_plain_version_at_every_size(spark, sf001):
         assert got == plain_verdicts(some.collect())
         some.unpersist()
     assert 0.5 < sum(got.values()) / len(got) < 1
+
+
+def test_groups_of_any_size_are_blended(spark):
+    """A language with a trillion rows, counted in parts of a row like the groups that were blended before."""
+    rows = 10 ** 12 * quality._PARTS
+    wider = spark.createDataFrame([("=en", "marks_per_word", 1, 3 * rows), ("=en", "marks_per_word", 2, rows)], "_lang string, measure string, bucket int, n long")
+    own = spark.createDataFrame([("=en", "=web", "marks_per_word", 2, 7)], "_lang string, _source string, measure string, bucket int, n long")
+    got = {r["bucket"]: r["n"] for r in quality.blend(own, ["_lang", "_source"], wider, ["_lang"]).collect()}
+    assert got == {1: 75 * quality._PARTS, 2: 32 * quality._PARTS}
