@@ -25,7 +25,7 @@ from pingwise.functions.geo import WGS84_MIN_RADIUS, short_line_m, short_line_me
 from pingwise.functions.time import ts
 from pingwise.operators.components import connected_components
 from pingwise.operators.dashboards import global_row_number
-from pingwise.session import store_rows
+from pingwise.session import shuffled, store_rows
 
 MATCH_RADIUS_M = 100.0  # short-line distances are exact to well below a millimetre at this range
 TIE_M = 0.001
@@ -80,11 +80,12 @@ def _cells(df: DataFrame, lat: str, lon: str) -> DataFrame:
 
 
 def _neighbours(df: DataFrame) -> DataFrame:
+    """Each row once for every cell of its 3x3x3 block, to be joined by cell."""
     offsets = F.array(*[F.array(F.lit(dx), F.lit(dy), F.lit(dz)) for dx, dy, dz in _OFFSETS])
-    return (df.select("*", F.explode(offsets).alias("_o"))
-            .withColumn("_cx", F.col("_cx") + F.col("_o")[0])
-            .withColumn("_cy", F.col("_cy") + F.col("_o")[1])
-            .withColumn("_cz", F.col("_cz") + F.col("_o")[2]).drop("_o"))
+    return shuffled(df.select("*", F.explode(offsets).alias("_o"))
+                    .withColumn("_cx", F.col("_cx") + F.col("_o")[0])
+                    .withColumn("_cy", F.col("_cy") + F.col("_o")[1])
+                    .withColumn("_cz", F.col("_cz") + F.col("_o")[2]).drop("_o"))
 
 
 def _nearest_within(cand: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

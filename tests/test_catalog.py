@@ -152,3 +152,10 @@ def test_long_chains_and_crowded_places_equal_the_sequential_merge(spark):
     want, _ = sequential_outcomes([r.asDict() for r in catalog.normalize_osm_shops(elements).collect()], [])
     assert got == want
     assert sum(o == "new" for (t, _), o in got.items() if t == "node") == 500
+
+
+def test_rows_repeated_for_neighbouring_cells_are_not_broadcast(spark, sf001):
+    shops = catalog._cells(read_table(spark, sf001, "shops").select("shop_id", "lat", "lon"), "lat", "lon")
+    joined = shops.select("_cx", "_cy", "_cz").join(catalog._neighbours(shops), ["_cx", "_cy", "_cz"])
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
