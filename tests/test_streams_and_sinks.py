@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from pingwise.session import scratch_path
+from pingwise import jobs
 from pingwise.operators import messages, rollups, users
 from pingwise.plans.enrichment import enrich_pings
 from pingwise.plans.summaries import refresh_periodic_summaries
@@ -146,3 +147,10 @@ def test_forgotten_notifications_free_their_memory(spark):
     assert all(got.count(f"day {day}") == 10 for day in range(1, 9))
     assert 1 < got.count("Ciao") < 8
     assert max(remembered) <= 44
+
+
+def test_a_table_in_many_files_is_streamed_whole(spark, sf0001, tmp_path):
+    read_table(spark, sf0001, "user_events", spread=False).repartition(3).write.parquet(str(tmp_path / "user_events.parquet"))
+    for job in (jobs.new_notifications, jobs.stream_latest_positions):
+        rows = job(spark, sf0001).count()
+        assert rows > 0 and job(spark, str(tmp_path)).count() == rows
