@@ -34,8 +34,9 @@ TIE_M = 0.001
 _MAX_RADIUS = WGS84_A / math.sqrt(1 - WGS84_E2)
 # Neighbour offsets of a 3x3x3 block.
 _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
-# Candidate fine-cell sides in metres; the smallest one holding enough shops per occupied cell wins.
-_CELL_SIDES_M = [100 * 2 ** k for k in range(9)]
+# Candidate fine-cell sides in metres; the smallest one holding enough shops per occupied cell wins. They reach down to
+# a few steps, so that a point meets no more candidates where shops are dense.
+_CELL_SIDES_M = [100 * 2.0 ** k for k in range(-6, 9)]
 _TARGET_OCCUPANCY = 1.5
 # Cell growth from one grid to the next coarser one, and the number of coarser grids.
 _GROWTH = 3.0

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from pingwise.functions.geo import ellipsoid_distance_m, haversine_km, short_line_metres
+from pingwise.operators import nearest
 from pingwise.operators.nearest import nearest_shop
 from pingwise.schemas import PING_FEED, SHOPS
 from pingwise.sources.pings import parse_pings, ping_rejects
@@ -142,3 +143,12 @@ def test_odd_tables_parse(spark):
     shops = spark.read.schema(SHOPS).parquet(os.path.join(odd, "shops.parquet"))
     valid = parse_pings(feed)
     assert nearest_shop(valid, shops).count() == valid.filter("latitude is not null and longitude is not null").count()
+
+
+def test_cells_shrink_where_shops_are_dense(spark):
+    """Ten thousand invented shops on 200 by 200 metres."""
+    shops = spark.range(10_000).select((45 + F.rand(1) * 0.0018).alias("lat"), (9 + F.rand(2) * 0.0025).alias("lon"))
+    placed = nearest._with_xyz(shops, "lat", "lon", "s_").cache()
+    n, size = nearest._fine_cell_size(placed)
+    assert n == 10_000 and placed.select(*nearest._cells("s_", size)).distinct().count() > n / 4
+    placed.unpersist()
