@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from pingwise.functions.text import age_band, normalized_interests
 from pingwise.functions.time import ts
-from pingwise.session import store_rows
+from pingwise.session import shuffled, store_rows
 from pingwise.sources.versions import VersionedTable
 
 # Categories with their own template; their messages also live longer.
@@ -108,7 +108,7 @@ def sticky_messages(requests: DataFrame) -> DataFrame:
     """For each request, the first request of the same user and shop (NULL shop matches only NULL)."""
     first = (requests.groupBy("user_id", "shop_id")
              .agg(F.min(F.struct("request_time", "request_id")).alias("_first")))
-    r = requests.alias("r").join(first.alias("f"), F.col("r.user_id").eqNullSafe(F.col("f.user_id"))
+    r = requests.alias("r").join(shuffled(first).alias("f"), F.col("r.user_id").eqNullSafe(F.col("f.user_id"))
                                  & F.col("r.shop_id").eqNullSafe(F.col("f.shop_id")))
     return r.select(F.col("r.request_id").alias("request_id"), F.col("r.user_id").alias("user_id"),
                     F.col("r.shop_id").alias("shop_id"), F.col("f._first.request_id").alias("first_request_id"),
@@ -189,7 +189,7 @@ def message_reuse(requests: DataFrame, with_ttl: bool = False, chunk_days: int =
     while True:
         outs = marked.groupBy("segment_key", "_chunk").agg(F.max("generated_at").alias("_out"))
         by_chunk = Window.partitionBy("segment_key").orderBy("_chunk")
-        state = (firsts.join(outs, ["segment_key", "_chunk"]).join(used, ["segment_key", "_chunk"])
+        state = (firsts.join(shuffled(outs), ["segment_key", "_chunk"]).join(shuffled(used), ["segment_key", "_chunk"])
                  .withColumn("_prev", F.lag("_out").over(by_chunk)))
         # The incoming generation matters only while it is still live at the chunk's first request.
         live = F.col("_prev") + F.make_dt_interval(hours=F.col("_ttl")) >= F.col("_first")
@@ -199,10 +199,10 @@ def message_reuse(requests: DataFrame, with_ttl: bool = False, chunk_days: int =
         if dirty.isEmpty():
             break
         rounds += 1
-        refold = _fold(keyed.join(dirty, ["segment_key", "_chunk"]), parts)
-        marked = (marked.join(dirty.select("segment_key", "_chunk"), ["segment_key", "_chunk"], "left_anti")
+        refold = _fold(keyed.join(shuffled(dirty), ["segment_key", "_chunk"]), parts)
+        marked = (marked.join(shuffled(dirty.select("segment_key", "_chunk")), ["segment_key", "_chunk"], "left_anti")
                   .unionByName(refold))
-        used = (used.join(dirty.select("segment_key", "_chunk"), ["segment_key", "_chunk"], "left_anti")
+        used = (used.join(shuffled(dirty.select("segment_key", "_chunk")), ["segment_key", "_chunk"], "left_anti")
                 .unionByName(dirty.withColumnRenamed("_g_in", "_used")))
         # Each round's tables refer to the previous round's; checkpoints keep the plans flat.
         marked = marked.checkpoint()
@@ -244,7 +244,7 @@ def generate_messages(prompts: DataFrame, generator: Callable[[str], str] | None
     Spark may run a task again and a generator need not be deterministic.
     """
     if stored is not None:
-        prompts = prompts.join(stored.select("request_id"), "request_id", "left_anti")
+        prompts = prompts.join(shuffled(stored.select("request_id")), "request_id", "left_anti")
     schema = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("message", T.StringType()),
                            T.StructField("source", T.StringType())])
 
@@ -287,12 +287,12 @@ def generate_missing(prompts: DataFrame, generator: Callable[[str], str] | None,
     finished = ledger.current()
     if generator is not None:
         finished = finished.filter("source = 'model'")
-    missing = store_rows(prompts.join(finished.select("request_id"), "request_id", "left_anti"), "missing_texts")
+    missing = store_rows(prompts.join(shuffled(finished.select("request_id")), "request_id", "left_anti"), "missing_texts")
     steps = -(-missing.count() // step)
     for k in range(steps):
         part = missing.filter(F.pmod(F.xxhash64("request_id"), F.lit(steps)) == k)
         ledger.append(generate_messages(part, generator).withColumn("store_part", F.lit(0)), uuid.uuid4().hex)
-    return ledger.current().join(prompts.select("request_id"), "request_id", "left_semi").select("request_id", "message", "source")
+    return ledger.current().join(shuffled(prompts.select("request_id")), "request_id", "left_semi").select("request_id", "message", "source")
 
 
 def message_service(requests: DataFrame, generator: Callable[[str], str] | None = None,
@@ -309,28 +309,28 @@ def message_service(requests: DataFrame, generator: Callable[[str], str] | None
     that are reused instead of calling the generator again.
     """
     sticky = sticky_messages(requests)
-    fresh = requests.join(sticky.filter(~F.col("sticky")).select("request_id"), "request_id", "left_semi")
+    fresh = requests.join(shuffled(sticky.filter(~F.col("sticky")).select("request_id")), "request_id", "left_semi")
     marked = message_reuse(fresh)
     gens = marked.filter(F.col("status") == "generated").select("request_id")
     if prompts is None:
         prompts = build_prompts(requests).join(
-            template_messages(requests).select("request_id", F.col("message").alias("fallback")), "request_id")
-    generated = generate_messages(prompts.join(gens, "request_id", "left_semi"), generator, stored)
+            shuffled(template_messages(requests).select("request_id", F.col("message").alias("fallback"))), "request_id")
+    generated = generate_messages(prompts.join(shuffled(gens), "request_id", "left_semi"), generator, stored)
     if stored is not None:
         generated = generated.unionByName(
-            stored.select("request_id", "message", "source").join(gens, "request_id", "left_semi"))
+            stored.select("request_id", "message", "source").join(shuffled(gens), "request_id", "left_semi"))
     if store is not None:
         generated = store(generated)
-    gen_by_time = (marked.filter(F.col("status") == "generated").join(generated, "request_id")
+    gen_by_time = (marked.filter(F.col("status") == "generated").join(shuffled(generated), "request_id")
                    .select("segment_key", "generated_at", F.col("message").alias("_gen_msg")))
-    own = (marked.join(gen_by_time, ["segment_key", "generated_at"])
+    own = (marked.join(shuffled(gen_by_time), ["segment_key", "generated_at"])
            .select("request_id", "segment_key", F.col("status").alias("source"), F.col("_gen_msg").alias("message"),
                    "generated_at"))
     first_msg = own.select(F.col("request_id").alias("first_request_id"), F.col("message").alias("_first_msg"),
                            "generated_at")
     keys = message_segments(requests)
-    stuck = (sticky.filter(F.col("sticky")).join(first_msg, "first_request_id")
-             .join(keys, "request_id")
+    stuck = (sticky.filter(F.col("sticky")).join(shuffled(first_msg), "first_request_id")
+             .join(shuffled(keys), "request_id")
              .select("request_id", "segment_key", F.lit("sticky").alias("source"), F.col("_first_msg").alias("message"),
                      "generated_at"))
     return own.unionByName(stuck)

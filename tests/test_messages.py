@@ -168,3 +168,8 @@ def test_a_stopped_run_goes_on_with_the_texts_it_has(spark):
     assert texts == {i: (f"text for prompt {i}", "model") if i != 7 else ("fallback", "template") for i in range(40)}
     later = messages.generate_missing(prompts, lambda p: "late", ledger)
     assert {r.message for r in later.filter("request_id in (7, 8)").collect()} == {"late", "text for prompt 8"}
+
+
+def test_requests_are_not_broadcast(spark, sf001):
+    plan = messages.sticky_messages(read_table(spark, sf001, "message_requests"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
