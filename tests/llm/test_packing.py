@@ -40,6 +40,7 @@ def test_odd_documents_are_packed_whole(odd_docs, no_docs):
         want += [(str(r["doc_id"]), s, len(ids), zlib.crc32(ids[s:s + 1024].tobytes())) for s in range(0, len(ids), 1024)]
     have = got[["doc_id", "start", "doc_tokens", "ids_crc32"]].itertuples(index=False)
     assert sorted((str(None if d != d else int(d)), s, n, c) for d, s, n, c in have) == sorted(want)
+    assert all(len(i) == 4 * n and zlib.crc32(i) == c for i, n, c in zip(got["ids"], got["length"], got["ids_crc32"]))
     assert packing.pack_documents(no_docs, tokenizer).count() == 0
 
 
