@@ -90,8 +90,8 @@ def _neighbours(df: DataFrame) -> DataFrame:
 
 def _nearest_within(cand: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Per key: the candidate with the smallest distance (1 mm ties), then the smallest ``order``."""
-    dmin = cand.groupBy(*keys).agg(F.min("distance_m").alias("_dmin"))
-    return (cand.join(dmin, keys).filter(F.col("distance_m") <= F.col("_dmin") + TIE_M)
+    nearest = F.min("distance_m").over(Window.partitionBy(*keys))
+    return (cand.withColumn("_dmin", nearest).filter(F.col("distance_m") <= F.col("_dmin") + TIE_M)
             .groupBy(*keys).agg(F.min(F.struct(*order, F.col("distance_m").alias("_d"))).alias("_m"))
             .select(*keys, *[F.col(f"_m.{o}").alias(o) for o in order], F.col("_m._d").alias("distance_m")))
 
@@ -117,7 +117,7 @@ def match_shops(feed: DataFrame, catalogue: DataFrame, radius_m: float = MATCH_R
             .withColumn("distance_m", short_line_m("lat", "lon", "s_lat", "s_lon"))
             .filter(F.col("distance_m") <= radius_m))
     best = _nearest_within(cand, ["fetched_at", "type", "osm_id"], ["shop_id"])
-    return feed.join(best, ["fetched_at", "type", "osm_id"], "left")
+    return feed.join(shuffled(best), ["fetched_at", "type", "osm_id"], "left")
 
 
 def duplicate_shops(shops: DataFrame, radius_m: float = MATCH_RADIUS_M) -> DataFrame:

@@ -23,6 +23,12 @@ def dist(lat1, lon1, lat2, lon2):
     return math.hypot(A * (1 - E2) / w ** 1.5 * math.radians(lat2 - lat1), A / math.sqrt(w) * math.cos(phi) * dl)
 
 
+def plan_as_run(df):
+    """The plan that Spark ended with, after it had seen how large each step's rows were."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def sequential_outcomes(feed, shops):
     """One fetch merged row by row in feed order; returns outcome per (type, osm_id) and the new catalogue."""
     stored = [s for s in shops if s["shop_name"] is not None and s["lat"] is not None and s["lon"] is not None]
@@ -159,3 +165,9 @@ def test_rows_repeated_for_neighbouring_cells_are_not_broadcast(spark, sf001):
     joined = shops.select("_cx", "_cy", "_cz").join(catalog._neighbours(shops), ["_cx", "_cy", "_cz"])
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_matches_are_not_broadcast(spark, sf001):
+    feed = catalog.normalize_osm_shops(read_table(spark, sf001, "osm_elements"))
+    plan = plan_as_run(catalog.match_shops(feed, read_table(spark, sf001, "shops")))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
