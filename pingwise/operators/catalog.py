@@ -135,14 +135,15 @@ def duplicate_shops(shops: DataFrame, radius_m: float = MATCH_RADIUS_M) -> DataF
     match = F.col("p.shop_name").eqNullSafe(F.col("q.shop_name")) & F.col("p.address").eqNullSafe(F.col("q.address"))
     for c in ("_cx", "_cy", "_cz"):
         match = match & (F.col(f"p.{c}") == F.col(f"q.{c}"))
-    links = (p.join(q, match).filter(F.col("p.node") < F.col("q.node"))
-             .filter(short_line_m("p.lat", "p.lon", "q.lat", "q.lon") <= radius_m)
-             .select(F.col("p.node").alias("a"), F.col("q.node").alias("b")))
-    rooted = (places.select("node", "n").join(connected_components(links), "node", "left")
+    links = store_rows(p.join(q, match).filter(F.col("p.node") < F.col("q.node"))
+                       .filter(short_line_m("p.lat", "p.lon", "q.lat", "q.lon") <= radius_m)
+                       .select(F.col("p.node").alias("a"), F.col("q.node").alias("b")), "links")
+    rooted = (places.select("node", "n").join(shuffled(connected_components(links)), "node", "left")
               .select("node", "n", F.coalesce("root", "node").alias("root")))
     sizes = rooted.groupBy("root").agg(F.sum("n").alias("group_size"))
-    groups = places.select(*same, "node").join(rooted.join(sizes, "root").select("node", "root", "group_size"), "node")
-    s, g = shops.alias("s"), groups.alias("g")
+    sized = rooted.join(shuffled(sizes), "root").select("node", "root", "group_size")
+    groups = places.select(*same, "node").join(shuffled(sized), "node")
+    s, g = shops.alias("s"), shuffled(groups).alias("g")
     at = F.col("s.lat").eqNullSafe(F.col("g.lat")) & F.col("s.lon").eqNullSafe(F.col("g.lon"))
     return s.join(g, F.col("s.shop_name").eqNullSafe(F.col("g.shop_name"))
                   & F.col("s.address").eqNullSafe(F.col("g.address")) & at, "left").select(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pingwise.functions.time import ts
 from pingwise.operators import catalog
 from pingwise.schemas import NEW_IMAGE
-from pingwise.session import shared_dir, store_rows
+from pingwise.session import shared_dir, shuffled, store_rows
 
 CATALOGUE_COLUMNS = ["shop_id", "shop_name", "address", "category", "lat", "lon", "created_at", "updated_at"]
 
@@ -78,7 +78,7 @@ def merge_duplicate_shops(spark: SparkSession, shops: DataFrame, as_of, out_dir:
     """
     out_dir = out_dir or os.path.join(shared_dir(spark), "catalog", uuid.uuid4().hex[:12])
     merged = store_rows(catalog.duplicate_shops(shops), "merged")
-    removed = merged.filter("kept_shop_id != shop_id").select("shop_id")
+    removed = shuffled(merged.filter("kept_shop_id != shop_id").select("shop_id"))
     shops.join(removed, "shop_id", "left_anti").select(*CATALOGUE_COLUMNS).write.parquet(os.path.join(out_dir, "shops"))
     image = F.struct(F.col("shop_name").alias("name"), "address", "category")
     (shops.join(removed, "shop_id").select("shop_id", F.lit("DELETE").alias("change_type"), ts(as_of).alias("change_time"),
