@@ -161,9 +161,9 @@ def _grouped_by_nearness(rows: DataFrame) -> DataFrame:
     placed = _cells(rows, "lat", "lon").withColumn("_cell", cell)
     occupied = store_rows(placed.select("name", "_cx", "_cy", "_cz", "_cell").distinct(), "cells")
     around = _neighbours(occupied.withColumnRenamed("_cell", "a")).select("a", cell.alias("b")).filter("a < b")
-    links = store_rows(around.join(occupied.select(F.col("_cell").alias("b")), "b", "left_semi"), "links")
+    links = store_rows(around.join(shuffled(occupied.select(F.col("_cell").alias("b"))), "b", "left_semi"), "links")
     groups = connected_components(links).select(F.col("node").alias("_cell"), "root")
-    return placed.join(groups, "_cell", "left").withColumn("_group", F.coalesce("root", "_cell")).drop("root", "_cell")
+    return placed.join(shuffled(groups), "_cell", "left").withColumn("_group", F.coalesce("root", "_cell")).drop("root", "_cell")
 
 
 def _walk_in_feed_order(batches: Iterator[pa.RecordBatch], radius_m: float) -> Iterator[pa.RecordBatch]:
@@ -214,7 +214,7 @@ def classify_fetch(feed: DataFrame, catalogue: DataFrame, radius_m: float = MATC
     matched = match_shops(rows, catalogue, radius_m)
     unmatched = matched.filter(F.col("shop_id").isNull())
     targets = _resolve_new_rows(unmatched, radius_m)
-    rows = (matched.join(targets.withColumnRenamed("_target", "_target_row"), "_rid", "left")
+    rows = (matched.join(shuffled(targets.withColumnRenamed("_target", "_target_row")), "_rid", "left")
             .withColumnRenamed("shop_id", "_target_shop"))
     is_new = F.col("_target_shop").isNull() & F.col("_target_row").isNull()
     # Every row belongs to one shop: a stored one, or the new row that creates it.
@@ -224,7 +224,7 @@ def classify_fetch(feed: DataFrame, catalogue: DataFrame, radius_m: float = MATC
                                                F.coalesce(F.col("_target_row"), F.col("_rid")).alias("v"))))
     stored = catalogue.select(F.col("shop_id").alias("_target_shop"), F.col("shop_name").alias("_st_name"),
                               F.col("address").alias("_st_address"), F.col("category").alias("_st_category"))
-    rows = rows.join(stored, "_target_shop", "left")
+    rows = rows.join(shuffled(stored), "_target_shop", "left")
     w = Window.partitionBy("_shop_key").orderBy("_ord")
     old_name = F.coalesce(F.lag("name").over(w), F.col("_st_name"))
     old_address = F.when(F.lag("_rid").over(w).isNotNull(), F.lag("address").over(w)).otherwise(F.col("_st_address"))

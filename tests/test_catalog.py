@@ -176,3 +176,9 @@ def test_matches_are_not_broadcast(spark, sf001):
 def test_copies_of_shops_are_not_broadcast(spark, sf001):
     plan = plan_as_run(catalog.duplicate_shops(read_table(spark, sf001, "shops")))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_outcomes_are_not_broadcast(spark, sf001):
+    feed = catalog.normalize_osm_shops(read_table(spark, sf001, "osm_elements"))
+    plan = plan_as_run(catalog.classify_fetch(feed, read_table(spark, sf001, "shops")))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
