@@ -273,7 +273,7 @@ def apply_fetch(catalogue: DataFrame, classified: DataFrame, new_ids: DataFrame,
                         F.max((F.col("outcome") == "updated").cast("int")).alias("_updated"))
                    .filter(F.col("_updated") == 1))
     hit = F.col("_last").isNotNull()
-    kept = (catalogue.join(stored_hits, "shop_id", "left")
+    kept = (catalogue.join(shuffled(stored_hits), "shop_id", "left")
             .select("shop_id",
                     F.when(hit, F.col("_last.name")).otherwise(F.col("shop_name")).alias("shop_name"),
                     F.when(hit, F.col("_last.address")).otherwise(F.col("address")).alias("address"),
@@ -284,7 +284,7 @@ def apply_fetch(catalogue: DataFrame, classified: DataFrame, new_ids: DataFrame,
              .groupBy(F.col("_target_row").alias("_rid"))
              .agg(F.max(F.struct("_ord", "address", "category")).alias("_l")))
     later_hit = F.col("_l").isNotNull()
-    created = (classified.filter(F.col("outcome") == "new").join(new_ids, "_rid").join(later, "_rid", "left")
+    created = (classified.filter(F.col("outcome") == "new").join(shuffled(new_ids), "_rid").join(shuffled(later), "_rid", "left")
                .select(F.col("_new_id").alias("shop_id"), F.col("name").alias("shop_name"),
                        F.when(later_hit, F.col("_l.address")).otherwise(F.col("address")).alias("address"),
                        F.when(later_hit, F.col("_l.category")).otherwise(F.col("category")).alias("category"),

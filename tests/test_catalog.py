@@ -182,3 +182,20 @@ def test_outcomes_are_not_broadcast(spark, sf001):
     feed = catalog.normalize_osm_shops(read_table(spark, sf001, "osm_elements"))
     plan = plan_as_run(catalog.classify_fetch(feed, read_table(spark, sf001, "shops")))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def _one_fetch(spark):
+    # Made-up rows: one updates shop 1, one creates a shop and one hits that new shop.
+    classified = spark.createDataFrame(
+        [(1, 1, None, "updated", "A"), (2, None, None, "new", "B"), (3, None, 2, "unchanged", "B")],
+        "_rid long, _target_shop long, _target_row long, outcome string, name string").selectExpr(
+        "*", "_rid as _ord", "'Via' as address", "'bar' as category", "45.0D as lat", "9.0D as lon")
+    return classified, spark.createDataFrame([(2, 7)], "_rid long, _new_id long")
+
+
+def test_the_merged_catalogue_is_not_broadcast(spark):
+    classified, ids = _one_fetch(spark)
+    stored = spark.createDataFrame([(1, "A", "Alt", "bar", 45.0, 9.0, None, None)], SHOPS)
+    merged = catalog.apply_fetch(stored, classified, ids, dt.datetime(2027, 1, 1))
+    assert "Broadcast" not in plan_as_run(merged)
+    assert {(r.shop_id, r.shop_name, r.address) for r in merged.collect()} == {(1, "A", "Via"), (7, "B", "Via")}
