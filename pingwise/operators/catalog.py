@@ -246,6 +246,12 @@ def assign_new_ids(classified: DataFrame, catalogue: DataFrame) -> DataFrame:
     return global_row_number(news, ["_ord"], "_n").select("_rid", (top + F.col("_n")).alias("_new_id"))
 
 
+def with_shop_ids(classified: DataFrame, new_ids: DataFrame) -> DataFrame:
+    """Classified rows with ``_new_id``, the id of the shop that a row creates, and ``_owner_id``, that of the new shop it hits."""
+    owners = new_ids.select(F.col("_rid").alias("_target_row"), F.col("_new_id").alias("_owner_id"))
+    return classified.join(shuffled(new_ids), "_rid", "left").join(shuffled(owners), "_target_row", "left")
+
+
 def change_entries_with_ids(classified: DataFrame) -> DataFrame:
     """Change-log entries from classified rows that carry ``_new_id`` (own) and ``_owner_id`` (hit row's)."""
     c = classified.filter(F.col("outcome").isin("new", "updated"))

@@ -47,11 +47,8 @@ def run_catalog_etl(spark: SparkSession, elements: DataFrame, catalogue: DataFra
         feed = normalized.filter(F.col("fetched_at") == ts(F.lit(fetched_at)))
         classified = catalog.classify_fetch(feed, current).checkpoint()
         new_ids = catalog.assign_new_ids(classified, current)
-        with_ids = (classified.join(new_ids, "_rid", "left")
-                    .join(new_ids.select(F.col("_rid").alias("_target_row"), F.col("_new_id").alias("_owner_id")),
-                          "_target_row", "left"))
         fetch_path = os.path.join(classified_path, f"fetch={i + 1:04d}")
-        with_ids.write.parquet(fetch_path)
+        catalog.with_shop_ids(classified, new_ids).write.parquet(fetch_path)
         stored = spark.read.parquet(fetch_path)
         snapshot = os.path.join(out_dir, f"shops_v{i + 1:04d}")
         ids = stored.filter(F.col("_new_id").isNotNull()).select("_rid", "_new_id")

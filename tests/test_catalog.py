@@ -199,3 +199,9 @@ def test_the_merged_catalogue_is_not_broadcast(spark):
     merged = catalog.apply_fetch(stored, classified, ids, dt.datetime(2027, 1, 1))
     assert "Broadcast" not in plan_as_run(merged)
     assert {(r.shop_id, r.shop_name, r.address) for r in merged.collect()} == {(1, "A", "Via"), (7, "B", "Via")}
+
+
+def test_new_shop_ids_are_not_broadcast(spark):
+    rows = catalog.with_shop_ids(*_one_fetch(spark))
+    assert "Broadcast" not in plan_as_run(rows)
+    assert {(r._rid, r._new_id, r._owner_id) for r in rows.collect()} == {(1, None, None), (2, 7, None), (3, None, 7)}
