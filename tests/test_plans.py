@@ -37,3 +37,8 @@ def test_time_filters_and_columns_reach_the_scan(spark, sf001):
 def test_promotion_pages_are_cut_before_the_shuffle(spark, sf001):
     plan = _plan(jobs.user_promotions(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_times_of_pings_are_parsed_once(spark, sf0001):
+    plan = parse_pings(read_table(spark, sf0001, "ping_feed"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(r"^\d{4}-\d{2}-\d{2}T") == 1
