@@ -20,6 +20,7 @@ Ties: distances within 1 mm count as equal and the lowest ``shop_id`` wins.
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from pyspark.sql import types as T
 
 from pingwise.functions.geo import (SHORT_LINE_LIMIT_M, WGS84_A, WGS84_E2, WGS84_MIN_RADIUS, chord_for_metres,
                                    ellipsoid_distance_m, short_line_m, unit_vector)
-from pingwise.session import shared_dir, store_rows
+from pingwise.session import store_rows
 
 TIE_M = 0.001
 # Largest radius of curvature (at the poles), a / sqrt(1 - e^2).
@@ -143,12 +144,13 @@ def _array_level(points: DataFrame, shops: DataFrame, size: float, n_shops: int,
         lambda c: F.struct(c["shop_id"].alias("shop_id"), c["d"].alias("d"),
                            c["shop_name"].alias("shop_name"), c["category"].alias("category"))))
     ok = _accepted(F.col("_best.d"), _margin("p_", size)) & (F.col("_best.d") <= SHORT_LINE_LIMIT_M) & ~F.col("_crowded")
+    # the two limits come out of generators, because Spark would compute a plain column anew for every candidate compared with it
     return (points.select("*", *_cells("p_", size))
             .join(index, ["_cx", "_cy", "_cz"], "left")
             .withColumns({"_c2": chord2})
-            .withColumns({"_bound2": bound2})
+            .select("*", F.explode(F.array(bound2)).alias("_bound2"))
             .withColumns({"_scored": scored})
-            .withColumns({"_dmin": F.array_min(F.transform("_scored", lambda c: c["d"]))})
+            .select("*", F.explode(F.array(F.array_min(F.transform("_scored", lambda c: c["d"])))).alias("_dmin"))
             .withColumns({"_best": best})
             .select(*points.columns, "_best", ok.alias("_ok")))
 
@@ -194,26 +196,37 @@ def _descend(points: DataFrame, shops: DataFrame, size: float, lat: str, lon: st
     return found.groupBy(*place).agg(F.min(F.struct("shop_id", F.col("_d").alias("d"), "shop_name", "category")).alias("_best"))
 
 
-def nearest_shop(points: DataFrame, shops: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+class Places(NamedTuple):
+    """Shops made ready for :func:`nearest_shop`: one stored row per point, their number and the side of the finest grid."""
+    rows: DataFrame
+    count: int
+    size: float
+
+
+def shop_places(shops: DataFrame) -> Places:
+    """Prepare a catalogue once for several calls of :func:`nearest_shop`."""
+    places = (shops.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("shop_id").isNotNull())
+              .groupBy(F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"))
+              .agg(F.min(F.struct("shop_id", "shop_name", "category")).alias("_s")).select("_s.*", "s_lat", "s_lon"))
+    rows = store_rows(_with_xyz(places, "s_lat", "s_lon", "s_"), "places")
+    return Places(rows, *_fine_cell_size(rows))
+
+
+def nearest_shop(points: DataFrame, shops: DataFrame | Places, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
     """Add ``shop_id, shop_name, category, distance_m`` of the nearest shop to every point.
 
-    ``shops`` needs ``shop_id, shop_name, category, lat, lon``; shops without a point are
+    ``shops`` needs ``shop_id, shop_name, category, lat, lon``, or comes from :func:`shop_places`; shops without a point are
     ignored, and so are those without an id. Points with a NULL coordinate get no row, and with no shops there are no rows.
     Distances are metres on the WGS84 ellipsoid.
     """
     spark = points.sparkSession
     out_cols = points.columns
-    places = (shops.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("shop_id").isNotNull())
-              .groupBy(F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"))
-              .agg(F.min(F.struct("shop_id", "shop_name", "category")).alias("_s")).select("_s.*", "s_lat", "s_lon"))
-    shop_pts = store_rows(_with_xyz(places, "s_lat", "s_lon", "s_"), "places")
-    n_shops, size = _fine_cell_size(shop_pts)
+    shop_pts, n_shops, size = shops if isinstance(shops, Places) else shop_places(shops)
     if not n_shops:
         schema = T.StructType(points.schema.fields + [
             T.StructField("shop_id", T.LongType()), T.StructField("shop_name", T.StringType()),
             T.StructField("category", T.StringType()), T.StructField("distance_m", T.DoubleType())])
         return spark.createDataFrame([], schema)
-    shared_dir(spark)
 
     pts = _with_xyz(points.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull()), lat, lon, "p_")
     fine = store_rows(_array_level(pts, shop_pts, size, n_shops, lat, lon), "nearest")
@@ -224,14 +237,17 @@ def nearest_shop(points: DataFrame, shops: DataFrame, lat: str = "latitude", lon
 
     # Coarser levels work on the distinct leftover coordinates only.
     parallelism = spark.sparkContext.defaultParallelism
-    coords = _with_xyz(rest.select(F.col(lat).alias("_lat"), F.col(lon).alias("_lon")).distinct(),
-                       "_lat", "_lon", "p_").repartition(parallelism).checkpoint()
+    coords = store_rows(_with_xyz(rest.select(F.col(lat).alias("_lat"), F.col(lon).alias("_lon")).distinct(),
+                                  "_lat", "_lon", "p_").repartition(parallelism), "far_points")
     found = []
     for step in range(1, _COARSER + 1):
-        level = _array_level(coords, shop_pts, size * _GROWTH ** step, n_shops, "_lat", "_lon").checkpoint()
+        level = store_rows(_array_level(coords, shop_pts, size * _GROWTH ** step, n_shops, "_lat", "_lon"), "nearest")
         found.append(level.filter("_ok").select("_lat", "_lon", "_best"))
         coords = level.filter(~F.col("_ok")).drop("_best", "_ok")
-    found.append(_descend(coords, shop_pts, size, "_lat", "_lon"))
+        if coords.isEmpty():
+            break
+    else:
+        found.append(_descend(coords, shop_pts, size, "_lat", "_lon"))
     resolved = found[0]
     for f in found[1:]:
         resolved = resolved.unionByName(f)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pingwise.operators.nearest import nearest_shop
+from pingwise.operators.nearest import Places, nearest_shop, shop_places
 from pingwise.plans.stored_rollups import StoredRollup
-from pingwise.session import temporary_tables
+from pingwise.session import store_rows, temporary_tables
 from pingwise.sources.pings import parse_pings
 from pingwise.sources.versions import VersionedTable
 
@@ -30,22 +30,19 @@ class DailyVisits:
             "poi_range double, event_day date"), EVENT, "event_day")
         self.visits = StoredRollup(spark, "shop_visits_hourly", os.path.join(path, "visits"))
 
-    def run(self, records: DataFrame, shops: DataFrame, run_date: str) -> None:
+    def run(self, records: DataFrame, shops: DataFrame | Places, run_date: str) -> None:
         """Take in the records of one day; a run that was completed before changes nothing, an interrupted one is finished.
 
         An event counts in the run that receives it first, on the day it happened. Only the days that new records touch are read.
         """
         with temporary_tables(self.spark):
             if run_date not in {p.batch for p in self.received.parts()}:
-                events = (parse_pings(records).select(*EVENT, "event_time", F.to_date("event_time").alias("event_day"))
-                          .dropDuplicates(EVENT).persist())
-                try:
-                    days = [day for day, in events.select("event_day").distinct().collect()]
-                    known = self.received.current().filter(F.col("event_day").isin(days)).select(*EVENT)
-                    matched = nearest_shop(events.join(known, EVENT, "left_anti"), shops)
-                    self.received.append(matched.withColumnsRenamed({"shop_name": "poi_name", "distance_m": "poi_range"}), run_date)
-                finally:
-                    events.unpersist()
+                events = store_rows(parse_pings(records).select(*EVENT, "event_time", F.to_date("event_time").alias("event_day"))
+                                    .dropDuplicates(EVENT), "events")
+                days = [day for day, in events.select("event_day").distinct().collect()]
+                known = self.received.current().filter(F.col("event_day").isin(days)).select(*EVENT)
+                matched = nearest_shop(events.join(known, EVENT, "left_anti"), shops)
+                self.received.append(matched.withColumnsRenamed({"shop_name": "poi_name", "distance_m": "poi_range"}), run_date)
             new = self.received.history(run_date)
             self.visits.add(new.filter(F.col("poi_range") <= FAILED_FIX_M), run_date)
 
@@ -60,9 +57,9 @@ class DailyVisits:
 
 def replay_days(spark: SparkSession, feed: DataFrame, shops: DataFrame, path: str) -> DailyVisits:
     """One run for each UTC date on which the broker took in records, in order."""
-    store = DailyVisits(spark, path)
+    store, places = DailyVisits(spark, path), shop_places(shops)
     for day, in feed.select(F.to_date("broker_time").alias("day")).distinct().orderBy("day").collect():
         start = F.lit(day).cast("timestamp")
         arrived = feed.filter((F.col("broker_time") >= start) & (F.col("broker_time") < start + F.expr("INTERVAL 1 DAY")))
-        store.run(arrived, shops, day.isoformat())
+        store.run(arrived, places, day.isoformat())
     return store

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from pingwise import jobs
-from pingwise.operators import rollups
+from pingwise.operators import nearest, rollups
 from pingwise.operators.nearest import nearest_shop
 from pingwise.plans.daily_visits import EVENT, FAILED_FIX_M, DailyVisits, replay_days
 from pingwise.plans.stored_rollups import StoredRollup
@@ -111,3 +111,12 @@ def test_queries_leave_no_block_in_memory(spark, sf0001):
     for job in (jobs.nearest_shop, jobs.message_reuse, jobs.backfill_events, jobs.merge_outcome_counts):
         job(spark, sf0001).count()
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= before
+
+
+def test_daily_runs_share_one_index_of_shops(spark, sf0001, monkeypatch):
+    measured, measure = [], nearest._fine_cell_size
+    monkeypatch.setattr(nearest, "_fine_cell_size", lambda rows: measured.append(1) or measure(rows))
+    feed = read_table(spark, sf0001, "ping_feed").filter("broker_time < '2027-01-03'")
+    store = replay_days(spark, feed, read_table(spark, sf0001, "shops"), scratch_path(spark, "daily"))
+    assert store.changes().select("run_date").distinct().count() == 2
+    assert len(measured) == 1
