@@ -1,6 +1,7 @@
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import duckdb
@@ -49,6 +50,21 @@ def test_equals_reference_sql(spark, sf0001, monkeypatch, block_rows):
     assert_same_rows(got.collect(), con.execute(reference_sql()).fetchall())
 
 
+def test_counting_a_large_batch_takes_little_memory(no_docs, monkeypatch):
+    steps, kind = [], type(no_docs)
+    send = kind.mapInArrow
+    monkeypatch.setattr(kind, "mapInArrow", lambda self, run, schema: steps.append(run) or send(self, run, schema))
+    source_audit.term_counts(no_docs, source="extra")
+    # 16 MB of words invented for the test
+    texts = ["".join(f"w{chr(97 + k % 26)}{chr(97 + j % 26)} " for j in range(500)) for k in range(8000)]
+    batch = pa.RecordBatch.from_arrays([pa.array([v] * len(texts)) for v in ("en", "web")] + [pa.array(texts)], names=["lang", "source", "text"])
+    tracemalloc.start()
+    total = sum(sum(found.column(3).to_pylist()) for found in steps[0](iter([batch])))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert total == 500 * len(texts) and most < 200e6
+
+
 def test_odd_documents_and_an_empty_table(odd_docs, no_docs):
     got = source_audit.audit_sources(odd_docs, source="extra", min_documents=1).collect()
     assert {r["lang"] for r in got} == {"", "en"}
