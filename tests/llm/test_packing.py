@@ -2,9 +2,11 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from pingwise.llm import packing
@@ -44,6 +46,18 @@ def test_odd_documents_are_packed_whole(odd_docs, no_docs):
     assert packing.pack_documents(no_docs, tokenizer).count() == 0
 
 
+def test_cutting_a_large_batch_takes_little_memory(no_docs, monkeypatch):
+    monkeypatch.setattr(type(no_docs), "mapInArrow", lambda self, run, schema: run)
+    run = packing.cut_into_pieces(no_docs.select("doc_id", "text"), packing.read_tokenizer())
+    texts = ["some words " * 100] * 4000
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], names=["doc_id", "text"])
+    tracemalloc.start()
+    rows = [row for cut in run(iter([batch])) for row in cut.column(0).to_pylist()]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(set(rows)) == list(range(len(texts))) and most < 40e6
+
+
 def test_stored_documents_leave_little_padding(spark, sf001):
     from pingwise.llm import jobs
     got = jobs.packed_sequences(spark, sf001).toPandas()
